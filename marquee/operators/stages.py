@@ -117,7 +117,7 @@ class ZScalerModel(Model, _Stage):
         mu, sd = self._get(self.mean), self._get(self.sd)
         x = F.col(self.getInputCol()).cast("double")
         if mu is None or sd is None or sd == 0 or sd != sd:
-            scaled = F.when(x.isNotNull(), F.lit(0.0))
+            scaled = F.lit(0.0)
         else:
             scaled = (x - F.lit(float(mu))) / F.lit(float(sd))
         return df.withColumn(self.getOutputCol(), scaled)
