@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import work_dir
+
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str], keep: list[str] | None = None) -> DataFrame:
     """One row per key: the row greatest in ``order`` (NULL lowest), with the ``keep`` columns.
@@ -49,24 +51,25 @@ def ordered_list(df: DataFrame, key: str, order: str, value: str, alias: str) ->
 def dense_index(df: DataFrame, order: list[Column], name: str = "pos", partitions: int | None = None) -> DataFrame:
     """A 0-based gap-free position in a total order, computed without a single-partition window.
 
-    Rows are range-partitioned on the order, numbered within each range, and
-    shifted by the row counts of the ranges before it.  Only one count per range
-    reaches the driver side of the plan, so the index scales with the cluster.
+    Rows are range-partitioned and sorted on the order, numbered in one pass
+    within each partition, and shifted by the row counts of the partitions
+    before it.  The numbered rows are checkpointed to the session's checkpoint
+    folder first: range boundaries come from a sample, so numbering and counting
+    must read the same materialised partitions, also after an executor loss.
     ``order`` must be a total order (break every tie).
     """
     spark = df.sparkSession
+    work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    w = Window.partitionBy("_part").orderBy(*order)
-    numbered = ranged.withColumn("_rn", F.row_number().over(w))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
-    # One row per range partition: a bounded table, safe to broadcast.
-    offsets = counts.select(
-        "_part",
-        (F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = ranged.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
+    ranged = ranged.checkpoint(eager=True)
+    counts = ranged.groupBy("_part").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    # One row per range partition: a bounded table, safe to order in one task and broadcast.
+    before = F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_part", "_first", F.coalesce(before, F.lit(0)).alias("_off"))
     return (
-        numbered.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn") - 1).cast("bigint"))
-        .drop("_part", "_rn", "_off")
+        ranged.join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first")).cast("bigint"))
+        .drop("_part", "_mid", "_first", "_off")
     )
