@@ -36,6 +36,8 @@ READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
     "encoding": "UTF-8",
+    # Check every file's header against the declared schema instead of trusting positions.
+    "enforceSchema": "false",
 }
 
 
