@@ -51,7 +51,7 @@ def text_pipeline(
     label_col: str = "label",
     max_tokens: int = TEXT_WINDOW,
     num_features: int = 1 << 16,
-    reg_param: float = 0.02,
+    reg_param: float = 1.0,
     max_iter: int = 40,
 ) -> Pipeline:
     """Tokens of the text window, hashed term frequencies, IDF weights, logistic regression.

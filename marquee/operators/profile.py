@@ -53,7 +53,12 @@ def pearson(x: Column, y: Column) -> Column:
     both = x.isNotNull() & y.isNotNull()
     xm, ym = F.when(both, x.cast("double")), F.when(both, y.cast("double"))
     r = F.try_divide(F.covar_samp(xm, ym), F.stddev_samp(xm) * F.stddev_samp(ym))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    return clamp_unit(r)
+
+
+def clamp_unit(r: Column) -> Column:
+    """Clamp rounding excursions into [-1, 1]; NULL stays NULL (``greatest`` alone would skip it)."""
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -91,7 +96,7 @@ def binary_correlations(rows: DataFrame, tags: str, label: str, candidates: Data
     num = F.lit(n) * F.col("pt") - F.col("nt") * F.lit(ypos)
     den = F.sqrt((F.lit(n) * F.col("nt") - F.col("nt") * F.col("nt")) * F.lit(n * ypos - ypos * ypos))
     r = F.when(den > 0, num / den)
-    return joined.select("tag", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias("r"))
+    return joined.select("tag", clamp_unit(r).alias("r"))
 
 
 def top_k_by_abs(scores: DataFrame, k: int, value: str = "r", name: str = "tag") -> DataFrame:

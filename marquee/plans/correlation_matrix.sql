@@ -40,147 +40,147 @@ rows_ AS (SELECT feat.*, tg2.rt AS runtime_raw, tg2.numVotes AS nv, aw.awards FR
   LEFT JOIN aw ON aw.tconst = feat.tconst WHERE feat.split = 'train' AND feat.label IS NOT NULL),
 m AS (SELECT label::INT AS label, runtime_raw::DOUBLE AS runtime, nv AS votes, year::DOUBLE AS year, awards::DOUBLE AS awards,
   t_drama, t_horror, t_biography, t_noir, t_comedy, t_unknown, t_scifi FROM rows_)
-SELECT 'label' AS col_a, 'label' AS col_b, greatest(-1.0, least(1.0, covar_samp(label, label) FILTER (WHERE label IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE label IS NOT NULL AND label IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'label' AS col_a, 'runtime' AS col_b, greatest(-1.0, least(1.0, covar_samp(label, runtime) FILTER (WHERE label IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE label IS NOT NULL AND runtime IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'label' AS col_a, 'votes' AS col_b, greatest(-1.0, least(1.0, covar_samp(label, votes) FILTER (WHERE label IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE label IS NOT NULL AND votes IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'label' AS col_a, 'year' AS col_b, greatest(-1.0, least(1.0, covar_samp(label, year) FILTER (WHERE label IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE label IS NOT NULL AND year IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'label' AS col_a, 'awards' AS col_b, greatest(-1.0, least(1.0, covar_samp(label, awards) FILTER (WHERE label IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE label IS NOT NULL AND awards IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'label' AS col_a, 't_drama' AS col_b, greatest(-1.0, least(1.0, covar_samp(label, t_drama) FILTER (WHERE label IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE label IS NOT NULL AND t_drama IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'label' AS col_a, 't_horror' AS col_b, greatest(-1.0, least(1.0, covar_samp(label, t_horror) FILTER (WHERE label IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE label IS NOT NULL AND t_horror IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'label' AS col_a, 't_biography' AS col_b, greatest(-1.0, least(1.0, covar_samp(label, t_biography) FILTER (WHERE label IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE label IS NOT NULL AND t_biography IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'label' AS col_a, 't_noir' AS col_b, greatest(-1.0, least(1.0, covar_samp(label, t_noir) FILTER (WHERE label IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE label IS NOT NULL AND t_noir IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'label' AS col_a, 't_comedy' AS col_b, greatest(-1.0, least(1.0, covar_samp(label, t_comedy) FILTER (WHERE label IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE label IS NOT NULL AND t_comedy IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'label' AS col_a, 't_unknown' AS col_b, greatest(-1.0, least(1.0, covar_samp(label, t_unknown) FILTER (WHERE label IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE label IS NOT NULL AND t_unknown IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'label' AS col_a, 't_scifi' AS col_b, greatest(-1.0, least(1.0, covar_samp(label, t_scifi) FILTER (WHERE label IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE label IS NOT NULL AND t_scifi IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'runtime' AS col_a, 'label' AS col_b, greatest(-1.0, least(1.0, covar_samp(runtime, label) FILTER (WHERE runtime IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE runtime IS NOT NULL AND label IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'runtime' AS col_a, 'runtime' AS col_b, greatest(-1.0, least(1.0, covar_samp(runtime, runtime) FILTER (WHERE runtime IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND runtime IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'runtime' AS col_a, 'votes' AS col_b, greatest(-1.0, least(1.0, covar_samp(runtime, votes) FILTER (WHERE runtime IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE runtime IS NOT NULL AND votes IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'runtime' AS col_a, 'year' AS col_b, greatest(-1.0, least(1.0, covar_samp(runtime, year) FILTER (WHERE runtime IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE runtime IS NOT NULL AND year IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'runtime' AS col_a, 'awards' AS col_b, greatest(-1.0, least(1.0, covar_samp(runtime, awards) FILTER (WHERE runtime IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE runtime IS NOT NULL AND awards IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'runtime' AS col_a, 't_drama' AS col_b, greatest(-1.0, least(1.0, covar_samp(runtime, t_drama) FILTER (WHERE runtime IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE runtime IS NOT NULL AND t_drama IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'runtime' AS col_a, 't_horror' AS col_b, greatest(-1.0, least(1.0, covar_samp(runtime, t_horror) FILTER (WHERE runtime IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE runtime IS NOT NULL AND t_horror IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'runtime' AS col_a, 't_biography' AS col_b, greatest(-1.0, least(1.0, covar_samp(runtime, t_biography) FILTER (WHERE runtime IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE runtime IS NOT NULL AND t_biography IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'runtime' AS col_a, 't_noir' AS col_b, greatest(-1.0, least(1.0, covar_samp(runtime, t_noir) FILTER (WHERE runtime IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE runtime IS NOT NULL AND t_noir IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'runtime' AS col_a, 't_comedy' AS col_b, greatest(-1.0, least(1.0, covar_samp(runtime, t_comedy) FILTER (WHERE runtime IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE runtime IS NOT NULL AND t_comedy IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'runtime' AS col_a, 't_unknown' AS col_b, greatest(-1.0, least(1.0, covar_samp(runtime, t_unknown) FILTER (WHERE runtime IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE runtime IS NOT NULL AND t_unknown IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'runtime' AS col_a, 't_scifi' AS col_b, greatest(-1.0, least(1.0, covar_samp(runtime, t_scifi) FILTER (WHERE runtime IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE runtime IS NOT NULL AND t_scifi IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'votes' AS col_a, 'label' AS col_b, greatest(-1.0, least(1.0, covar_samp(votes, label) FILTER (WHERE votes IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE votes IS NOT NULL AND label IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'votes' AS col_a, 'runtime' AS col_b, greatest(-1.0, least(1.0, covar_samp(votes, runtime) FILTER (WHERE votes IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE votes IS NOT NULL AND runtime IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'votes' AS col_a, 'votes' AS col_b, greatest(-1.0, least(1.0, covar_samp(votes, votes) FILTER (WHERE votes IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND votes IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'votes' AS col_a, 'year' AS col_b, greatest(-1.0, least(1.0, covar_samp(votes, year) FILTER (WHERE votes IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE votes IS NOT NULL AND year IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'votes' AS col_a, 'awards' AS col_b, greatest(-1.0, least(1.0, covar_samp(votes, awards) FILTER (WHERE votes IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE votes IS NOT NULL AND awards IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'votes' AS col_a, 't_drama' AS col_b, greatest(-1.0, least(1.0, covar_samp(votes, t_drama) FILTER (WHERE votes IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE votes IS NOT NULL AND t_drama IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'votes' AS col_a, 't_horror' AS col_b, greatest(-1.0, least(1.0, covar_samp(votes, t_horror) FILTER (WHERE votes IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE votes IS NOT NULL AND t_horror IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'votes' AS col_a, 't_biography' AS col_b, greatest(-1.0, least(1.0, covar_samp(votes, t_biography) FILTER (WHERE votes IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE votes IS NOT NULL AND t_biography IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'votes' AS col_a, 't_noir' AS col_b, greatest(-1.0, least(1.0, covar_samp(votes, t_noir) FILTER (WHERE votes IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE votes IS NOT NULL AND t_noir IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'votes' AS col_a, 't_comedy' AS col_b, greatest(-1.0, least(1.0, covar_samp(votes, t_comedy) FILTER (WHERE votes IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE votes IS NOT NULL AND t_comedy IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'votes' AS col_a, 't_unknown' AS col_b, greatest(-1.0, least(1.0, covar_samp(votes, t_unknown) FILTER (WHERE votes IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE votes IS NOT NULL AND t_unknown IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'votes' AS col_a, 't_scifi' AS col_b, greatest(-1.0, least(1.0, covar_samp(votes, t_scifi) FILTER (WHERE votes IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE votes IS NOT NULL AND t_scifi IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'year' AS col_a, 'label' AS col_b, greatest(-1.0, least(1.0, covar_samp(year, label) FILTER (WHERE year IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE year IS NOT NULL AND label IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'year' AS col_a, 'runtime' AS col_b, greatest(-1.0, least(1.0, covar_samp(year, runtime) FILTER (WHERE year IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE year IS NOT NULL AND runtime IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'year' AS col_a, 'votes' AS col_b, greatest(-1.0, least(1.0, covar_samp(year, votes) FILTER (WHERE year IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE year IS NOT NULL AND votes IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'year' AS col_a, 'year' AS col_b, greatest(-1.0, least(1.0, covar_samp(year, year) FILTER (WHERE year IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE year IS NOT NULL AND year IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'year' AS col_a, 'awards' AS col_b, greatest(-1.0, least(1.0, covar_samp(year, awards) FILTER (WHERE year IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE year IS NOT NULL AND awards IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'year' AS col_a, 't_drama' AS col_b, greatest(-1.0, least(1.0, covar_samp(year, t_drama) FILTER (WHERE year IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE year IS NOT NULL AND t_drama IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'year' AS col_a, 't_horror' AS col_b, greatest(-1.0, least(1.0, covar_samp(year, t_horror) FILTER (WHERE year IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE year IS NOT NULL AND t_horror IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'year' AS col_a, 't_biography' AS col_b, greatest(-1.0, least(1.0, covar_samp(year, t_biography) FILTER (WHERE year IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE year IS NOT NULL AND t_biography IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'year' AS col_a, 't_noir' AS col_b, greatest(-1.0, least(1.0, covar_samp(year, t_noir) FILTER (WHERE year IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE year IS NOT NULL AND t_noir IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'year' AS col_a, 't_comedy' AS col_b, greatest(-1.0, least(1.0, covar_samp(year, t_comedy) FILTER (WHERE year IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE year IS NOT NULL AND t_comedy IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'year' AS col_a, 't_unknown' AS col_b, greatest(-1.0, least(1.0, covar_samp(year, t_unknown) FILTER (WHERE year IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE year IS NOT NULL AND t_unknown IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'year' AS col_a, 't_scifi' AS col_b, greatest(-1.0, least(1.0, covar_samp(year, t_scifi) FILTER (WHERE year IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE year IS NOT NULL AND t_scifi IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'awards' AS col_a, 'label' AS col_b, greatest(-1.0, least(1.0, covar_samp(awards, label) FILTER (WHERE awards IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE awards IS NOT NULL AND label IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'awards' AS col_a, 'runtime' AS col_b, greatest(-1.0, least(1.0, covar_samp(awards, runtime) FILTER (WHERE awards IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE awards IS NOT NULL AND runtime IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'awards' AS col_a, 'votes' AS col_b, greatest(-1.0, least(1.0, covar_samp(awards, votes) FILTER (WHERE awards IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE awards IS NOT NULL AND votes IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'awards' AS col_a, 'year' AS col_b, greatest(-1.0, least(1.0, covar_samp(awards, year) FILTER (WHERE awards IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE awards IS NOT NULL AND year IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'awards' AS col_a, 'awards' AS col_b, greatest(-1.0, least(1.0, covar_samp(awards, awards) FILTER (WHERE awards IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND awards IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'awards' AS col_a, 't_drama' AS col_b, greatest(-1.0, least(1.0, covar_samp(awards, t_drama) FILTER (WHERE awards IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE awards IS NOT NULL AND t_drama IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'awards' AS col_a, 't_horror' AS col_b, greatest(-1.0, least(1.0, covar_samp(awards, t_horror) FILTER (WHERE awards IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE awards IS NOT NULL AND t_horror IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'awards' AS col_a, 't_biography' AS col_b, greatest(-1.0, least(1.0, covar_samp(awards, t_biography) FILTER (WHERE awards IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE awards IS NOT NULL AND t_biography IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'awards' AS col_a, 't_noir' AS col_b, greatest(-1.0, least(1.0, covar_samp(awards, t_noir) FILTER (WHERE awards IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE awards IS NOT NULL AND t_noir IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'awards' AS col_a, 't_comedy' AS col_b, greatest(-1.0, least(1.0, covar_samp(awards, t_comedy) FILTER (WHERE awards IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE awards IS NOT NULL AND t_comedy IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'awards' AS col_a, 't_unknown' AS col_b, greatest(-1.0, least(1.0, covar_samp(awards, t_unknown) FILTER (WHERE awards IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE awards IS NOT NULL AND t_unknown IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 'awards' AS col_a, 't_scifi' AS col_b, greatest(-1.0, least(1.0, covar_samp(awards, t_scifi) FILTER (WHERE awards IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE awards IS NOT NULL AND t_scifi IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_drama' AS col_a, 'label' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_drama, label) FILTER (WHERE t_drama IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_drama IS NOT NULL AND label IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_drama' AS col_a, 'runtime' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_drama, runtime) FILTER (WHERE t_drama IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_drama IS NOT NULL AND runtime IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_drama' AS col_a, 'votes' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_drama, votes) FILTER (WHERE t_drama IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_drama IS NOT NULL AND votes IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_drama' AS col_a, 'year' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_drama, year) FILTER (WHERE t_drama IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_drama IS NOT NULL AND year IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_drama' AS col_a, 'awards' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_drama, awards) FILTER (WHERE t_drama IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_drama IS NOT NULL AND awards IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_drama' AS col_a, 't_drama' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_drama, t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_drama IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_drama' AS col_a, 't_horror' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_drama, t_horror) FILTER (WHERE t_drama IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_drama IS NOT NULL AND t_horror IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_drama' AS col_a, 't_biography' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_drama, t_biography) FILTER (WHERE t_drama IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_drama IS NOT NULL AND t_biography IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_drama' AS col_a, 't_noir' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_drama, t_noir) FILTER (WHERE t_drama IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_drama IS NOT NULL AND t_noir IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_drama' AS col_a, 't_comedy' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_drama, t_comedy) FILTER (WHERE t_drama IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_drama IS NOT NULL AND t_comedy IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_drama' AS col_a, 't_unknown' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_drama, t_unknown) FILTER (WHERE t_drama IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_drama IS NOT NULL AND t_unknown IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_drama' AS col_a, 't_scifi' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_drama, t_scifi) FILTER (WHERE t_drama IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_drama IS NOT NULL AND t_scifi IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_horror' AS col_a, 'label' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_horror, label) FILTER (WHERE t_horror IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_horror IS NOT NULL AND label IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_horror' AS col_a, 'runtime' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_horror, runtime) FILTER (WHERE t_horror IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_horror IS NOT NULL AND runtime IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_horror' AS col_a, 'votes' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_horror, votes) FILTER (WHERE t_horror IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_horror IS NOT NULL AND votes IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_horror' AS col_a, 'year' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_horror, year) FILTER (WHERE t_horror IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_horror IS NOT NULL AND year IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_horror' AS col_a, 'awards' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_horror, awards) FILTER (WHERE t_horror IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_horror IS NOT NULL AND awards IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_horror' AS col_a, 't_drama' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_horror, t_drama) FILTER (WHERE t_horror IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_horror IS NOT NULL AND t_drama IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_horror' AS col_a, 't_horror' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_horror, t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_horror IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_horror' AS col_a, 't_biography' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_horror, t_biography) FILTER (WHERE t_horror IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_horror IS NOT NULL AND t_biography IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_horror' AS col_a, 't_noir' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_horror, t_noir) FILTER (WHERE t_horror IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_horror IS NOT NULL AND t_noir IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_horror' AS col_a, 't_comedy' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_horror, t_comedy) FILTER (WHERE t_horror IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_horror IS NOT NULL AND t_comedy IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_horror' AS col_a, 't_unknown' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_horror, t_unknown) FILTER (WHERE t_horror IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_horror IS NOT NULL AND t_unknown IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_horror' AS col_a, 't_scifi' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_horror, t_scifi) FILTER (WHERE t_horror IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_horror IS NOT NULL AND t_scifi IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_biography' AS col_a, 'label' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_biography, label) FILTER (WHERE t_biography IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_biography IS NOT NULL AND label IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_biography' AS col_a, 'runtime' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_biography, runtime) FILTER (WHERE t_biography IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_biography IS NOT NULL AND runtime IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_biography' AS col_a, 'votes' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_biography, votes) FILTER (WHERE t_biography IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_biography IS NOT NULL AND votes IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_biography' AS col_a, 'year' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_biography, year) FILTER (WHERE t_biography IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_biography IS NOT NULL AND year IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_biography' AS col_a, 'awards' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_biography, awards) FILTER (WHERE t_biography IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_biography IS NOT NULL AND awards IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_biography' AS col_a, 't_drama' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_biography, t_drama) FILTER (WHERE t_biography IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_biography IS NOT NULL AND t_drama IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_biography' AS col_a, 't_horror' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_biography, t_horror) FILTER (WHERE t_biography IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_biography IS NOT NULL AND t_horror IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_biography' AS col_a, 't_biography' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_biography, t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_biography IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_biography' AS col_a, 't_noir' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_biography, t_noir) FILTER (WHERE t_biography IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_biography IS NOT NULL AND t_noir IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_biography' AS col_a, 't_comedy' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_biography, t_comedy) FILTER (WHERE t_biography IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_biography IS NOT NULL AND t_comedy IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_biography' AS col_a, 't_unknown' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_biography, t_unknown) FILTER (WHERE t_biography IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_biography IS NOT NULL AND t_unknown IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_biography' AS col_a, 't_scifi' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_biography, t_scifi) FILTER (WHERE t_biography IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_biography IS NOT NULL AND t_scifi IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_noir' AS col_a, 'label' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_noir, label) FILTER (WHERE t_noir IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_noir IS NOT NULL AND label IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_noir' AS col_a, 'runtime' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_noir, runtime) FILTER (WHERE t_noir IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_noir IS NOT NULL AND runtime IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_noir' AS col_a, 'votes' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_noir, votes) FILTER (WHERE t_noir IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_noir IS NOT NULL AND votes IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_noir' AS col_a, 'year' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_noir, year) FILTER (WHERE t_noir IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_noir IS NOT NULL AND year IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_noir' AS col_a, 'awards' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_noir, awards) FILTER (WHERE t_noir IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_noir IS NOT NULL AND awards IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_noir' AS col_a, 't_drama' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_noir, t_drama) FILTER (WHERE t_noir IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_noir IS NOT NULL AND t_drama IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_noir' AS col_a, 't_horror' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_noir, t_horror) FILTER (WHERE t_noir IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_noir IS NOT NULL AND t_horror IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_noir' AS col_a, 't_biography' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_noir, t_biography) FILTER (WHERE t_noir IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_noir IS NOT NULL AND t_biography IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_noir' AS col_a, 't_noir' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_noir, t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_noir IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_noir' AS col_a, 't_comedy' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_noir, t_comedy) FILTER (WHERE t_noir IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_noir IS NOT NULL AND t_comedy IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_noir' AS col_a, 't_unknown' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_noir, t_unknown) FILTER (WHERE t_noir IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_noir IS NOT NULL AND t_unknown IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_noir' AS col_a, 't_scifi' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_noir, t_scifi) FILTER (WHERE t_noir IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_noir IS NOT NULL AND t_scifi IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_comedy' AS col_a, 'label' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_comedy, label) FILTER (WHERE t_comedy IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_comedy IS NOT NULL AND label IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_comedy' AS col_a, 'runtime' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_comedy, runtime) FILTER (WHERE t_comedy IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_comedy IS NOT NULL AND runtime IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_comedy' AS col_a, 'votes' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_comedy, votes) FILTER (WHERE t_comedy IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_comedy IS NOT NULL AND votes IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_comedy' AS col_a, 'year' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_comedy, year) FILTER (WHERE t_comedy IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_comedy IS NOT NULL AND year IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_comedy' AS col_a, 'awards' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_comedy, awards) FILTER (WHERE t_comedy IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_comedy IS NOT NULL AND awards IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_comedy' AS col_a, 't_drama' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_comedy, t_drama) FILTER (WHERE t_comedy IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_comedy IS NOT NULL AND t_drama IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_comedy' AS col_a, 't_horror' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_comedy, t_horror) FILTER (WHERE t_comedy IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_comedy IS NOT NULL AND t_horror IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_comedy' AS col_a, 't_biography' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_comedy, t_biography) FILTER (WHERE t_comedy IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_comedy IS NOT NULL AND t_biography IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_comedy' AS col_a, 't_noir' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_comedy, t_noir) FILTER (WHERE t_comedy IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_comedy IS NOT NULL AND t_noir IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_comedy' AS col_a, 't_comedy' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_comedy, t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_comedy IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_comedy' AS col_a, 't_unknown' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_comedy, t_unknown) FILTER (WHERE t_comedy IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_comedy IS NOT NULL AND t_unknown IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_comedy' AS col_a, 't_scifi' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_comedy, t_scifi) FILTER (WHERE t_comedy IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_comedy IS NOT NULL AND t_scifi IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_unknown' AS col_a, 'label' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_unknown, label) FILTER (WHERE t_unknown IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_unknown IS NOT NULL AND label IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_unknown' AS col_a, 'runtime' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_unknown, runtime) FILTER (WHERE t_unknown IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_unknown IS NOT NULL AND runtime IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_unknown' AS col_a, 'votes' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_unknown, votes) FILTER (WHERE t_unknown IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_unknown IS NOT NULL AND votes IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_unknown' AS col_a, 'year' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_unknown, year) FILTER (WHERE t_unknown IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_unknown IS NOT NULL AND year IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_unknown' AS col_a, 'awards' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_unknown, awards) FILTER (WHERE t_unknown IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_unknown IS NOT NULL AND awards IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_unknown' AS col_a, 't_drama' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_unknown, t_drama) FILTER (WHERE t_unknown IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_unknown IS NOT NULL AND t_drama IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_unknown' AS col_a, 't_horror' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_unknown, t_horror) FILTER (WHERE t_unknown IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_unknown IS NOT NULL AND t_horror IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_unknown' AS col_a, 't_biography' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_unknown, t_biography) FILTER (WHERE t_unknown IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_unknown IS NOT NULL AND t_biography IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_unknown' AS col_a, 't_noir' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_unknown, t_noir) FILTER (WHERE t_unknown IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_unknown IS NOT NULL AND t_noir IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_unknown' AS col_a, 't_comedy' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_unknown, t_comedy) FILTER (WHERE t_unknown IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_unknown IS NOT NULL AND t_comedy IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_unknown' AS col_a, 't_unknown' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_unknown, t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_unknown IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_unknown' AS col_a, 't_scifi' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_unknown, t_scifi) FILTER (WHERE t_unknown IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_unknown IS NOT NULL AND t_scifi IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_scifi' AS col_a, 'label' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_scifi, label) FILTER (WHERE t_scifi IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_scifi IS NOT NULL AND label IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_scifi' AS col_a, 'runtime' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_scifi, runtime) FILTER (WHERE t_scifi IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_scifi IS NOT NULL AND runtime IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_scifi' AS col_a, 'votes' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_scifi, votes) FILTER (WHERE t_scifi IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_scifi IS NOT NULL AND votes IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_scifi' AS col_a, 'year' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_scifi, year) FILTER (WHERE t_scifi IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_scifi IS NOT NULL AND year IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_scifi' AS col_a, 'awards' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_scifi, awards) FILTER (WHERE t_scifi IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_scifi IS NOT NULL AND awards IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_scifi' AS col_a, 't_drama' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_scifi, t_drama) FILTER (WHERE t_scifi IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_scifi IS NOT NULL AND t_drama IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_scifi' AS col_a, 't_horror' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_scifi, t_horror) FILTER (WHERE t_scifi IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_scifi IS NOT NULL AND t_horror IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_scifi' AS col_a, 't_biography' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_scifi, t_biography) FILTER (WHERE t_scifi IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_scifi IS NOT NULL AND t_biography IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_scifi' AS col_a, 't_noir' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_scifi, t_noir) FILTER (WHERE t_scifi IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_scifi IS NOT NULL AND t_noir IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_scifi' AS col_a, 't_comedy' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_scifi, t_comedy) FILTER (WHERE t_scifi IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_scifi IS NOT NULL AND t_comedy IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_scifi' AS col_a, 't_unknown' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_scifi, t_unknown) FILTER (WHERE t_scifi IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_scifi IS NOT NULL AND t_unknown IS NOT NULL), 0))) AS r FROM m
-UNION ALL SELECT 't_scifi' AS col_a, 't_scifi' AS col_b, greatest(-1.0, least(1.0, covar_samp(t_scifi, t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_scifi IS NOT NULL), 0))) AS r FROM m
+SELECT 'label' AS col_a, 'label' AS col_b, CASE WHEN (covar_samp(label, label) FILTER (WHERE label IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE label IS NOT NULL AND label IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(label, label) FILTER (WHERE label IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE label IS NOT NULL AND label IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'label' AS col_a, 'runtime' AS col_b, CASE WHEN (covar_samp(label, runtime) FILTER (WHERE label IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE label IS NOT NULL AND runtime IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(label, runtime) FILTER (WHERE label IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE label IS NOT NULL AND runtime IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'label' AS col_a, 'votes' AS col_b, CASE WHEN (covar_samp(label, votes) FILTER (WHERE label IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE label IS NOT NULL AND votes IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(label, votes) FILTER (WHERE label IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE label IS NOT NULL AND votes IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'label' AS col_a, 'year' AS col_b, CASE WHEN (covar_samp(label, year) FILTER (WHERE label IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE label IS NOT NULL AND year IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(label, year) FILTER (WHERE label IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE label IS NOT NULL AND year IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'label' AS col_a, 'awards' AS col_b, CASE WHEN (covar_samp(label, awards) FILTER (WHERE label IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE label IS NOT NULL AND awards IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(label, awards) FILTER (WHERE label IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE label IS NOT NULL AND awards IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'label' AS col_a, 't_drama' AS col_b, CASE WHEN (covar_samp(label, t_drama) FILTER (WHERE label IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE label IS NOT NULL AND t_drama IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(label, t_drama) FILTER (WHERE label IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE label IS NOT NULL AND t_drama IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'label' AS col_a, 't_horror' AS col_b, CASE WHEN (covar_samp(label, t_horror) FILTER (WHERE label IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE label IS NOT NULL AND t_horror IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(label, t_horror) FILTER (WHERE label IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE label IS NOT NULL AND t_horror IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'label' AS col_a, 't_biography' AS col_b, CASE WHEN (covar_samp(label, t_biography) FILTER (WHERE label IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE label IS NOT NULL AND t_biography IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(label, t_biography) FILTER (WHERE label IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE label IS NOT NULL AND t_biography IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'label' AS col_a, 't_noir' AS col_b, CASE WHEN (covar_samp(label, t_noir) FILTER (WHERE label IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE label IS NOT NULL AND t_noir IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(label, t_noir) FILTER (WHERE label IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE label IS NOT NULL AND t_noir IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'label' AS col_a, 't_comedy' AS col_b, CASE WHEN (covar_samp(label, t_comedy) FILTER (WHERE label IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE label IS NOT NULL AND t_comedy IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(label, t_comedy) FILTER (WHERE label IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE label IS NOT NULL AND t_comedy IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'label' AS col_a, 't_unknown' AS col_b, CASE WHEN (covar_samp(label, t_unknown) FILTER (WHERE label IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE label IS NOT NULL AND t_unknown IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(label, t_unknown) FILTER (WHERE label IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE label IS NOT NULL AND t_unknown IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'label' AS col_a, 't_scifi' AS col_b, CASE WHEN (covar_samp(label, t_scifi) FILTER (WHERE label IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE label IS NOT NULL AND t_scifi IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(label, t_scifi) FILTER (WHERE label IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(label) FILTER (WHERE label IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE label IS NOT NULL AND t_scifi IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'runtime' AS col_a, 'label' AS col_b, CASE WHEN (covar_samp(runtime, label) FILTER (WHERE runtime IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE runtime IS NOT NULL AND label IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(runtime, label) FILTER (WHERE runtime IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE runtime IS NOT NULL AND label IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'runtime' AS col_a, 'runtime' AS col_b, CASE WHEN (covar_samp(runtime, runtime) FILTER (WHERE runtime IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND runtime IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(runtime, runtime) FILTER (WHERE runtime IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND runtime IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'runtime' AS col_a, 'votes' AS col_b, CASE WHEN (covar_samp(runtime, votes) FILTER (WHERE runtime IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE runtime IS NOT NULL AND votes IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(runtime, votes) FILTER (WHERE runtime IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE runtime IS NOT NULL AND votes IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'runtime' AS col_a, 'year' AS col_b, CASE WHEN (covar_samp(runtime, year) FILTER (WHERE runtime IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE runtime IS NOT NULL AND year IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(runtime, year) FILTER (WHERE runtime IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE runtime IS NOT NULL AND year IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'runtime' AS col_a, 'awards' AS col_b, CASE WHEN (covar_samp(runtime, awards) FILTER (WHERE runtime IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE runtime IS NOT NULL AND awards IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(runtime, awards) FILTER (WHERE runtime IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE runtime IS NOT NULL AND awards IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'runtime' AS col_a, 't_drama' AS col_b, CASE WHEN (covar_samp(runtime, t_drama) FILTER (WHERE runtime IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE runtime IS NOT NULL AND t_drama IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(runtime, t_drama) FILTER (WHERE runtime IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE runtime IS NOT NULL AND t_drama IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'runtime' AS col_a, 't_horror' AS col_b, CASE WHEN (covar_samp(runtime, t_horror) FILTER (WHERE runtime IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE runtime IS NOT NULL AND t_horror IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(runtime, t_horror) FILTER (WHERE runtime IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE runtime IS NOT NULL AND t_horror IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'runtime' AS col_a, 't_biography' AS col_b, CASE WHEN (covar_samp(runtime, t_biography) FILTER (WHERE runtime IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE runtime IS NOT NULL AND t_biography IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(runtime, t_biography) FILTER (WHERE runtime IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE runtime IS NOT NULL AND t_biography IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'runtime' AS col_a, 't_noir' AS col_b, CASE WHEN (covar_samp(runtime, t_noir) FILTER (WHERE runtime IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE runtime IS NOT NULL AND t_noir IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(runtime, t_noir) FILTER (WHERE runtime IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE runtime IS NOT NULL AND t_noir IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'runtime' AS col_a, 't_comedy' AS col_b, CASE WHEN (covar_samp(runtime, t_comedy) FILTER (WHERE runtime IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE runtime IS NOT NULL AND t_comedy IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(runtime, t_comedy) FILTER (WHERE runtime IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE runtime IS NOT NULL AND t_comedy IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'runtime' AS col_a, 't_unknown' AS col_b, CASE WHEN (covar_samp(runtime, t_unknown) FILTER (WHERE runtime IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE runtime IS NOT NULL AND t_unknown IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(runtime, t_unknown) FILTER (WHERE runtime IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE runtime IS NOT NULL AND t_unknown IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'runtime' AS col_a, 't_scifi' AS col_b, CASE WHEN (covar_samp(runtime, t_scifi) FILTER (WHERE runtime IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE runtime IS NOT NULL AND t_scifi IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(runtime, t_scifi) FILTER (WHERE runtime IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(runtime) FILTER (WHERE runtime IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE runtime IS NOT NULL AND t_scifi IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'votes' AS col_a, 'label' AS col_b, CASE WHEN (covar_samp(votes, label) FILTER (WHERE votes IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE votes IS NOT NULL AND label IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(votes, label) FILTER (WHERE votes IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE votes IS NOT NULL AND label IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'votes' AS col_a, 'runtime' AS col_b, CASE WHEN (covar_samp(votes, runtime) FILTER (WHERE votes IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE votes IS NOT NULL AND runtime IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(votes, runtime) FILTER (WHERE votes IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE votes IS NOT NULL AND runtime IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'votes' AS col_a, 'votes' AS col_b, CASE WHEN (covar_samp(votes, votes) FILTER (WHERE votes IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND votes IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(votes, votes) FILTER (WHERE votes IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND votes IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'votes' AS col_a, 'year' AS col_b, CASE WHEN (covar_samp(votes, year) FILTER (WHERE votes IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE votes IS NOT NULL AND year IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(votes, year) FILTER (WHERE votes IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE votes IS NOT NULL AND year IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'votes' AS col_a, 'awards' AS col_b, CASE WHEN (covar_samp(votes, awards) FILTER (WHERE votes IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE votes IS NOT NULL AND awards IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(votes, awards) FILTER (WHERE votes IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE votes IS NOT NULL AND awards IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'votes' AS col_a, 't_drama' AS col_b, CASE WHEN (covar_samp(votes, t_drama) FILTER (WHERE votes IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE votes IS NOT NULL AND t_drama IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(votes, t_drama) FILTER (WHERE votes IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE votes IS NOT NULL AND t_drama IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'votes' AS col_a, 't_horror' AS col_b, CASE WHEN (covar_samp(votes, t_horror) FILTER (WHERE votes IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE votes IS NOT NULL AND t_horror IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(votes, t_horror) FILTER (WHERE votes IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE votes IS NOT NULL AND t_horror IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'votes' AS col_a, 't_biography' AS col_b, CASE WHEN (covar_samp(votes, t_biography) FILTER (WHERE votes IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE votes IS NOT NULL AND t_biography IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(votes, t_biography) FILTER (WHERE votes IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE votes IS NOT NULL AND t_biography IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'votes' AS col_a, 't_noir' AS col_b, CASE WHEN (covar_samp(votes, t_noir) FILTER (WHERE votes IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE votes IS NOT NULL AND t_noir IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(votes, t_noir) FILTER (WHERE votes IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE votes IS NOT NULL AND t_noir IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'votes' AS col_a, 't_comedy' AS col_b, CASE WHEN (covar_samp(votes, t_comedy) FILTER (WHERE votes IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE votes IS NOT NULL AND t_comedy IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(votes, t_comedy) FILTER (WHERE votes IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE votes IS NOT NULL AND t_comedy IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'votes' AS col_a, 't_unknown' AS col_b, CASE WHEN (covar_samp(votes, t_unknown) FILTER (WHERE votes IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE votes IS NOT NULL AND t_unknown IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(votes, t_unknown) FILTER (WHERE votes IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE votes IS NOT NULL AND t_unknown IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'votes' AS col_a, 't_scifi' AS col_b, CASE WHEN (covar_samp(votes, t_scifi) FILTER (WHERE votes IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE votes IS NOT NULL AND t_scifi IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(votes, t_scifi) FILTER (WHERE votes IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(votes) FILTER (WHERE votes IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE votes IS NOT NULL AND t_scifi IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'year' AS col_a, 'label' AS col_b, CASE WHEN (covar_samp(year, label) FILTER (WHERE year IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE year IS NOT NULL AND label IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(year, label) FILTER (WHERE year IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE year IS NOT NULL AND label IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'year' AS col_a, 'runtime' AS col_b, CASE WHEN (covar_samp(year, runtime) FILTER (WHERE year IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE year IS NOT NULL AND runtime IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(year, runtime) FILTER (WHERE year IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE year IS NOT NULL AND runtime IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'year' AS col_a, 'votes' AS col_b, CASE WHEN (covar_samp(year, votes) FILTER (WHERE year IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE year IS NOT NULL AND votes IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(year, votes) FILTER (WHERE year IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE year IS NOT NULL AND votes IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'year' AS col_a, 'year' AS col_b, CASE WHEN (covar_samp(year, year) FILTER (WHERE year IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE year IS NOT NULL AND year IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(year, year) FILTER (WHERE year IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE year IS NOT NULL AND year IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'year' AS col_a, 'awards' AS col_b, CASE WHEN (covar_samp(year, awards) FILTER (WHERE year IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE year IS NOT NULL AND awards IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(year, awards) FILTER (WHERE year IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE year IS NOT NULL AND awards IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'year' AS col_a, 't_drama' AS col_b, CASE WHEN (covar_samp(year, t_drama) FILTER (WHERE year IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE year IS NOT NULL AND t_drama IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(year, t_drama) FILTER (WHERE year IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE year IS NOT NULL AND t_drama IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'year' AS col_a, 't_horror' AS col_b, CASE WHEN (covar_samp(year, t_horror) FILTER (WHERE year IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE year IS NOT NULL AND t_horror IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(year, t_horror) FILTER (WHERE year IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE year IS NOT NULL AND t_horror IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'year' AS col_a, 't_biography' AS col_b, CASE WHEN (covar_samp(year, t_biography) FILTER (WHERE year IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE year IS NOT NULL AND t_biography IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(year, t_biography) FILTER (WHERE year IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE year IS NOT NULL AND t_biography IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'year' AS col_a, 't_noir' AS col_b, CASE WHEN (covar_samp(year, t_noir) FILTER (WHERE year IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE year IS NOT NULL AND t_noir IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(year, t_noir) FILTER (WHERE year IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE year IS NOT NULL AND t_noir IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'year' AS col_a, 't_comedy' AS col_b, CASE WHEN (covar_samp(year, t_comedy) FILTER (WHERE year IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE year IS NOT NULL AND t_comedy IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(year, t_comedy) FILTER (WHERE year IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE year IS NOT NULL AND t_comedy IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'year' AS col_a, 't_unknown' AS col_b, CASE WHEN (covar_samp(year, t_unknown) FILTER (WHERE year IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE year IS NOT NULL AND t_unknown IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(year, t_unknown) FILTER (WHERE year IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE year IS NOT NULL AND t_unknown IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'year' AS col_a, 't_scifi' AS col_b, CASE WHEN (covar_samp(year, t_scifi) FILTER (WHERE year IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE year IS NOT NULL AND t_scifi IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(year, t_scifi) FILTER (WHERE year IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(year) FILTER (WHERE year IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE year IS NOT NULL AND t_scifi IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'awards' AS col_a, 'label' AS col_b, CASE WHEN (covar_samp(awards, label) FILTER (WHERE awards IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE awards IS NOT NULL AND label IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(awards, label) FILTER (WHERE awards IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE awards IS NOT NULL AND label IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'awards' AS col_a, 'runtime' AS col_b, CASE WHEN (covar_samp(awards, runtime) FILTER (WHERE awards IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE awards IS NOT NULL AND runtime IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(awards, runtime) FILTER (WHERE awards IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE awards IS NOT NULL AND runtime IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'awards' AS col_a, 'votes' AS col_b, CASE WHEN (covar_samp(awards, votes) FILTER (WHERE awards IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE awards IS NOT NULL AND votes IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(awards, votes) FILTER (WHERE awards IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE awards IS NOT NULL AND votes IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'awards' AS col_a, 'year' AS col_b, CASE WHEN (covar_samp(awards, year) FILTER (WHERE awards IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE awards IS NOT NULL AND year IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(awards, year) FILTER (WHERE awards IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE awards IS NOT NULL AND year IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'awards' AS col_a, 'awards' AS col_b, CASE WHEN (covar_samp(awards, awards) FILTER (WHERE awards IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND awards IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(awards, awards) FILTER (WHERE awards IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND awards IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'awards' AS col_a, 't_drama' AS col_b, CASE WHEN (covar_samp(awards, t_drama) FILTER (WHERE awards IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE awards IS NOT NULL AND t_drama IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(awards, t_drama) FILTER (WHERE awards IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE awards IS NOT NULL AND t_drama IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'awards' AS col_a, 't_horror' AS col_b, CASE WHEN (covar_samp(awards, t_horror) FILTER (WHERE awards IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE awards IS NOT NULL AND t_horror IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(awards, t_horror) FILTER (WHERE awards IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE awards IS NOT NULL AND t_horror IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'awards' AS col_a, 't_biography' AS col_b, CASE WHEN (covar_samp(awards, t_biography) FILTER (WHERE awards IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE awards IS NOT NULL AND t_biography IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(awards, t_biography) FILTER (WHERE awards IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE awards IS NOT NULL AND t_biography IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'awards' AS col_a, 't_noir' AS col_b, CASE WHEN (covar_samp(awards, t_noir) FILTER (WHERE awards IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE awards IS NOT NULL AND t_noir IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(awards, t_noir) FILTER (WHERE awards IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE awards IS NOT NULL AND t_noir IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'awards' AS col_a, 't_comedy' AS col_b, CASE WHEN (covar_samp(awards, t_comedy) FILTER (WHERE awards IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE awards IS NOT NULL AND t_comedy IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(awards, t_comedy) FILTER (WHERE awards IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE awards IS NOT NULL AND t_comedy IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'awards' AS col_a, 't_unknown' AS col_b, CASE WHEN (covar_samp(awards, t_unknown) FILTER (WHERE awards IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE awards IS NOT NULL AND t_unknown IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(awards, t_unknown) FILTER (WHERE awards IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE awards IS NOT NULL AND t_unknown IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 'awards' AS col_a, 't_scifi' AS col_b, CASE WHEN (covar_samp(awards, t_scifi) FILTER (WHERE awards IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE awards IS NOT NULL AND t_scifi IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(awards, t_scifi) FILTER (WHERE awards IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(awards) FILTER (WHERE awards IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE awards IS NOT NULL AND t_scifi IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_drama' AS col_a, 'label' AS col_b, CASE WHEN (covar_samp(t_drama, label) FILTER (WHERE t_drama IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_drama IS NOT NULL AND label IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_drama, label) FILTER (WHERE t_drama IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_drama IS NOT NULL AND label IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_drama' AS col_a, 'runtime' AS col_b, CASE WHEN (covar_samp(t_drama, runtime) FILTER (WHERE t_drama IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_drama IS NOT NULL AND runtime IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_drama, runtime) FILTER (WHERE t_drama IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_drama IS NOT NULL AND runtime IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_drama' AS col_a, 'votes' AS col_b, CASE WHEN (covar_samp(t_drama, votes) FILTER (WHERE t_drama IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_drama IS NOT NULL AND votes IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_drama, votes) FILTER (WHERE t_drama IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_drama IS NOT NULL AND votes IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_drama' AS col_a, 'year' AS col_b, CASE WHEN (covar_samp(t_drama, year) FILTER (WHERE t_drama IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_drama IS NOT NULL AND year IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_drama, year) FILTER (WHERE t_drama IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_drama IS NOT NULL AND year IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_drama' AS col_a, 'awards' AS col_b, CASE WHEN (covar_samp(t_drama, awards) FILTER (WHERE t_drama IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_drama IS NOT NULL AND awards IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_drama, awards) FILTER (WHERE t_drama IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_drama IS NOT NULL AND awards IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_drama' AS col_a, 't_drama' AS col_b, CASE WHEN (covar_samp(t_drama, t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_drama IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_drama, t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_drama IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_drama' AS col_a, 't_horror' AS col_b, CASE WHEN (covar_samp(t_drama, t_horror) FILTER (WHERE t_drama IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_drama IS NOT NULL AND t_horror IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_drama, t_horror) FILTER (WHERE t_drama IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_drama IS NOT NULL AND t_horror IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_drama' AS col_a, 't_biography' AS col_b, CASE WHEN (covar_samp(t_drama, t_biography) FILTER (WHERE t_drama IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_drama IS NOT NULL AND t_biography IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_drama, t_biography) FILTER (WHERE t_drama IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_drama IS NOT NULL AND t_biography IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_drama' AS col_a, 't_noir' AS col_b, CASE WHEN (covar_samp(t_drama, t_noir) FILTER (WHERE t_drama IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_drama IS NOT NULL AND t_noir IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_drama, t_noir) FILTER (WHERE t_drama IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_drama IS NOT NULL AND t_noir IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_drama' AS col_a, 't_comedy' AS col_b, CASE WHEN (covar_samp(t_drama, t_comedy) FILTER (WHERE t_drama IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_drama IS NOT NULL AND t_comedy IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_drama, t_comedy) FILTER (WHERE t_drama IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_drama IS NOT NULL AND t_comedy IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_drama' AS col_a, 't_unknown' AS col_b, CASE WHEN (covar_samp(t_drama, t_unknown) FILTER (WHERE t_drama IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_drama IS NOT NULL AND t_unknown IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_drama, t_unknown) FILTER (WHERE t_drama IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_drama IS NOT NULL AND t_unknown IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_drama' AS col_a, 't_scifi' AS col_b, CASE WHEN (covar_samp(t_drama, t_scifi) FILTER (WHERE t_drama IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_drama IS NOT NULL AND t_scifi IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_drama, t_scifi) FILTER (WHERE t_drama IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_drama) FILTER (WHERE t_drama IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_drama IS NOT NULL AND t_scifi IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_horror' AS col_a, 'label' AS col_b, CASE WHEN (covar_samp(t_horror, label) FILTER (WHERE t_horror IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_horror IS NOT NULL AND label IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_horror, label) FILTER (WHERE t_horror IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_horror IS NOT NULL AND label IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_horror' AS col_a, 'runtime' AS col_b, CASE WHEN (covar_samp(t_horror, runtime) FILTER (WHERE t_horror IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_horror IS NOT NULL AND runtime IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_horror, runtime) FILTER (WHERE t_horror IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_horror IS NOT NULL AND runtime IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_horror' AS col_a, 'votes' AS col_b, CASE WHEN (covar_samp(t_horror, votes) FILTER (WHERE t_horror IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_horror IS NOT NULL AND votes IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_horror, votes) FILTER (WHERE t_horror IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_horror IS NOT NULL AND votes IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_horror' AS col_a, 'year' AS col_b, CASE WHEN (covar_samp(t_horror, year) FILTER (WHERE t_horror IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_horror IS NOT NULL AND year IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_horror, year) FILTER (WHERE t_horror IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_horror IS NOT NULL AND year IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_horror' AS col_a, 'awards' AS col_b, CASE WHEN (covar_samp(t_horror, awards) FILTER (WHERE t_horror IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_horror IS NOT NULL AND awards IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_horror, awards) FILTER (WHERE t_horror IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_horror IS NOT NULL AND awards IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_horror' AS col_a, 't_drama' AS col_b, CASE WHEN (covar_samp(t_horror, t_drama) FILTER (WHERE t_horror IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_horror IS NOT NULL AND t_drama IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_horror, t_drama) FILTER (WHERE t_horror IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_horror IS NOT NULL AND t_drama IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_horror' AS col_a, 't_horror' AS col_b, CASE WHEN (covar_samp(t_horror, t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_horror IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_horror, t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_horror IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_horror' AS col_a, 't_biography' AS col_b, CASE WHEN (covar_samp(t_horror, t_biography) FILTER (WHERE t_horror IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_horror IS NOT NULL AND t_biography IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_horror, t_biography) FILTER (WHERE t_horror IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_horror IS NOT NULL AND t_biography IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_horror' AS col_a, 't_noir' AS col_b, CASE WHEN (covar_samp(t_horror, t_noir) FILTER (WHERE t_horror IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_horror IS NOT NULL AND t_noir IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_horror, t_noir) FILTER (WHERE t_horror IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_horror IS NOT NULL AND t_noir IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_horror' AS col_a, 't_comedy' AS col_b, CASE WHEN (covar_samp(t_horror, t_comedy) FILTER (WHERE t_horror IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_horror IS NOT NULL AND t_comedy IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_horror, t_comedy) FILTER (WHERE t_horror IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_horror IS NOT NULL AND t_comedy IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_horror' AS col_a, 't_unknown' AS col_b, CASE WHEN (covar_samp(t_horror, t_unknown) FILTER (WHERE t_horror IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_horror IS NOT NULL AND t_unknown IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_horror, t_unknown) FILTER (WHERE t_horror IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_horror IS NOT NULL AND t_unknown IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_horror' AS col_a, 't_scifi' AS col_b, CASE WHEN (covar_samp(t_horror, t_scifi) FILTER (WHERE t_horror IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_horror IS NOT NULL AND t_scifi IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_horror, t_scifi) FILTER (WHERE t_horror IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_horror) FILTER (WHERE t_horror IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_horror IS NOT NULL AND t_scifi IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_biography' AS col_a, 'label' AS col_b, CASE WHEN (covar_samp(t_biography, label) FILTER (WHERE t_biography IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_biography IS NOT NULL AND label IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_biography, label) FILTER (WHERE t_biography IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_biography IS NOT NULL AND label IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_biography' AS col_a, 'runtime' AS col_b, CASE WHEN (covar_samp(t_biography, runtime) FILTER (WHERE t_biography IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_biography IS NOT NULL AND runtime IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_biography, runtime) FILTER (WHERE t_biography IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_biography IS NOT NULL AND runtime IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_biography' AS col_a, 'votes' AS col_b, CASE WHEN (covar_samp(t_biography, votes) FILTER (WHERE t_biography IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_biography IS NOT NULL AND votes IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_biography, votes) FILTER (WHERE t_biography IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_biography IS NOT NULL AND votes IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_biography' AS col_a, 'year' AS col_b, CASE WHEN (covar_samp(t_biography, year) FILTER (WHERE t_biography IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_biography IS NOT NULL AND year IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_biography, year) FILTER (WHERE t_biography IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_biography IS NOT NULL AND year IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_biography' AS col_a, 'awards' AS col_b, CASE WHEN (covar_samp(t_biography, awards) FILTER (WHERE t_biography IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_biography IS NOT NULL AND awards IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_biography, awards) FILTER (WHERE t_biography IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_biography IS NOT NULL AND awards IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_biography' AS col_a, 't_drama' AS col_b, CASE WHEN (covar_samp(t_biography, t_drama) FILTER (WHERE t_biography IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_biography IS NOT NULL AND t_drama IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_biography, t_drama) FILTER (WHERE t_biography IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_biography IS NOT NULL AND t_drama IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_biography' AS col_a, 't_horror' AS col_b, CASE WHEN (covar_samp(t_biography, t_horror) FILTER (WHERE t_biography IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_biography IS NOT NULL AND t_horror IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_biography, t_horror) FILTER (WHERE t_biography IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_biography IS NOT NULL AND t_horror IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_biography' AS col_a, 't_biography' AS col_b, CASE WHEN (covar_samp(t_biography, t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_biography IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_biography, t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_biography IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_biography' AS col_a, 't_noir' AS col_b, CASE WHEN (covar_samp(t_biography, t_noir) FILTER (WHERE t_biography IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_biography IS NOT NULL AND t_noir IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_biography, t_noir) FILTER (WHERE t_biography IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_biography IS NOT NULL AND t_noir IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_biography' AS col_a, 't_comedy' AS col_b, CASE WHEN (covar_samp(t_biography, t_comedy) FILTER (WHERE t_biography IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_biography IS NOT NULL AND t_comedy IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_biography, t_comedy) FILTER (WHERE t_biography IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_biography IS NOT NULL AND t_comedy IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_biography' AS col_a, 't_unknown' AS col_b, CASE WHEN (covar_samp(t_biography, t_unknown) FILTER (WHERE t_biography IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_biography IS NOT NULL AND t_unknown IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_biography, t_unknown) FILTER (WHERE t_biography IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_biography IS NOT NULL AND t_unknown IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_biography' AS col_a, 't_scifi' AS col_b, CASE WHEN (covar_samp(t_biography, t_scifi) FILTER (WHERE t_biography IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_biography IS NOT NULL AND t_scifi IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_biography, t_scifi) FILTER (WHERE t_biography IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_biography) FILTER (WHERE t_biography IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_biography IS NOT NULL AND t_scifi IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_noir' AS col_a, 'label' AS col_b, CASE WHEN (covar_samp(t_noir, label) FILTER (WHERE t_noir IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_noir IS NOT NULL AND label IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_noir, label) FILTER (WHERE t_noir IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_noir IS NOT NULL AND label IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_noir' AS col_a, 'runtime' AS col_b, CASE WHEN (covar_samp(t_noir, runtime) FILTER (WHERE t_noir IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_noir IS NOT NULL AND runtime IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_noir, runtime) FILTER (WHERE t_noir IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_noir IS NOT NULL AND runtime IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_noir' AS col_a, 'votes' AS col_b, CASE WHEN (covar_samp(t_noir, votes) FILTER (WHERE t_noir IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_noir IS NOT NULL AND votes IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_noir, votes) FILTER (WHERE t_noir IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_noir IS NOT NULL AND votes IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_noir' AS col_a, 'year' AS col_b, CASE WHEN (covar_samp(t_noir, year) FILTER (WHERE t_noir IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_noir IS NOT NULL AND year IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_noir, year) FILTER (WHERE t_noir IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_noir IS NOT NULL AND year IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_noir' AS col_a, 'awards' AS col_b, CASE WHEN (covar_samp(t_noir, awards) FILTER (WHERE t_noir IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_noir IS NOT NULL AND awards IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_noir, awards) FILTER (WHERE t_noir IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_noir IS NOT NULL AND awards IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_noir' AS col_a, 't_drama' AS col_b, CASE WHEN (covar_samp(t_noir, t_drama) FILTER (WHERE t_noir IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_noir IS NOT NULL AND t_drama IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_noir, t_drama) FILTER (WHERE t_noir IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_noir IS NOT NULL AND t_drama IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_noir' AS col_a, 't_horror' AS col_b, CASE WHEN (covar_samp(t_noir, t_horror) FILTER (WHERE t_noir IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_noir IS NOT NULL AND t_horror IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_noir, t_horror) FILTER (WHERE t_noir IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_noir IS NOT NULL AND t_horror IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_noir' AS col_a, 't_biography' AS col_b, CASE WHEN (covar_samp(t_noir, t_biography) FILTER (WHERE t_noir IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_noir IS NOT NULL AND t_biography IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_noir, t_biography) FILTER (WHERE t_noir IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_noir IS NOT NULL AND t_biography IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_noir' AS col_a, 't_noir' AS col_b, CASE WHEN (covar_samp(t_noir, t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_noir IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_noir, t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_noir IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_noir' AS col_a, 't_comedy' AS col_b, CASE WHEN (covar_samp(t_noir, t_comedy) FILTER (WHERE t_noir IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_noir IS NOT NULL AND t_comedy IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_noir, t_comedy) FILTER (WHERE t_noir IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_noir IS NOT NULL AND t_comedy IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_noir' AS col_a, 't_unknown' AS col_b, CASE WHEN (covar_samp(t_noir, t_unknown) FILTER (WHERE t_noir IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_noir IS NOT NULL AND t_unknown IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_noir, t_unknown) FILTER (WHERE t_noir IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_noir IS NOT NULL AND t_unknown IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_noir' AS col_a, 't_scifi' AS col_b, CASE WHEN (covar_samp(t_noir, t_scifi) FILTER (WHERE t_noir IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_noir IS NOT NULL AND t_scifi IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_noir, t_scifi) FILTER (WHERE t_noir IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_noir) FILTER (WHERE t_noir IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_noir IS NOT NULL AND t_scifi IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_comedy' AS col_a, 'label' AS col_b, CASE WHEN (covar_samp(t_comedy, label) FILTER (WHERE t_comedy IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_comedy IS NOT NULL AND label IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_comedy, label) FILTER (WHERE t_comedy IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_comedy IS NOT NULL AND label IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_comedy' AS col_a, 'runtime' AS col_b, CASE WHEN (covar_samp(t_comedy, runtime) FILTER (WHERE t_comedy IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_comedy IS NOT NULL AND runtime IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_comedy, runtime) FILTER (WHERE t_comedy IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_comedy IS NOT NULL AND runtime IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_comedy' AS col_a, 'votes' AS col_b, CASE WHEN (covar_samp(t_comedy, votes) FILTER (WHERE t_comedy IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_comedy IS NOT NULL AND votes IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_comedy, votes) FILTER (WHERE t_comedy IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_comedy IS NOT NULL AND votes IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_comedy' AS col_a, 'year' AS col_b, CASE WHEN (covar_samp(t_comedy, year) FILTER (WHERE t_comedy IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_comedy IS NOT NULL AND year IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_comedy, year) FILTER (WHERE t_comedy IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_comedy IS NOT NULL AND year IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_comedy' AS col_a, 'awards' AS col_b, CASE WHEN (covar_samp(t_comedy, awards) FILTER (WHERE t_comedy IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_comedy IS NOT NULL AND awards IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_comedy, awards) FILTER (WHERE t_comedy IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_comedy IS NOT NULL AND awards IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_comedy' AS col_a, 't_drama' AS col_b, CASE WHEN (covar_samp(t_comedy, t_drama) FILTER (WHERE t_comedy IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_comedy IS NOT NULL AND t_drama IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_comedy, t_drama) FILTER (WHERE t_comedy IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_comedy IS NOT NULL AND t_drama IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_comedy' AS col_a, 't_horror' AS col_b, CASE WHEN (covar_samp(t_comedy, t_horror) FILTER (WHERE t_comedy IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_comedy IS NOT NULL AND t_horror IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_comedy, t_horror) FILTER (WHERE t_comedy IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_comedy IS NOT NULL AND t_horror IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_comedy' AS col_a, 't_biography' AS col_b, CASE WHEN (covar_samp(t_comedy, t_biography) FILTER (WHERE t_comedy IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_comedy IS NOT NULL AND t_biography IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_comedy, t_biography) FILTER (WHERE t_comedy IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_comedy IS NOT NULL AND t_biography IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_comedy' AS col_a, 't_noir' AS col_b, CASE WHEN (covar_samp(t_comedy, t_noir) FILTER (WHERE t_comedy IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_comedy IS NOT NULL AND t_noir IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_comedy, t_noir) FILTER (WHERE t_comedy IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_comedy IS NOT NULL AND t_noir IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_comedy' AS col_a, 't_comedy' AS col_b, CASE WHEN (covar_samp(t_comedy, t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_comedy IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_comedy, t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_comedy IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_comedy' AS col_a, 't_unknown' AS col_b, CASE WHEN (covar_samp(t_comedy, t_unknown) FILTER (WHERE t_comedy IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_comedy IS NOT NULL AND t_unknown IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_comedy, t_unknown) FILTER (WHERE t_comedy IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_comedy IS NOT NULL AND t_unknown IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_comedy' AS col_a, 't_scifi' AS col_b, CASE WHEN (covar_samp(t_comedy, t_scifi) FILTER (WHERE t_comedy IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_comedy IS NOT NULL AND t_scifi IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_comedy, t_scifi) FILTER (WHERE t_comedy IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_comedy) FILTER (WHERE t_comedy IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_comedy IS NOT NULL AND t_scifi IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_unknown' AS col_a, 'label' AS col_b, CASE WHEN (covar_samp(t_unknown, label) FILTER (WHERE t_unknown IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_unknown IS NOT NULL AND label IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_unknown, label) FILTER (WHERE t_unknown IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_unknown IS NOT NULL AND label IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_unknown' AS col_a, 'runtime' AS col_b, CASE WHEN (covar_samp(t_unknown, runtime) FILTER (WHERE t_unknown IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_unknown IS NOT NULL AND runtime IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_unknown, runtime) FILTER (WHERE t_unknown IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_unknown IS NOT NULL AND runtime IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_unknown' AS col_a, 'votes' AS col_b, CASE WHEN (covar_samp(t_unknown, votes) FILTER (WHERE t_unknown IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_unknown IS NOT NULL AND votes IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_unknown, votes) FILTER (WHERE t_unknown IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_unknown IS NOT NULL AND votes IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_unknown' AS col_a, 'year' AS col_b, CASE WHEN (covar_samp(t_unknown, year) FILTER (WHERE t_unknown IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_unknown IS NOT NULL AND year IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_unknown, year) FILTER (WHERE t_unknown IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_unknown IS NOT NULL AND year IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_unknown' AS col_a, 'awards' AS col_b, CASE WHEN (covar_samp(t_unknown, awards) FILTER (WHERE t_unknown IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_unknown IS NOT NULL AND awards IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_unknown, awards) FILTER (WHERE t_unknown IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_unknown IS NOT NULL AND awards IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_unknown' AS col_a, 't_drama' AS col_b, CASE WHEN (covar_samp(t_unknown, t_drama) FILTER (WHERE t_unknown IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_unknown IS NOT NULL AND t_drama IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_unknown, t_drama) FILTER (WHERE t_unknown IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_unknown IS NOT NULL AND t_drama IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_unknown' AS col_a, 't_horror' AS col_b, CASE WHEN (covar_samp(t_unknown, t_horror) FILTER (WHERE t_unknown IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_unknown IS NOT NULL AND t_horror IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_unknown, t_horror) FILTER (WHERE t_unknown IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_unknown IS NOT NULL AND t_horror IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_unknown' AS col_a, 't_biography' AS col_b, CASE WHEN (covar_samp(t_unknown, t_biography) FILTER (WHERE t_unknown IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_unknown IS NOT NULL AND t_biography IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_unknown, t_biography) FILTER (WHERE t_unknown IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_unknown IS NOT NULL AND t_biography IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_unknown' AS col_a, 't_noir' AS col_b, CASE WHEN (covar_samp(t_unknown, t_noir) FILTER (WHERE t_unknown IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_unknown IS NOT NULL AND t_noir IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_unknown, t_noir) FILTER (WHERE t_unknown IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_unknown IS NOT NULL AND t_noir IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_unknown' AS col_a, 't_comedy' AS col_b, CASE WHEN (covar_samp(t_unknown, t_comedy) FILTER (WHERE t_unknown IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_unknown IS NOT NULL AND t_comedy IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_unknown, t_comedy) FILTER (WHERE t_unknown IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_unknown IS NOT NULL AND t_comedy IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_unknown' AS col_a, 't_unknown' AS col_b, CASE WHEN (covar_samp(t_unknown, t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_unknown IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_unknown, t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_unknown IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_unknown' AS col_a, 't_scifi' AS col_b, CASE WHEN (covar_samp(t_unknown, t_scifi) FILTER (WHERE t_unknown IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_unknown IS NOT NULL AND t_scifi IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_unknown, t_scifi) FILTER (WHERE t_unknown IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_unknown) FILTER (WHERE t_unknown IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_unknown IS NOT NULL AND t_scifi IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_scifi' AS col_a, 'label' AS col_b, CASE WHEN (covar_samp(t_scifi, label) FILTER (WHERE t_scifi IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_scifi IS NOT NULL AND label IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_scifi, label) FILTER (WHERE t_scifi IS NOT NULL AND label IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND label IS NOT NULL) * stddev_samp(label) FILTER (WHERE t_scifi IS NOT NULL AND label IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_scifi' AS col_a, 'runtime' AS col_b, CASE WHEN (covar_samp(t_scifi, runtime) FILTER (WHERE t_scifi IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_scifi IS NOT NULL AND runtime IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_scifi, runtime) FILTER (WHERE t_scifi IS NOT NULL AND runtime IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND runtime IS NOT NULL) * stddev_samp(runtime) FILTER (WHERE t_scifi IS NOT NULL AND runtime IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_scifi' AS col_a, 'votes' AS col_b, CASE WHEN (covar_samp(t_scifi, votes) FILTER (WHERE t_scifi IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_scifi IS NOT NULL AND votes IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_scifi, votes) FILTER (WHERE t_scifi IS NOT NULL AND votes IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND votes IS NOT NULL) * stddev_samp(votes) FILTER (WHERE t_scifi IS NOT NULL AND votes IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_scifi' AS col_a, 'year' AS col_b, CASE WHEN (covar_samp(t_scifi, year) FILTER (WHERE t_scifi IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_scifi IS NOT NULL AND year IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_scifi, year) FILTER (WHERE t_scifi IS NOT NULL AND year IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND year IS NOT NULL) * stddev_samp(year) FILTER (WHERE t_scifi IS NOT NULL AND year IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_scifi' AS col_a, 'awards' AS col_b, CASE WHEN (covar_samp(t_scifi, awards) FILTER (WHERE t_scifi IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_scifi IS NOT NULL AND awards IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_scifi, awards) FILTER (WHERE t_scifi IS NOT NULL AND awards IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND awards IS NOT NULL) * stddev_samp(awards) FILTER (WHERE t_scifi IS NOT NULL AND awards IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_scifi' AS col_a, 't_drama' AS col_b, CASE WHEN (covar_samp(t_scifi, t_drama) FILTER (WHERE t_scifi IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_scifi IS NOT NULL AND t_drama IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_scifi, t_drama) FILTER (WHERE t_scifi IS NOT NULL AND t_drama IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_drama IS NOT NULL) * stddev_samp(t_drama) FILTER (WHERE t_scifi IS NOT NULL AND t_drama IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_scifi' AS col_a, 't_horror' AS col_b, CASE WHEN (covar_samp(t_scifi, t_horror) FILTER (WHERE t_scifi IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_scifi IS NOT NULL AND t_horror IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_scifi, t_horror) FILTER (WHERE t_scifi IS NOT NULL AND t_horror IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_horror IS NOT NULL) * stddev_samp(t_horror) FILTER (WHERE t_scifi IS NOT NULL AND t_horror IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_scifi' AS col_a, 't_biography' AS col_b, CASE WHEN (covar_samp(t_scifi, t_biography) FILTER (WHERE t_scifi IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_scifi IS NOT NULL AND t_biography IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_scifi, t_biography) FILTER (WHERE t_scifi IS NOT NULL AND t_biography IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_biography IS NOT NULL) * stddev_samp(t_biography) FILTER (WHERE t_scifi IS NOT NULL AND t_biography IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_scifi' AS col_a, 't_noir' AS col_b, CASE WHEN (covar_samp(t_scifi, t_noir) FILTER (WHERE t_scifi IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_scifi IS NOT NULL AND t_noir IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_scifi, t_noir) FILTER (WHERE t_scifi IS NOT NULL AND t_noir IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_noir IS NOT NULL) * stddev_samp(t_noir) FILTER (WHERE t_scifi IS NOT NULL AND t_noir IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_scifi' AS col_a, 't_comedy' AS col_b, CASE WHEN (covar_samp(t_scifi, t_comedy) FILTER (WHERE t_scifi IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_scifi IS NOT NULL AND t_comedy IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_scifi, t_comedy) FILTER (WHERE t_scifi IS NOT NULL AND t_comedy IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_comedy IS NOT NULL) * stddev_samp(t_comedy) FILTER (WHERE t_scifi IS NOT NULL AND t_comedy IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_scifi' AS col_a, 't_unknown' AS col_b, CASE WHEN (covar_samp(t_scifi, t_unknown) FILTER (WHERE t_scifi IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_scifi IS NOT NULL AND t_unknown IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_scifi, t_unknown) FILTER (WHERE t_scifi IS NOT NULL AND t_unknown IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_unknown IS NOT NULL) * stddev_samp(t_unknown) FILTER (WHERE t_scifi IS NOT NULL AND t_unknown IS NOT NULL), 0))) END AS r FROM m
+UNION ALL SELECT 't_scifi' AS col_a, 't_scifi' AS col_b, CASE WHEN (covar_samp(t_scifi, t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_scifi IS NOT NULL), 0)) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(t_scifi, t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_scifi IS NOT NULL) / nullif(stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_scifi IS NOT NULL) * stddev_samp(t_scifi) FILTER (WHERE t_scifi IS NOT NULL AND t_scifi IS NOT NULL), 0))) END AS r FROM m
