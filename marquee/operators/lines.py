@@ -22,11 +22,13 @@ def split_of(source_file: Column | str = "source_file") -> Column:
 def distinct_lines(movies: DataFrame) -> DataFrame:
     """One row per line key; exact repeats of a line (same file and index) count once.
 
-    Repeats of one line are identical rows, so keeping any of them is exact.  The
-    aggregation is partial per partition first, so a line repeated many times
-    never gathers in one task.
+    Repeats of one line are identical rows, so a whole-row ``distinct`` keeps
+    exactly one row per key.  Unlike keeping the first row per key, which needs
+    a sort-based aggregate over string buffers, it is a hash aggregate that
+    combines partially per partition, so a line repeated many times never
+    gathers in one task.
     """
-    return movies.dropDuplicates(LINE_KEY)
+    return movies.distinct()
 
 
 def with_split(lines: DataFrame) -> DataFrame:
