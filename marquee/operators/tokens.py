@@ -9,6 +9,10 @@ from marquee.operators.keyed import dense_index
 
 PAD, START, END, UNKNOWN = 0, 1, 2, 3
 FIRST_WORD_ID = 4
+# The most frequent words are joined by broadcast: at most this many, each at most HEAD_TOKEN_CHARS long,
+# so the broadcast table stays a few megabytes however large the corpus grows.
+HEAD_TOKENS = 50_000
+HEAD_TOKEN_CHARS = 40
 
 
 def fit_vocabulary(docs: DataFrame, tokens: str = "tokens") -> DataFrame:
@@ -22,13 +26,33 @@ def fit_vocabulary(docs: DataFrame, tokens: str = "tokens") -> DataFrame:
     return ranked.select("token", (F.col("rank") + F.lit(FIRST_WORD_ID)).cast("int").alias("id"))
 
 
+def token_ids(exploded: DataFrame, vocabulary: DataFrame, head_tokens: int = HEAD_TOKENS) -> DataFrame:
+    """``exploded`` with ``id``: the token's vocabulary id, or the unknown id for unseen tokens.
+
+    Word frequencies are heavily skewed: a few words make up a large share of
+    all token rows, so a plain shuffle join on the token would send each of
+    them to a single task.  Ids rank words by frequency, so the frequent words
+    are exactly the lowest ids.  That head, bounded in rows and token length,
+    is joined by broadcast; only the remaining rare words shuffle, and no word
+    of the tail is more frequent than any word of the head.
+    """
+    in_head = (F.col("id") < F.lit(FIRST_WORD_ID + head_tokens)) & (F.length("token") <= F.lit(HEAD_TOKEN_CHARS))
+    head = vocabulary.where(in_head).select("token", F.col("id").alias("_head_id"))
+    tail = vocabulary.where(~in_head).select("token", "id")
+    probed = exploded.join(F.broadcast(head), "token", "left")
+    found = probed.where(F.col("_head_id").isNotNull()).withColumnRenamed("_head_id", "id")
+    rest = probed.where(F.col("_head_id").isNull()).drop("_head_id").join(tail, "token", "left")
+    rest = rest.withColumn("id", F.coalesce("id", F.lit(UNKNOWN)))
+    return found.unionByName(rest)
+
+
 def encode(docs: DataFrame, vocabulary: DataFrame, key: str, tokens: str = "tokens", width: int = 128) -> DataFrame:
     """Per document: ``ids`` = start, the first width-2 token ids (unknown for unseen words), end, padding;
     ``mask`` = 1 on non-padding positions.  Both arrays have length ``width``.
     """
     keep = width - 2
     exploded = docs.select(key, F.posexplode(F.slice(tokens, 1, keep)).alias("p", "token"))
-    ids = exploded.join(vocabulary, "token", "left").select(key, "p", F.coalesce("id", F.lit(UNKNOWN)).alias("id"))
+    ids = token_ids(exploded, vocabulary).select(key, "p", "id")
     core = ids.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("p", "id"))).alias("_e"))
     core = core.select(key, F.transform("_e", lambda e: e["id"]).alias("_core"))
     full = docs.select(key).join(core, key, "left").withColumn("_core", F.coalesce("_core", F.array().cast("array<int>")))

@@ -13,7 +13,7 @@ from marquee.operators.positional import LengthMismatch, positional_join, positi
 from marquee.operators.profile import binary_correlations, correlation_matrix, equal_width_histogram
 from marquee.operators.splits import hash_parts, holdout_parts, seeded_order
 from marquee.operators.stages import MeanImputer, MinImputer, RangeIndicators, ZScaler
-from marquee.operators.tokens import encode, fit_vocabulary
+from marquee.operators.tokens import encode, fit_vocabulary, token_ids
 
 
 def test_dense_index_is_gap_free_with_a_hot_key(spark):
@@ -150,6 +150,20 @@ def test_vocabulary_and_encoding(spark):
     assert enc["d3"] == ([1, 2, 0, 0, 0, 0], [1, 1, 0, 0, 0, 0])
 
 
+def test_token_ids_head_and_tail_match_plain_join(spark):
+    long_word = "x" * 60
+    words = ["the"] * 30 + ["a"] * 10 + ["rare", long_word, long_word, "once", None, ""]
+    docs = spark.createDataFrame([("d1", words), ("d2", ["the", "unseen", long_word, "a"]), ("d3", [])], "k string, tokens array<string>")
+    vocab = fit_vocabulary(docs.where("k = 'd1'"))
+    exploded = docs.select("k", F.posexplode("tokens").alias("p", "token"))
+    plain = exploded.join(vocab, "token", "left").select("k", "p", F.coalesce("id", F.lit(3)).alias("id"))
+    want = sorted(tuple(r) for r in plain.collect())
+    for head in (0, 1, 2, 1000):
+        got = sorted(tuple(r) for r in token_ids(exploded, vocab, head_tokens=head).select("k", "p", "id").collect())
+        assert got == want, head
+    assert len(want) == len(words) + 4
+
+
 def test_confusion_and_report_with_missing_class(spark):
     df = spark.createDataFrame([(True, True), (True, True), (False, True)], "label boolean, pred boolean")
     cm = {(r[0], r[1]): r[2] for r in metrics.confusion_matrix(df, "label", "pred").collect()}
