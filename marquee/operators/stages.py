@@ -158,36 +158,77 @@ class GenreTagger(Transformer, _Stage):
 class MultiHotEncoder(Estimator, _Stage):
     """Learn the tag vocabulary of the fitting rows; encode each row's tags against it.
 
-    The vocabulary is the distinct tags, found with a distributed aggregate; only
-    the sorted distinct tags reach the driver.
+    The vocabulary is the distinct tags, found with a distributed aggregate.  Up
+    to ``maxLiteralTags`` tags reach the driver and become a literal array in
+    the plan.  A larger vocabulary is never collected: it is written as a table
+    to the session's work folder and applied by a join, so it may be any size.
     """
 
+    maxLiteralTags = Param(Params._dummy(), "maxLiteralTags", "largest vocabulary kept as a literal", TypeConverters.toInt)
+
     @keyword_only
-    def __init__(self, inputCol=None, outputCol=None):
+    def __init__(self, inputCol=None, outputCol=None, maxLiteralTags=10_000):
         super().__init__()
+        self._setDefault(maxLiteralTags=10_000)
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "MultiHotModel":
+        from marquee.session import scratch_path
+
+        bound = self.getOrDefault(self.maxLiteralTags)
         tags = df.select(F.explode(F.col(self.getInputCol())).alias("tag")).distinct()
-        vocab = sorted(r["tag"] for r in tags.collect())
-        return self._copyValues(MultiHotModel(vocabulary=vocab))
+        first = tags.limit(bound + 1).collect()
+        if len(first) <= bound:
+            vocab = sorted(r["tag"] for r in first)
+            model = MultiHotModel(vocabulary=vocab, vocabularyPath="", vocabularySize=len(vocab))
+        else:
+            path = scratch_path(df.sparkSession, "tag-vocabulary")
+            tags.write.parquet(path)
+            size = df.sparkSession.read.parquet(path).count()
+            model = MultiHotModel(vocabulary=[], vocabularyPath=path, vocabularySize=size)
+        return self._copyValues(model)
 
 
 class MultiHotModel(Model, _Stage):
-    vocabulary = Param(Params._dummy(), "vocabulary", "sorted tag vocabulary", TypeConverters.toListString)
+    vocabulary = Param(Params._dummy(), "vocabulary", "sorted tag vocabulary, when kept as a literal", TypeConverters.toListString)
+    vocabularyPath = Param(Params._dummy(), "vocabularyPath", "folder of the vocabulary table, when too large for a literal", TypeConverters.toString)
+    vocabularySize = Param(Params._dummy(), "vocabularySize", "number of tags in the vocabulary", TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, inputCol=None, outputCol=None, vocabulary=None):
+    def __init__(self, inputCol=None, outputCol=None, vocabulary=None, vocabularyPath="", vocabularySize=None):
         super().__init__()
+        self._setDefault(vocabularyPath="")
         self._set(**self._input_kwargs)
 
     def getVocabulary(self) -> list[str]:
+        """The literal vocabulary; raises when the vocabulary is kept as a table."""
+        if self.getOrDefault(self.vocabularyPath):
+            raise ValueError("the vocabulary is kept as a table; use vocabulary_table")
         return self.getOrDefault(self.vocabulary)
 
+    def vocabulary_size(self) -> int:
+        return self.getOrDefault(self.vocabularySize)
+
+    def vocabulary_table(self, spark) -> DataFrame:
+        """The vocabulary as a one-column (tag) table, whichever way it is kept."""
+        path = self.getOrDefault(self.vocabularyPath)
+        if path:
+            return spark.read.parquet(path)
+        return spark.createDataFrame([(t,) for t in self.getVocabulary()], "tag string")
+
     def _transform(self, df: DataFrame) -> DataFrame:
-        vocab = F.array(*[F.lit(t) for t in self.getVocabulary()]).cast("array<string>")
-        present = F.array_sort(F.array_intersect(F.col(self.getInputCol()), vocab))
-        return df.withColumn(self.getOutputCol(), present)
+        src, out = self.getInputCol(), self.getOutputCol()
+        if not self.getOrDefault(self.vocabularyPath):
+            vocab = F.array(*[F.lit(t) for t in self.getVocabulary()]).cast("array<string>")
+            return df.withColumn(out, F.array_sort(F.array_intersect(F.col(src), vocab)))
+        # Encode each distinct tag array once, then attach the result to the rows carrying it.
+        arrays = df.select(F.col(src).alias("_mh_tags")).where(F.col("_mh_tags").isNotNull()).distinct()
+        hits = arrays.select("_mh_tags", F.explode(F.array_distinct("_mh_tags")).alias("tag"))
+        hits = hits.join(self.vocabulary_table(df.sparkSession), "tag", "left_semi")
+        present = hits.groupBy("_mh_tags").agg(F.array_sort(F.collect_list("tag")).alias("_mh_present"))
+        joined = df.join(present, F.col(src) == F.col("_mh_tags"), "left")
+        encoded = F.when(F.col(src).isNull(), F.lit(None)).otherwise(F.coalesce("_mh_present", F.array().cast("array<string>")))
+        return joined.withColumn(out, encoded).drop("_mh_tags", "_mh_present")
 
 
 class TagIndicators(Transformer, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):

@@ -151,7 +151,7 @@ def fit_feature_stages(spark: SparkSession, data_dir: str, model_dir: str | None
         ("votes_mean", st["ZScalerModel"]._get(st["ZScalerModel"].mean)),
         ("votes_sd", st["ZScalerModel"]._get(st["ZScalerModel"].sd)),
         ("n_train_lines", n_train),
-        ("vocabulary_size", len(st["MultiHotModel"].getVocabulary())),
+        ("vocabulary_size", st["MultiHotModel"].vocabulary_size()),
     ]
     rows = [(k, None if v is None else float(v)) for k, v in params]
     return spark.createDataFrame(rows, "param string, value double")

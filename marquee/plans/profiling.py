@@ -85,7 +85,6 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_k_correlated(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
     """The k vocabulary tags whose indicators correlate most (by absolute value) with the label."""
     model, feats = prepared(spark, data_dir)
-    vocab = [s for s in model.stages if type(s).__name__ == "MultiHotModel"][0].getVocabulary()
-    candidates = spark.createDataFrame([(t,) for t in vocab], "tag string")
+    candidates = [s for s in model.stages if type(s).__name__ == "MultiHotModel"][0].vocabulary_table(spark)
     rows = feats.where((F.col("split") == "train") & F.col("label").isNotNull()).select("tags", F.col("label").cast("int").alias("y"))
     return top_k_by_abs(binary_correlations(rows, "tags", "y", candidates), k)

@@ -111,8 +111,7 @@ def stacked_submission(spark: SparkSession, data_dir: str, out_dir: str | None =
     parts = hash_parts(labelled, "tconst", STACK_SEED, 0.2)
     train = parts.where(F.col("part") == "train").persist()
 
-    vocab = [s for s in model_fit.stages if type(s).__name__ == "MultiHotModel"][0].getVocabulary()
-    candidates = spark.createDataFrame([(t,) for t in vocab], "tag string")
+    candidates = [s for s in model_fit.stages if type(s).__name__ == "MultiHotModel"][0].vocabulary_table(spark)
     chosen = [r["tag"] for r in top_k_by_abs(binary_correlations(train.select("tags", "y"), "tags", "y", candidates), STACK_TAGS).collect()]
     tag_cols = {f"tag_{tag_column_name(t)[2:]}": F.coalesce(F.array_contains("tags", F.lit(t)), F.lit(False)).cast("int") for t in chosen}
     features = ["runtime", "votes"] + YEAR_COLUMNS + list(tag_cols) + ["awards", "text_score"]

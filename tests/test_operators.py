@@ -192,3 +192,23 @@ def test_merge_newer_inserts_and_updates_only_newer(spark):
     updates = spark.createDataFrame([("a", 2, "x2"), ("b", 4, "old"), ("c", 1, "new")], "k string, t int, v string")
     got = {r["k"]: (r["t"], r["v"]) for r in merge_newer(target, updates, ["k"], ["t", "v"]).collect()}
     assert got == {"a": (2, "x2"), "b": (5, "y"), "c": (1, "new")}
+
+
+def test_multi_hot_table_vocabulary_matches_literal(spark):
+    from marquee.operators.stages import MultiHotEncoder
+
+    train = spark.createDataFrame(
+        [(["drama", "war"],), (["comedy"],), (["drama", "drama"],), ([],), (None,)], "tags array<string>"
+    )
+    rows = spark.createDataFrame(
+        [(1, ["war", "drama", "war"]), (2, ["horror"]), (3, []), (4, None), (5, ["comedy", "horror", "drama"]), (6, ["drama", "war"])],
+        "k int, tags array<string>",
+    )
+    literal = MultiHotEncoder(inputCol="tags", outputCol="present").fit(train)
+    table = MultiHotEncoder(inputCol="tags", outputCol="present", maxLiteralTags=1).fit(train)
+    assert literal.getVocabulary() == ["comedy", "drama", "war"]
+    assert table.vocabulary_size() == 3 and sorted(r["tag"] for r in table.vocabulary_table(spark).collect()) == ["comedy", "drama", "war"]
+    want = {1: ["drama", "war"], 2: [], 3: [], 4: None, 5: ["comedy", "drama"], 6: ["drama", "war"]}
+    for model in (literal, table):
+        got = {r["k"]: r["present"] for r in model.transform(rows).select("k", "present").collect()}
+        assert got == want
