@@ -164,3 +164,42 @@ __all__ = [
     "flatten_newlines",
     "service_error_report",
 ]
+
+
+COVERAGE_SERVICES = ["plot", "awards", "record"]
+
+
+def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split and service, how many distinct titles have a usable answer, and their share.
+
+    A title counts in every split it has a line in.  'plot' and 'awards' count a
+    title when the text service gave any answer of that kind, whatever the
+    failed tries and re-run chunks around it; 'record' counts it when the
+    metadata service's chosen response is a complete good record, as
+    ``fetch_metadata_records`` keeps it.  Run before modelling, it shows how
+    much of each split would go to the models without enrichment.
+    """
+    lines = distinct_lines(read_table(spark, data_dir, "movies"))
+    pairs = lines.select("tconst", split_of().alias("split")).distinct()
+    answered = read_table(spark, data_dir, "generations").where(F.col("response").isNotNull())
+    texts = answered.groupBy("tconst").agg(
+        F.max((F.col("kind") == "plot").cast("int")).alias("has_plot"),
+        F.max((F.col("kind") == "awards").cast("int")).alias("has_awards"),
+    )
+    chosen = latest_good_status(read_table(spark, data_dir, "record_responses"))
+    records = chosen.select("tconst", F.coalesce(is_good_body("body") & has_all_fields("body"), F.lit(False)).alias("has_record"))
+    per_title = pairs.join(texts, "tconst", "left").join(records, "tconst", "left")
+    counts = per_title.groupBy("split").agg(
+        F.count(F.lit(1)).alias("titles"),
+        F.sum(F.coalesce("has_plot", F.lit(0))).cast("bigint").alias("plot"),
+        F.sum(F.coalesce("has_awards", F.lit(0))).cast("bigint").alias("awards"),
+        F.count_if(F.coalesce("has_record", F.lit(False))).alias("record"),
+    )
+    long = counts.unpivot(["split", "titles"], COVERAGE_SERVICES, "service", "covered")
+    return long.select(
+        "split",
+        "service",
+        F.col("titles").cast("bigint").alias("titles"),
+        F.col("covered").cast("bigint").alias("covered"),
+        (F.col("covered") / F.col("titles")).alias("share"),
+    )
