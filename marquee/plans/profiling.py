@@ -7,9 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.numbers import lenient_int, repaired_year
 from marquee.functions.text import fold, word_tokens
-from marquee.operators.lines import distinct_lines, train_lines
+from marquee.operators.lines import train_lines
 from marquee.operators.profile import binary_correlations, correlation_matrix as pairwise_correlations
 from marquee.operators.profile import equal_width_histogram, null_profile as column_profile, top_k_by_abs
 from marquee.plans.features import TAG_COLUMNS, prepared

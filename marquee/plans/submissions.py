@@ -10,7 +10,7 @@
 from __future__ import annotations
 
 import logging
-import os
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +20,10 @@ from marquee.functions.genres import tag_column_name
 from marquee.functions.numbers import lenient_int, number_from_money, repaired_year, truncate_int
 from marquee.operators import metrics
 from marquee.operators.ensemble import blend, rounded_label
-from marquee.operators.lines import distinct_lines, split_of
-from marquee.operators.models import fit_persisted, score, tree_pipeline, with_model_features
+from marquee.operators.lines import distinct_lines, labelled_titles, split_of
+from marquee.operators.models import score, with_model_features
 from marquee.operators.profile import binary_correlations, top_k_by_abs
-from marquee.operators.splits import hash_parts
+from marquee.operators.splits import hash_parts, hash_subsample
 from marquee.plans.features import YEAR_COLUMNS, prepared
 from marquee.plans.files import submission_value, write_score_files, write_submission_files
 from marquee.plans.modelling import (
@@ -37,6 +37,7 @@ from marquee.plans.modelling import (
     out_of_fold_scores,
     replica_scores,
     scoring_docs,
+    title_texts,
 )
 from marquee.plans.services import metadata_records
 from marquee.session import scratch_path
@@ -57,9 +58,22 @@ def _report(scored: DataFrame, name: str) -> None:
     log.info("%s holdout confusion %s report %s", name, cm, rep)
 
 
-def _write_submission(lines: DataFrame, out_dir: str | None, spark: SparkSession, name: str) -> None:
+def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once and read it back.
+
+    The submission files and the returned table then share one computation of
+    the scores, and the lineage behind them is cut.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _write_submission(lines: DataFrame, out_dir: str | None, spark: SparkSession, name: str) -> DataFrame:
+    """Keep the keyed predictions as a table, write the ordered True/False files from it, return the table."""
+    keyed = _materialise(spark, lines.select(*LINE_ID, "split", "prediction_flag"), scratch_path(spark, f"{name}-lines"))
     path = out_dir or scratch_path(spark, name)
-    write_submission_files(lines.select("split", "source_file", "_c0", "prediction_flag"), path, "split", ["source_file", "_c0"], "prediction_flag")
+    write_submission_files(keyed, path, "split", ["source_file", "_c0"], "prediction_flag")
+    return keyed
 
 
 # ---------------------------------------------------------------- numeric baseline
@@ -91,8 +105,8 @@ def numeric_baseline_submission(spark: SparkSession, data_dir: str, out_dir: str
     _report(held, "numeric baseline")
     targets = score(model, lines.where(F.col("split") != "train"))
     out = targets.withColumn("prediction_flag", (F.col("probability") > 0.5).cast("int"))
-    _write_submission(out, out_dir, spark, "baseline-submission")
-    return out.select(*LINE_ID, submission_value("prediction_flag").alias("prediction"))
+    done = _write_submission(out, out_dir, spark, "baseline-submission")
+    return done.select(*LINE_ID, submission_value("prediction_flag").alias("prediction"))
 
 
 # ---------------------------------------------------------------- stacked
@@ -124,8 +138,8 @@ def stacked_submission(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     targets = lines.where(F.col("split") != "train").join(others, ["tconst", "split"], "left").withColumns(tag_cols)
     out = score(model, targets).withColumn("prediction_flag", (F.col("probability") > 0.5).cast("int"))
-    _write_submission(out, out_dir, spark, "stacked-submission")
-    return out.select(*LINE_ID, submission_value("prediction_flag").alias("prediction"))
+    done = _write_submission(out, out_dir, spark, "stacked-submission")
+    return done.select(*LINE_ID, submission_value("prediction_flag").alias("prediction"))
 
 
 # ---------------------------------------------------------------- blended
@@ -154,7 +168,7 @@ def blended_submission(spark: SparkSession, data_dir: str, out_dir: str | None =
     replica_scores(spark, data_dir).write.mode("overwrite").partitionBy("replica").parquet(f"{out}/replica_scores")
     replicas = spark.read.parquet(f"{out}/replica_scores")
     tree = _tree_line_scores(spark, feature_lines(spark, data_dir), f"{out}/tree_model")
-    blended = blend_lines(replicas, tree)
+    blended = _materialise(spark, blend_lines(replicas, tree), f"{out}/blend")
     flags = blended.withColumn("prediction_flag", (F.col("prediction") == "True").cast("int"))
     write_submission_files(flags, f"{out}/submission", "split", ["source_file", "_c0"], "prediction_flag")
     return blended.select(*LINE_ID, "blend", "prediction")
@@ -183,8 +197,6 @@ def end_to_end_submission(spark: SparkSession, data_dir: str, out_dir: str | Non
     back instead of recomputed.
     """
     out = (out_dir or scratch_path(spark, "end-to-end")).rstrip("/")
-    from marquee.plans.modelling import title_texts
-
     enrichment = _stage(spark, f"{out}/enrichment", lambda: title_texts(spark, data_dir))
 
     def build_features():
@@ -196,12 +208,7 @@ def end_to_end_submission(spark: SparkSession, data_dir: str, out_dir: str | Non
     features = _stage(spark, f"{out}/features", build_features)
 
     def build_replicas():
-        from marquee.operators.splits import hash_subsample
-        from functools import reduce
-
         lines = distinct_lines(read_table(spark, data_dir, "movies")).withColumn("split", split_of())
-        from marquee.operators.lines import labelled_titles
-
         labels = labelled_titles(lines)
         docs = labels.join(enrichment, "tconst", "left").select("tconst", "plot", F.col("label").cast("double").alias("y"))
         targets = lines.where(F.col("split") != "train").select("tconst", "split").distinct().join(enrichment, "tconst", "left")

@@ -1,6 +1,5 @@
 """Column functions on small hand-built rows, checked against expected values."""
 
-import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
