@@ -71,9 +71,12 @@ def holdout_assignment(spark: SparkSession, data_dir: str, fraction: float = 0.8
     return holdout_parts(seeded_order(labels, "tconst", SHUFFLE_SEED), fraction).select("tconst", "part")
 
 
-def feature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct line with prepared features, awards (NULL as 0) and label."""
-    _, feats = prepared(spark, data_dir)
+def feature_lines(spark: SparkSession, data_dir: str, prep: DataFrame | None = None) -> DataFrame:
+    """Every distinct line with prepared features, awards (NULL as 0) and label.
+
+    ``prep`` is the prepared line table when the caller has already fitted the preparation.
+    """
+    feats = prep if prep is not None else prepared(spark, data_dir)[1]
     titles = read_table(spark, data_dir, "movies").select("tconst").distinct()
     awards = consolidate_generations(titles, read_table(spark, data_dir, "generations")).select("tconst", "awards")
     out = feats.join(awards, "tconst", "left").withColumn("awards", F.coalesce("awards", F.lit(0)))
@@ -160,7 +163,11 @@ def text_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     report = metrics.log_loss(check, "model", "y", "p").first()
     log.info("text model holdout: n=%s loss=%.4f accuracy=%.4f", report["n"], report["loss"], report["accuracy"])
     final = fit_text_model(docs)
-    scores = score(final, scoring_docs(spark, data_dir), "score").select("tconst", "split", "score")
+    keyed = score(final, scoring_docs(spark, data_dir), "score").select("tconst", "split", "score")
+    # Written once: the score files and the returned table share one scoring pass.
+    table = scratch_path(spark, "text-scores")
+    keyed.write.mode("overwrite").parquet(table)
+    scores = spark.read.parquet(table)
     lines = distinct_lines(read_table(spark, data_dir, "movies")).withColumn("split", split_of()).where(F.col("split") != "train")
     per_line = lines.select("tconst", "split", "source_file", "_c0").join(scores, ["tconst", "split"])
     write_score_files(per_line, out_dir or scratch_path(spark, "text-score-files"), "split", ["source_file", "_c0"], "score")

@@ -115,7 +115,7 @@ def numeric_baseline_submission(spark: SparkSession, data_dir: str, out_dir: str
 def stacked_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Boosted trees on prepared features, tags chosen on the training part, and a leak-free text score."""
     model_fit, feats = prepared(spark, data_dir)
-    lines = feature_lines(spark, data_dir)
+    lines = feature_lines(spark, data_dir, feats)
     docs = labelled_docs(spark, data_dir)
     oof = out_of_fold_scores(docs).select("tconst", F.col("oof_score").alias("text_score"))
     full_text = fit_text_model(docs)

@@ -94,3 +94,64 @@ def test_end_to_end_resumes_from_finished_stages(spark, sf, tmp_path):
 def test_numeric_baseline_values(spark, sf, tmp_path):
     rows = submissions.numeric_baseline_submission(spark, sf, out_dir=str(tmp_path / "nb")).collect()
     assert rows and {r["prediction"] for r in rows} <= {"True", "False"}
+
+
+def _scoring_lines(spark, sf):
+    movies = spark.read.parquet(f"{sf}/movies.parquet").where(~F.col("source_file").startswith("train-"))
+    return movies.select("tconst", "source_file", "_c0").distinct()
+
+
+def test_text_score_prediction_agrees_with_score(spark, sf):
+    rows = modelling.text_score(spark, sf).collect()
+    want = _scoring_lines(spark, sf).select(
+        "tconst", F.when(F.col("source_file").startswith("validation"), "validation").otherwise("test").alias("split")
+    ).distinct().count()
+    assert len(rows) == want == len({(r["tconst"], r["split"]) for r in rows})
+    assert all(0.0 <= r["score"] <= 1.0 and r["prediction"] == int(r["score"] > 0.5) for r in rows)
+
+
+def test_text_model_scores_files_follow_line_order(spark, sf, tmp_path):
+    from marquee.plans.files import read_grouped_scores
+
+    out = str(tmp_path / "scores")
+    keyed = {(r["tconst"], r["split"]): r["score"] for r in modelling.text_model_scores(spark, sf, out_dir=out).collect()}
+    lines = sorted(
+        ((("validation" if r["source_file"].startswith("validation") else "test"), r["source_file"], r["_c0"], r["tconst"]) for r in _scoring_lines(spark, sf).collect())
+    )
+    got = {(r["split"], r["line"]): r["score"] for r in read_grouped_scores(spark, out, "split").collect()}
+    per_split = {}
+    for split, _, _, tconst in lines:
+        i = per_split.setdefault(split, 0)
+        assert got[(split, i)] == pytest.approx(keyed[(tconst, split)], abs=1e-12)
+        per_split[split] = i + 1
+    assert len(got) == len(lines)
+
+
+def test_tabular_score_same_features_same_probability(spark, sf):
+    from marquee.plans.modelling import TREE_FEATURES, feature_lines
+
+    scored = modelling.tabular_score(spark, sf)
+    rows = scored.collect()
+    assert len(rows) == _scoring_lines(spark, sf).count() == len({(r["source_file"], r["_c0"]) for r in rows})
+    assert all(0.0 <= r["probability"] <= 1.0 and r["prediction"] == (r["probability"] > 0.5) for r in rows)
+    feats = feature_lines(spark, sf).select("source_file", "_c0", F.array(*[F.col(c).cast("double") for c in TREE_FEATURES]).alias("x"))
+    per_vector = scored.join(feats, ["source_file", "_c0"]).groupBy("x").agg(F.countDistinct("probability").alias("n"))
+    assert per_vector.where("n > 1").count() == 0
+
+
+def test_stacked_submission_files_match_rows(spark, sf, tmp_path):
+    from marquee.plans.files import read_grouped_values
+
+    out = str(tmp_path / "stacked")
+    rows = submissions.stacked_submission(spark, sf, out_dir=out).collect()
+    lines = sorted(
+        ((("validation" if r["source_file"].startswith("validation") else "test"), r["source_file"], r["_c0"]) for r in _scoring_lines(spark, sf).collect())
+    )
+    assert len(rows) == len(lines) and {r["prediction"] for r in rows} <= {"True", "False"}
+    pred = {(r["source_file"], r["_c0"]): r["prediction"] for r in rows}
+    got = {(r["split"], r["line"]): r["value"] for r in read_grouped_values(spark, out, "split").collect()}
+    per_split = {}
+    for split, f, c in lines:
+        i = per_split.setdefault(split, 0)
+        assert got[(split, i)] == pred[(f, c)]
+        per_split[split] = i + 1
