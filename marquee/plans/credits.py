@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import char_substitute
@@ -54,6 +54,40 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+CREDIT_ROLES = ["writer", "director"]
+
+
+def credit_hot_values(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Per role, the k people with the most credit rows, with their shares of rows and of credited titles.
+
+    One person can hold a large share of a credit table (a house writer), which
+    makes them a hot value for any job keyed on people; this report finds them
+    before such a job is sized.  Repeated (person, movie) pairs are combined
+    first and people counted after, both as aggregates that combine before the
+    shuffle, so a hot person costs no more than any other.  Each role's top k is
+    a distributed ordered limit.  Rows without a person credit nobody and are
+    left out; a row without a movie counts as a row but not as a title.
+    """
+    credits = union_all(spark, data_dir).where(F.col("person").isNotNull())
+    pairs = credits.groupBy("role", "person", "movie").agg(F.count(F.lit(1)).alias("n"))
+    people = pairs.groupBy("role", "person").agg(F.sum("n").alias("rows"), F.count("movie").alias("titles"))
+    totals = credits.groupBy("role").agg(F.count(F.lit(1)).alias("role_rows"), F.count_distinct("movie").alias("role_titles"))
+    order = [F.col("rows").desc(), F.col("person").asc()]
+    top = reduce(DataFrame.unionByName, [people.where(F.col("role") == r).orderBy(*order).limit(k) for r in CREDIT_ROLES])
+    # At most k rows per role and one totals row per role: small enough to rank in one task and to broadcast.
+    ranked = top.withColumn("rank", F.row_number().over(Window.partitionBy("role").orderBy(*order)))
+    out = ranked.join(F.broadcast(totals), "role")
+    return out.select(
+        "role",
+        F.col("rank").cast("bigint").alias("rank"),
+        "person",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("titles").cast("bigint").alias("titles"),
+        F.try_divide(F.col("rows").cast("double"), F.col("role_rows")).alias("row_share"),
+        F.try_divide(F.col("titles").cast("double"), F.col("role_titles")).alias("title_share"),
+    )
+
+
 def key_counts(df: DataFrame, keys: list) -> DataFrame:
     """Total rows and distinct key values (NULL counted as a value) in one pass plus one shuffle."""
     grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
