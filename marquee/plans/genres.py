@@ -153,6 +153,33 @@ def multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(lines).select(*LINE_ID, "present")
 
 
+def genre_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split, how many title lines carry genre tags that the train vocabulary lacks.
+
+    The multi-hot features only know tags seen on train lines, so a tag that
+    appears first in validation or test is silently dropped.  Per split:
+    ``lines``, ``lines_with_unseen`` (at least one tag outside the vocabulary),
+    ``lines_without_known`` (no tag inside it, so every tag indicator is 0) and
+    ``unseen_share`` = lines_with_unseen / lines.
+    """
+    lines = tagged_lines(spark, data_dir)
+    model = MultiHotEncoder(inputCol="tags", outputCol="present").fit(lines.where(F.col("split") == "train"))
+    encoded = model.transform(lines)
+    unseen = F.size(F.array_distinct("tags")) > F.size("present")
+    counts = encoded.groupBy("split").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(unseen).alias("lines_with_unseen"),
+        F.count_if(F.size("present") == 0).alias("lines_without_known"),
+    )
+    return counts.select(
+        "split",
+        F.col("lines").cast("bigint").alias("lines"),
+        F.col("lines_with_unseen").cast("bigint").alias("lines_with_unseen"),
+        F.col("lines_without_known").cast("bigint").alias("lines_without_known"),
+        (F.col("lines_with_unseen") / F.col("lines")).alias("unseen_share"),
+    )
+
+
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven kept tag indicators, in fixed order, for every split."""
     lines = tagged_lines(spark, data_dir)
