@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
@@ -29,6 +30,28 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
 
 
+def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 100_000) -> dict[str, str]:
+    """Session settings for a cluster job reading about ``input_bytes`` of input.
+
+    Shuffles start with about one partition per ``partition_bytes`` of input,
+    between 200 and ``max_partitions``; AQE then merges small partitions
+    toward the same size and splits skewed ones.  File splits are
+    ``partition_bytes`` large, so scan tasks fit executor memory whatever the
+    table size.  Streaming state lives in RocksDB, off the JVM heap, because
+    per-title state grows with the number of titles.
+    """
+    partitions = min(max_partitions, max(200, math.ceil(input_bytes / partition_bytes)))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -116,3 +116,16 @@ def test_prompts_fall_back_and_write_none(spark):
     plot, awards = df.select(plot_prompt(), awards_prompt()).first()
     assert plot == "Give me a roughly 100 words plot of the None from \\N that has a duration of None minutes"
     assert awards.startswith("Did the movie Orig from \\N with a runtime of None win any awards?")
+
+
+def test_scale_settings_partitions_follow_input_size():
+    from marquee.session import scale_settings
+
+    small = scale_settings(1 << 30)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    large = scale_settings(100 * 10**12)
+    assert large["spark.sql.shuffle.partitions"] == "100000"
+    mid = scale_settings(10 * 10**12)
+    assert int(mid["spark.sql.shuffle.partitions"]) == -(-10 * 10**12 // (256 << 20))
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert large["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
