@@ -89,3 +89,20 @@ def balanced_accuracy(df: DataFrame, label: str = "label", prediction: str = "pr
         F.col("`weighted avg`")["f1"].alias("f1"),
         F.col("accuracy")["support"].alias("n_test"),
     )
+
+
+def calibration(df: DataFrame, model: str = "model", y: str = "y", p: str = "p", bins: int = 10) -> DataFrame:
+    """Per model and equal-width probability bin: rows, mean predicted probability, observed positive rate.
+
+    Bin b (1 to ``bins``) holds probabilities in [(b - 1) / bins, b / bins); the
+    last bin also holds 1.0.  Rows with a NULL probability or label are left
+    out, and bins without rows are absent.  A well-calibrated model has
+    ``mean_probability`` close to ``positive_rate`` in every bin.
+    """
+    scored = df.where(F.col(p).isNotNull() & F.col(y).isNotNull())
+    b = F.least(F.floor(F.col(p).cast("double") * F.lit(bins)).cast("int") + F.lit(1), F.lit(bins))
+    return scored.groupBy(F.col(model), b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.col(p).cast("double")).alias("mean_probability"),
+        F.avg(F.col(y).cast("double")).alias("positive_rate"),
+    )

@@ -242,6 +242,26 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, accuracy double, balanced_accuracy double, f1 double, n_test bigint")
 
 
+def score_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Holdout calibration of the text model and the boosted trees, in ``bins`` equal-width probability bins.
+
+    Both models are fitted on the seeded-shuffle train part and score the
+    held-out part: the text model per title, the trees per line.  Per model and
+    bin: rows, mean predicted probability and observed positive rate, showing
+    whether a 0.5 cut-off and the ensemble weights treat both models' scores alike.
+    """
+    docs = labelled_docs(spark, data_dir)
+    parts = holdout_assignment(spark, data_dir)
+    train = docs.join(parts.where(F.col("part") == "train"), "tconst", "left_semi")
+    hold = docs.join(parts.where(F.col("part") == "holdout"), "tconst", "left_semi")
+    text = score(fit_text_model(train), hold, "p").select(F.lit("text").alias("model"), "y", "p")
+    trees = _tree_holdout(spark, data_dir, "gbt").select(
+        F.lit("boosted_trees").alias("model"), F.col("label").cast("double").alias("y"), F.col("probability").alias("p")
+    )
+    table = metrics.calibration(text.unionByName(trees), "model", "y", "p", bins)
+    return table.select("model", F.col("bin").cast("int").alias("bin"), F.col("n").cast("bigint").alias("n"), "mean_probability", "positive_rate")
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train boosted trees on the prepared features, save them with their feature names,
     reload them in a separate session and score the same lines with both.

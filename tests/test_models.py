@@ -155,3 +155,12 @@ def test_stacked_submission_files_match_rows(spark, sf, tmp_path):
         i = per_split.setdefault(split, 0)
         assert got[(split, i)] == pred[(f, c)]
         per_split[split] = i + 1
+
+
+def test_score_calibration_laws(spark, sf):
+    rows = modelling.score_calibration(spark, sf).collect()
+    assert {r["model"] for r in rows} == {"text", "boosted_trees"}
+    assert all(1 <= r["bin"] <= 10 and r["n"] > 0 for r in rows)
+    assert all(0 <= r["positive_rate"] <= 1 and (r["bin"] - 1) / 10 <= r["mean_probability"] <= r["bin"] / 10 for r in rows)
+    hold_lines = modelling.gbt_classifier(spark, sf).count()
+    assert sum(r["n"] for r in rows if r["model"] == "boosted_trees") == hold_lines

@@ -212,3 +212,26 @@ def test_multi_hot_table_vocabulary_matches_literal(spark):
     for model in (literal, table):
         got = {r["k"]: r["present"] for r in model.transform(rows).select("k", "present").collect()}
         assert got == want
+
+
+def test_calibration_matches_brute_force(spark):
+    import math
+
+    rows = [
+        ("a", 1.0, 0.0), ("a", 0.0, 0.0), ("a", 0.3, 1.0), ("a", 0.1, 0.0), ("a", 0.95, 1.0), ("a", 0.99, 0.0),
+        ("a", None, 1.0), ("a", 0.5, None), ("b", 0.7, 1.0), ("b", 0.7, 0.0), ("b", 0.29999, 1.0), ("b", 0.2, 1.0),
+    ]
+    df = spark.createDataFrame(rows, "model string, p double, y double")
+    got = {(r["model"], r["bin"]): (r["n"], r["mean_probability"], r["positive_rate"]) for r in metrics.calibration(df, "model", "y", "p", 10).collect()}
+    want = {}
+    for m, p, y in rows:
+        if p is None or y is None:
+            continue
+        b = min(math.floor(p * 10) + 1, 10)
+        want.setdefault((m, b), []).append((p, y))
+    assert set(got) == set(want)
+    for k, vals in want.items():
+        n, mp, pr = got[k]
+        assert n == len(vals)
+        assert mp == pytest.approx(sum(v[0] for v in vals) / len(vals))
+        assert pr == pytest.approx(sum(v[1] for v in vals) / len(vals))
