@@ -119,6 +119,33 @@ def fit_persisted(pipeline: Pipeline, df: DataFrame) -> PipelineModel:
         cached.unpersist()
 
 
+def fit_text_persisted(pipeline: Pipeline, docs: DataFrame) -> PipelineModel:
+    """Fit a text pipeline with its tokenised, hashed training set persisted once.
+
+    The transformer stages before the first estimator (tokens, hashed term
+    frequencies) run once into a persisted table; the estimators (IDF, then the
+    classifier) fit on it in order.  The result is the same four-stage model a
+    plain ``Pipeline.fit`` gives, so it scores raw text after saving and loading.
+    """
+    stages = pipeline.getStages()
+    first_estimator = next(i for i, st in enumerate(stages) if not isinstance(st, Transformer))
+    prepared = docs
+    for st in stages[:first_estimator]:
+        prepared = st.transform(prepared)
+    cached = prepared.persist()
+    try:
+        fitted, current = list(stages[:first_estimator]), cached
+        rest = stages[first_estimator:]
+        for i, st in enumerate(rest):
+            model = st if isinstance(st, Transformer) else st.fit(current)
+            fitted.append(model)
+            if i < len(rest) - 1:
+                current = model.transform(current)
+        return PipelineModel(stages=fitted)
+    finally:
+        cached.unpersist()
+
+
 def positive_probability(col: str = "_probability") -> Column:
     """Probability of class 1 from a probability vector."""
     return vector_to_array(col)[1]

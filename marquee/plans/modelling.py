@@ -18,6 +18,7 @@ from marquee.operators.lines import distinct_lines, labelled_titles, split_of
 from marquee.operators.models import (
     family_pipeline,
     fit_persisted,
+    fit_text_persisted,
     score,
     text_pipeline,
     tree_pipeline,
@@ -91,8 +92,8 @@ def labelled_lines(lines: DataFrame) -> DataFrame:
 
 
 def fit_text_model(docs: DataFrame) -> PipelineModel:
-    """Fit the text pipeline on (plot, y)."""
-    return fit_persisted(text_pipeline(text_col="plot", label_col="y"), docs.select("tconst", "plot", "y"))
+    """Fit the text pipeline on (plot, y), with the tokenised training set persisted while fitting."""
+    return fit_text_persisted(text_pipeline(text_col="plot", label_col="y"), docs.select("tconst", "plot", "y"))
 
 
 def text_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

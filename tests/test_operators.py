@@ -235,3 +235,25 @@ def test_calibration_matches_brute_force(spark):
         assert n == len(vals)
         assert mp == pytest.approx(sum(v[0] for v in vals) / len(vals))
         assert pr == pytest.approx(sum(v[1] for v in vals) / len(vals))
+
+
+def test_text_fit_with_persisted_tokens_equals_pipeline_fit(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from marquee.operators.models import fit_text_persisted, score, text_pipeline
+
+    # Made-up plots for the test: one planted word per class, plus a NULL and an empty text.
+    rows = [(f"d{i}", ("a brave hero wins" if i % 2 else "a dull story fails") + f" w{i % 7}", float(i % 2)) for i in range(40)]
+    rows += [("n1", None, 0.0), ("n2", "", 1.0)]
+    docs = spark.createDataFrame(rows, "tconst string, plot string, y double")
+    plain = text_pipeline(text_col="plot", label_col="y").fit(docs)
+    persisted = fit_text_persisted(text_pipeline(text_col="plot", label_col="y"), docs)
+    path = str(tmp_path / "text-model")
+    persisted.write().overwrite().save(path)
+    loaded = PipelineModel.load(path)
+    got = {}
+    for name, model in (("plain", plain), ("persisted", persisted), ("loaded", loaded)):
+        got[name] = {r["tconst"]: r["p"] for r in score(model, docs, "p").select("tconst", "p").collect()}
+    for k, p in got["plain"].items():
+        assert got["persisted"][k] == pytest.approx(p, abs=1e-9)
+        assert got["loaded"][k] == got["persisted"][k]
