@@ -22,8 +22,8 @@ CORE = 0.75
 STEPS = 4
 STARTS = 3
 OWN_CELL = 200
-LEAST_P = 1e-12
-SHORT = 300
+LEAST_P = 1e-5
+SHORT = 150
 # How far apart texts may be at least in each ratio, where the bulk of them is equal.
 FLOORS = {"length": 0.05, "symbols": 0.05, "repeats": 0.05, "marks": 0.03}
 RATIOS = list(FLOORS)
