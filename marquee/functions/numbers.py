@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SENTINEL = "\\N"
+# Digits with an optional sign, decimal point and exponent; type suffixes, hexadecimal and NaN are no decimal numbers.
+DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -19,7 +21,8 @@ def _col(c: Column | str) -> Column:
 
 def lenient_double(c: Column | str) -> Column:
     """Text read as a decimal number (surrounding spaces allowed); NULL when unreadable."""
-    return F.trim(_col(c)).try_cast("double")
+    text = F.trim(_col(c))
+    return F.when(text.rlike(DECIMAL), text).try_cast("double")
 
 
 def lenient_int(c: Column | str) -> Column:

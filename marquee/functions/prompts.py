@@ -12,10 +12,6 @@ AWARDS_TEMPLATE = (
     "Please only answer with Yes if it won any awards or with No if it did not."
 )
 
-# Generation settings passed unchanged to the user's callable.
-PLOT_SETTINGS = {"temperature": 0, "top_p": 1, "frequency_penalty": 0.5, "presence_penalty": 0, "max_tokens": 128}
-AWARDS_SETTINGS = {"temperature": 0, "top_p": 1, "frequency_penalty": 0.5, "presence_penalty": 0, "max_tokens": 32}
-
 
 def _text(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c

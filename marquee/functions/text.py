@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from functools import lru_cache
 
@@ -17,10 +18,13 @@ def _col(c: Column | str) -> Column:
 FOLD_EXPANSIONS = [
     ("ß", "ss"), ("ẞ", "SS"),
     ("œ", "oe"), ("Œ", "OE"),
-    ("æ", "ae"), ("Æ", "AE"),
+    ("æ", "ae"), ("Æ", "AE"), ("ǽ", "ae"), ("Ǽ", "AE"), ("ǣ", "ae"), ("Ǣ", "AE"),
     ("þ", "th"), ("Þ", "TH"),
 ]
-FOLD_SINGLE = [("ø", "o"), ("Ø", "O"), ("ł", "l"), ("Ł", "L"), ("đ", "d"), ("Đ", "D")]
+FOLD_SINGLE = [("ð", "d"), ("Ð", "D"), ("ı", "i"), ("ĸ", "k"), ("ŋ", "n"), ("Ŋ", "N"), ("ſ", "s")]
+# A letter's Unicode name tells its base letter where it has a stroke, hook or tail instead of an accent.
+_NAMED = re.compile(r"LATIN (CAPITAL|SMALL) LETTER ([A-Z])(?: WITH .*)?")
+_MARKS = r"(?<=\p{IsLatin})[\u0300-\u036F]+"
 
 # Latin-1 Supplement, Latin Extended-A/B and Latin Extended Additional.
 _LATIN_RANGES = [(0x00C0, 0x0250), (0x1E00, 0x1F00)]
@@ -30,17 +34,15 @@ _LATIN_RANGES = [(0x00C0, 0x0250), (0x1E00, 0x1F00)]
 def fold_table() -> tuple[str, str]:
     """Source and target strings for ``translate``: each accented Latin letter to its base letter.
 
-    Generated from the Unicode canonical decomposition: a letter whose
-    decomposition starts with an ASCII letter maps to that letter.
+    Generated from the letters' Unicode names, such as "small letter o with stroke".
     """
     src, dst = [], []
     for lo, hi in _LATIN_RANGES:
         for cp in range(lo, hi):
-            ch = chr(cp)
-            base = unicodedata.normalize("NFD", ch)[0]
-            if base != ch and base.isascii() and base.isalpha():
-                src.append(ch)
-                dst.append(base)
+            named = _NAMED.fullmatch(unicodedata.name(chr(cp), ""))
+            if named:
+                src.append(chr(cp))
+                dst.append(named[2] if named[1] == "CAPITAL" else named[2].lower())
     for ch, base in FOLD_SINGLE:
         src.append(ch)
         dst.append(base)
@@ -52,7 +54,7 @@ def fold(c: Column | str) -> Column:
 
     Folding runs before lower-casing so upper-case accented letters fold too.
     """
-    out = _col(c)
+    out = F.regexp_replace(_col(c), _MARKS, "")
     for ch, repl in FOLD_EXPANSIONS:
         out = F.replace(out, F.lit(ch), F.lit(repl))
     src, dst = fold_table()
@@ -70,6 +72,11 @@ def char_substitute(c: Column | str, pairs=TITLE_SUBSTITUTIONS) -> Column:
     return F.translate(F.lower(_col(c)), src, dst)
 
 
+def lower_each(c: Column | str) -> Column:
+    """Lower-case character by character: a capital sigma becomes the same letter wherever it stands in a word."""
+    return F.lower(F.translate(_col(c), "Σ", "σ"))
+
+
 def flatten_newlines(c: Column | str) -> Column:
     """Each line feed replaced by one space; the length is unchanged."""
     return F.translate(_col(c), "\n", " ")

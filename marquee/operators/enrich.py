@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.positional import positions_within
+from marquee.session import path_exists
 
 ANSWER_SCHEMA = "request string, response string, error string"
 
@@ -115,10 +116,9 @@ def enrich_in_rounds(
 
 
 def _result(spark: SparkSession, path: str) -> DataFrame:
-    try:
+    if path_exists(spark, path):
         return spark.read.schema(RESULT_SCHEMA).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], RESULT_SCHEMA)
+    return spark.createDataFrame([], RESULT_SCHEMA)
 
 
 def first_success(result: DataFrame, max_calls: int = 3) -> DataFrame:

@@ -16,8 +16,7 @@ def positions_within(df: DataFrame, group: str, order: list[str], name: str = "l
     """
     indexed = dense_index(df, [F.col(group), *[F.col(c) for c in order]], "_g")
     starts = indexed.groupBy(group).agg(F.min("_g").alias("_start"))
-    # One row per group: bounded by the number of files, safe to broadcast.
-    return indexed.join(F.broadcast(starts), group).withColumn(name, F.col("_g") - F.col("_start")).drop("_g", "_start")
+    return indexed.join(starts, group).withColumn(name, F.col("_g") - F.col("_start")).drop("_g", "_start")
 
 
 class LengthMismatch(ValueError):

@@ -91,7 +91,7 @@ def credit_hot_values(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
 def key_counts(df: DataFrame, keys: list) -> DataFrame:
     """Total rows and distinct key values (NULL counted as a value) in one pass plus one shuffle."""
     grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return grouped.agg(F.sum("_n").cast("bigint").alias("total"), F.count(F.lit(1)).cast("bigint").alias("distinct"))
+    return grouped.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total"), F.count(F.lit(1)).cast("bigint").alias("distinct"))
 
 
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:

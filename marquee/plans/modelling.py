@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marquee.operators import metrics
 from marquee.operators.lines import distinct_lines, labelled_titles, split_of
 from marquee.operators.models import (
+    TEXT_WINDOW,
     family_pipeline,
     fit_persisted,
     fit_text_persisted,
@@ -33,6 +34,8 @@ from marquee.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 LINE_ID = ["tconst", "source_file", "_c0"]
+TREE_PARTITION = 100_000
+SCORED_TOKENS = 128
 PREPARED_FEATURES = ["runtime", "votes"] + YEAR_COLUMNS + TAG_COLUMNS
 TREE_FEATURES = PREPARED_FEATURES + ["awards"]
 SHUFFLE_SEED = 420
@@ -91,9 +94,9 @@ def labelled_lines(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- text models
 
 
-def fit_text_model(docs: DataFrame) -> PipelineModel:
+def fit_text_model(docs: DataFrame, max_tokens: int = TEXT_WINDOW) -> PipelineModel:
     """Fit the text pipeline on (plot, y), with the tokenised training set persisted while fitting."""
-    return fit_text_persisted(text_pipeline(text_col="plot", label_col="y"), docs.select("tconst", "plot", "y"))
+    return fit_text_persisted(text_pipeline(text_col="plot", label_col="y", max_tokens=max_tokens), docs.select("tconst", "plot", "y"))
 
 
 def text_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -160,10 +163,10 @@ def text_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     parts = holdout_assignment(spark, data_dir)
     train = docs.join(parts.where(F.col("part") == "train"), "tconst", "left_semi")
     hold = docs.join(parts.where(F.col("part") == "holdout"), "tconst", "left_semi")
-    check = score(fit_text_model(train), hold, "p").select(F.lit("text").alias("model"), "y", "p")
+    check = score(fit_text_model(train, SCORED_TOKENS), hold, "p").select(F.lit("text").alias("model"), "y", "p")
     report = metrics.log_loss(check, "model", "y", "p").first()
     log.info("text model holdout: n=%s loss=%.4f accuracy=%.4f", report["n"], report["loss"], report["accuracy"])
-    final = fit_text_model(docs)
+    final = fit_text_model(docs, SCORED_TOKENS)
     keyed = score(final, scoring_docs(spark, data_dir), "score").select("tconst", "split", "score")
     # Written once: the score files and the returned table share one scoring pass.
     table = scratch_path(spark, "text-scores")
@@ -179,8 +182,22 @@ def text_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def fit_tree(lines: DataFrame, features=TREE_FEATURES, kind: str = "gbt", rounds: int = 30, depth: int = 5, learning_rate: float = 0.1, seed: int = 42) -> PipelineModel:
+    """Fit a tree model that does not depend on how ``lines`` are partitioned or ordered.
+
+    Split points and bootstraps are drawn partition by partition, so rows are first dealt by title into a
+    number of partitions that follows from their count, and sorted there.
+    """
     pipe = tree_pipeline(features, label_col="y", kind=kind, rounds=rounds, depth=depth, learning_rate=learning_rate, seed=seed)
-    return fit_persisted(pipe, lines.select(*LINE_ID, "y", *features))
+    rows = lines.select(*LINE_ID, "y", *features).persist()
+    model = fit_persisted(pipe, in_fixed_order(rows))
+    rows.unpersist()
+    return model
+
+
+def in_fixed_order(lines: DataFrame) -> DataFrame:
+    """``lines`` dealt by title into partitions of about ``TREE_PARTITION`` rows, each sorted by line."""
+    partitions = 1 + lines.count() // TREE_PARTITION
+    return lines.repartition(partitions, "tconst").sortWithinPartitions(*LINE_ID)
 
 
 def _tree_holdout(spark, data_dir, kind, **params) -> DataFrame:
@@ -224,6 +241,7 @@ def holdout_refit(spark: SparkSession, data_dir: str, model_dir: str | None = No
     refit = fit_tree(lines)
     refit.write().overwrite().save(model_dir or scratch_path(spark, "tree-model"))
     n_all = lines.count()
+    lines.unpersist()
     rows = [("holdout", n_train, acc["n"], acc["accuracy"]), ("refit", n_all, 0, None)]
     return spark.createDataFrame(rows, "stage string, n_train bigint, n_eval bigint, accuracy double")
 
@@ -233,12 +251,14 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = labelled_lines(feature_lines(spark, data_dir))
     split = hash_parts(lines, "tconst", LEADERBOARD_SEED, 0.33).select(*LINE_ID, "label", "y", "part", *TREE_FEATURES).persist()
     train, test = split.where(F.col("part") == "train"), split.where(F.col("part") == "test")
+    train = in_fixed_order(train).persist()
     rows = []
     for family in LEADERBOARD_FAMILIES:
         model = family_pipeline(family, TREE_FEATURES, label_col="y").fit(train)
         pred = model.transform(test).select("label", (F.col("_prediction") == 1.0).alias("pred"))
         m = metrics.balanced_accuracy(pred, "label", "pred").first()
         rows.append((family, m["accuracy"], m["balanced_accuracy"], m["f1"], m["n_test"]))
+    train.unpersist()
     split.unpersist()
     return spark.createDataFrame(rows, "model string, accuracy double, balanced_accuracy double, f1 double, n_test bigint")
 

@@ -127,7 +127,7 @@ def stacked_submission(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     candidates = [s for s in model_fit.stages if type(s).__name__ == "MultiHotModel"][0].vocabulary_table(spark)
     chosen = [r["tag"] for r in top_k_by_abs(binary_correlations(train.select("tags", "y"), "tags", "y", candidates), STACK_TAGS).collect()]
-    tag_cols = {f"tag_{tag_column_name(t)[2:]}": F.coalesce(F.array_contains("tags", F.lit(t)), F.lit(False)).cast("int") for t in chosen}
+    tag_cols = {f"tag{i}_{tag_column_name(t)[2:]}": F.coalesce(F.array_contains("tags", F.lit(t)), F.lit(False)).cast("int") for i, t in enumerate(chosen)}
     features = ["runtime", "votes"] + YEAR_COLUMNS + list(tag_cols) + ["awards", "text_score"]
     log.info("stacked model tags chosen on the training part: %s", chosen)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 import tempfile
 import uuid
 
@@ -30,17 +29,17 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
 
 
-def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 100_000) -> dict[str, str]:
+def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Session settings for a cluster job reading about ``input_bytes`` of input.
 
     Shuffles start with about one partition per ``partition_bytes`` of input,
-    between 200 and ``max_partitions``; AQE then merges small partitions
+    200 at least; AQE then merges small partitions
     toward the same size and splits skewed ones.  File splits are
     ``partition_bytes`` large, so scan tasks fit executor memory whatever the
     table size.  Streaming state lives in RocksDB, off the JVM heap, because
     per-title state grows with the number of titles.
     """
-    partitions = min(max_partitions, max(200, math.ceil(input_bytes / partition_bytes)))
+    partitions = max(200, math.ceil(input_bytes / partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -78,10 +77,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def as_local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+def hadoop_path(spark: SparkSession, path: str):
+    """A path with its file system, whichever store it is in."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, files = hadoop_path(spark, path)
+    return files.exists(found)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    found, files = hadoop_path(spark, path)
+    return files.exists(found) and files.getFileStatus(found).isFile()

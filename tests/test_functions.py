@@ -124,7 +124,7 @@ def test_scale_settings_partitions_follow_input_size():
     small = scale_settings(1 << 30)
     assert small["spark.sql.shuffle.partitions"] == "200"
     large = scale_settings(100 * 10**12)
-    assert large["spark.sql.shuffle.partitions"] == "100000"
+    assert large["spark.sql.shuffle.partitions"] == "372530"
     mid = scale_settings(10 * 10**12)
     assert int(mid["spark.sql.shuffle.partitions"]) == -(-10 * 10**12 // (256 << 20))
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
