@@ -90,7 +90,7 @@ def _arrays(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def read_texts(text: Column, tree: Broadcast, head: Broadcast) -> Column:
     """Per text: score, n_tokens, and of its words the frequent ones' number and sum, and the others with their numbers."""
 
-    @F.pandas_udf("score double, n_tokens long, n_frequent long, frequent double, rare array<struct<key: long, n: int>>")
+    @F.pandas_udf("score double, n_tokens long, n_frequent long, frequent double, rare array<long>, times array<long>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model, (keys, logs) = tree.value, head.value
         for batch in batches:
@@ -104,9 +104,8 @@ def read_texts(text: Column, tree: Broadcast, head: Broadcast) -> Column:
                 n_found = np.concatenate(([0], np.cumsum(found)))
                 for i, (a, b) in enumerate(zip(begins[:-1], begins[1:])):
                     key, n = np.unique(words[a:b][~found[a:b]].view(np.int64), return_counts=True)
-                    rare = [{"key": k, "n": c} for k, c in zip(key.tolist(), n.tolist())]
-                    rows.append((score[i], b - a + 1, n_found[b] - n_found[a], log[b] - log[a], rare))
-            yield pd.DataFrame(rows, columns=["score", "n_tokens", "n_frequent", "frequent", "rare"])
+                    rows.append((score[i], b - a + 1, n_found[b] - n_found[a], log[b] - log[a], key, n))
+            yield pd.DataFrame(rows, columns=["score", "n_tokens", "n_frequent", "frequent", "rare", "times"])
 
     return scored(text)
 
@@ -132,7 +131,7 @@ def score_texts(documents: DataFrame, training: Column, keep: list[str | Column]
     sent, head = spark.sparkContext.broadcast(ContextTree(tree)), spark.sparkContext.broadcast((key, np.log10(n + 0.5)))
 
     read = written(documents.select(F.struct(*keep).alias("row"), F.monotonically_increasing_id().alias("at"), read_texts(F.col("text"), sent, head).alias("t")), "text-scores")
-    rare = read.select("at", F.explode("t.rare").alias("r")).select("at", "r.key", F.col("r.n").alias("times"))
+    rare = read.select("at", F.explode(F.arrays_zip("t.rare", "t.times")).alias("r")).select("at", F.col("r.rare").alias("key"), "r.times")
     seen = F.coalesce("n", F.lit(0))
     rare = rare.join(words.select("key", "n"), "key", "left").groupBy("at").agg(
         F.sum(F.col("times") * F.log10(seen + 0.5)).alias("rare"), F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("n_rare")
