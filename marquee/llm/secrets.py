@@ -4,7 +4,7 @@ Plain patterns find what is written as a secret: an assignment to a telling name
 cloud access key, a long hexadecimal number.  Everything else is found by how it looks:
 a random string is one that passes tests of randomness for the encoding it is written in
 (its characters are used evenly, neighbours do not depend on each other) and mixes
-letters and digits far more often than written language or names do.  The last test gives the
+capitals, small letters and digits far more often than written language or names do.  The last test gives the
 p-value; how small it must be follows from all candidates of the corpus together, so
 that the share of false findings stays below a chosen rate.  Longer strings weigh more.
 """
@@ -45,7 +45,7 @@ MASK = "[secret]"
 
 @lru_cache(maxsize=100_000)
 def change_p(n: int, changes: int) -> float:
-    """The chance of so many changes between letters and digits in n neighbours, were this a name or words."""
+    """The chance of so many changes between capitals, small letters and digits in n neighbours, were this a name or words."""
     q = NATURAL_CHANGES
     terms = (math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) + k * math.log(q) + (n - k) * math.log1p(-q) for k in range(changes, n + 1))
     return min(1.0, max(1e-300, sum(map(math.exp, terms))))
@@ -57,8 +57,8 @@ def normal_p(z: float) -> float:
 
 def evidence(token: str) -> float:
     """How strongly a string looks random: minus the logarithm of its weighted p-value, or 0 if it fails a test."""
-    digits = np.frombuffer(token.encode(), dtype=np.uint8) < 58
-    changes = int((digits[1:] != digits[:-1]).sum())
+    kinds = [c.isdigit() + 2 * c.isupper() for c in token if c.isalnum()]
+    changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
     n = len(token)
     if changes < 3:
         return 0.0
@@ -78,7 +78,7 @@ def evidence(token: str) -> float:
     serial = math.sqrt(n) * (centred[1:] * centred[:-1]).sum() / max(1e-9, (centred**2).sum())
     if min(normal_p(even), normal_p(runs), normal_p(serial)) < LEAST_P:
         return 0.0
-    return max(0.0, -math.log10(change_p(n - 1, changes)) + math.log10(min(n, 64) / 32))
+    return max(0.0, -math.log10(change_p(len(kinds) - 1, changes)) + math.log10(min(n, 64) / 32))
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
