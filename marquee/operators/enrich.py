@@ -58,7 +58,7 @@ def call_per_request(
     """
     distinct = requests.select(F.col("request")).where(F.col("request").isNotNull()).distinct()
     answers = distinct.repartition(concurrency, "request").mapInPandas(_caller(fn, error_text), ANSWER_SCHEMA)
-    answers.write.mode("overwrite").parquet(answers_path)
+    answers.write.parquet(answers_path)
     return requests.sparkSession.read.parquet(answers_path)
 
 

@@ -19,16 +19,18 @@ def split_of(source_file: Column | str = "source_file") -> Column:
     )
 
 
-def distinct_lines(movies: DataFrame) -> DataFrame:
+def distinct_lines(movies: DataFrame, *columns: str) -> DataFrame:
     """One row per line key; exact repeats of a line (same file and index) count once.
 
     Repeats of one line are identical rows, so a whole-row ``distinct`` keeps
     exactly one row per key.  Unlike keeping the first row per key, which needs
     a sort-based aggregate over string buffers, it is a hash aggregate that
     combines partially per partition, so a line repeated many times never
-    gathers in one task.
+    gathers in one task.  With ``columns`` only these and the line key are read and
+    shuffled.
     """
-    return movies.distinct()
+    lines = movies.select(*dict.fromkeys([*LINE_KEY, *columns])) if columns else movies
+    return lines.distinct()
 
 
 def with_split(lines: DataFrame) -> DataFrame:

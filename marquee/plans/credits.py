@@ -12,7 +12,8 @@ from marquee.functions.text import char_substitute
 from marquee.functions.text import fold
 from marquee.operators.keyed import ordered_list
 from marquee.operators.lines import distinct_lines, split_of
-from marquee.sources.tables import read_table
+from marquee.session import scratch_path
+from marquee.sources.tables import read_table, stored_by_split
 
 log = logging.getLogger(__name__)
 
@@ -129,35 +130,32 @@ ASSEMBLED_COLUMNS = [
 ]
 
 
-def _audit(df: DataFrame, stage: str) -> tuple[int, int]:
-    row = key_counts(df, ["tconst"]).first()
-    log.info("key audit %s: total=%s distinct tconst=%s", stage, row["total"], row["distinct"])
-    return row["total"], row["distinct"]
+def audited_join(lines: DataFrame, lists: DataFrame) -> DataFrame:
+    """``lines`` with the list of each title; total and distinct titles are counted on both sides of the join.
+
+    Raises if the join changed the number of lines, as it does when ``lists`` repeats a title.
+    """
+    joined = lines.join(lists, "tconst", "left")
+    before, after = key_counts(lines, ["tconst"]).first(), key_counts(joined, ["tconst"]).first()
+    log.info("key audit: %s before the join, %s after", before, after)
+    if before["total"] != after["total"]:
+        raise RuntimeError(f"a credit join changed the row count from {before['total']} to {after['total']}")
+    return joined
 
 
-def assemble_credits(spark: SparkSession, data_dir: str, out_dir: str | None = None, audit: bool = False) -> DataFrame:
+def assemble_credits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct title lines with cleaned titles and writer and director lists.
 
-    With ``audit``, total and distinct tconst are counted before and after each
-    join and a changed row count raises.  With ``out_dir``, writes the cleaned
-    table partitioned by split.
+    Each join is audited: a changed row count raises.  The lines are written as a new table
+    partitioned by split, in the work folder unless ``out_dir`` is given.
     """
     movies = read_table(spark, data_dir, "movies")
     lines = distinct_lines(movies).withColumn("split", split_of())
     lines = lines.withColumns(
         {"primaryTitle": char_substitute("primaryTitle"), "originalTitle": char_substitute("originalTitle")}
     )
-    titles = lines.select("tconst").distinct()
+    titles = movies.select("tconst").distinct()
     writers = credit_lists(titles, read_table(spark, data_dir, "writing"), "writer", "writers")
     directors = credit_lists(titles, read_table(spark, data_dir, "directing"), "director", "directors")
-    with_writers = lines.join(writers, "tconst", "left")
-    out = with_writers.join(directors, "tconst", "left").select(*ASSEMBLED_COLUMNS)
-    if audit:
-        before = _audit(lines, "lines")
-        mid = _audit(with_writers, "after writers")
-        after = _audit(out, "after directors")
-        if not (before[0] == mid[0] == after[0]):
-            raise RuntimeError(f"a credit join changed the row count: {before} {mid} {after}")
-    if out_dir:
-        out.write.mode("overwrite").partitionBy("split").parquet(out_dir)
-    return out
+    out = audited_join(audited_join(lines, writers), directors).select(*ASSEMBLED_COLUMNS)
+    return stored_by_split(out, out_dir or scratch_path(spark, "assembled-credits"))

@@ -27,7 +27,7 @@ from marquee.operators.stages import (
 )
 from marquee.plans.genres import genre_by_title
 from marquee.session import scratch_path
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, stored_by_split
 
 LINE_ID = ["tconst", "source_file", "_c0"]
 YEAR_COLUMNS = year_range_columns()
@@ -35,9 +35,9 @@ TAG_COLUMNS = [tag_column_name(t) for t in KEPT_TAGS]
 FEATURE_COLUMNS = ["tconst", "source_file", "_c0", "split", "year", "runtime", "votes", "label"] + YEAR_COLUMNS + TAG_COLUMNS
 
 
-def raw_numeric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct lines with split, lenient runtime and truncated votes."""
-    lines = distinct_lines(read_table(spark, data_dir, "movies"))
+def raw_numeric_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct lines with split, lenient runtime, truncated votes and the further ``columns``."""
+    lines = distinct_lines(read_table(spark, data_dir, "movies"), "tconst", "runtimeMinutes", "numVotes", *columns)
     return lines.withColumns(
         {"split": split_of(), "runtime_raw": lenient_int("runtimeMinutes"), "votes_raw": truncate_int("numVotes")}
     )
@@ -60,12 +60,13 @@ def feature_pipeline() -> Pipeline:
 
 def genre_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lines with numeric raw columns, repaired year and genre from the title lookup."""
-    return genre_by_title(raw_numeric_lines(spark, data_dir), read_table(spark, data_dir, "wiki_films"))
+    lines = raw_numeric_lines(spark, data_dir, "primaryTitle", "startYear", "endYear", "label")
+    return genre_by_title(lines, read_table(spark, data_dir, "wiki_films"))
 
 
 def fit_features(lines: DataFrame) -> PipelineModel:
-    """Fit the preparation on the train lines; the fitting input is cached across the stage fits."""
-    train = lines.where(F.col("split") == "train").persist()
+    """Fit the preparation on the train lines; the columns fitted on are cached across the stage fits."""
+    train = lines.where(F.col("split") == "train").select("runtime_raw", "votes_raw", "year", "genre").persist()
     try:
         return feature_pipeline().fit(train)
     finally:
@@ -82,13 +83,11 @@ def prepared(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFra
 def prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flagship: the feature table of every split, statistics and vocabulary fitted on train lines.
 
-    With ``out_dir``, writes one feature table partitioned by split.
+    The features are written as one new table partitioned by split, in the work folder
+    unless ``out_dir`` is given.
     """
     _, feats = prepared(spark, data_dir)
-    out = feats.select(*FEATURE_COLUMNS)
-    if out_dir:
-        out.write.mode("overwrite").partitionBy("split").parquet(out_dir)
-    return out
+    return stored_by_split(feats.select(*FEATURE_COLUMNS), out_dir or scratch_path(spark, "features"))
 
 
 def _fit_one(spark: SparkSession, data_dir: str, stage, column: str) -> DataFrame:
@@ -135,16 +134,17 @@ def vector_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_feature_stages(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The fitted parameters of the preparation stages, after saving and reloading the model.
 
-    The model is saved as one PipelineModel; reloading it proves the fitted
-    state is complete.  ``n_train_lines`` counts the lines it was fitted on.
+    The model is saved as one PipelineModel.  The reloaded one prepares the lines of every
+    split, which are written partitioned by split; ``n_train_lines`` counts those it was fitted on.
     """
     lines = genre_lines(spark, data_dir)
     model = fit_features(lines)
     path = model_dir or scratch_path(spark, "feature-stages")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     loaded = PipelineModel.load(path)
     st = {type(s).__name__: s for s in loaded.stages}
-    n_train = lines.where(F.col("split") == "train").count()
+    features = stored_by_split(loaded.transform(lines).select(*FEATURE_COLUMNS), scratch_path(spark, "features"))
+    n_train = features.where(F.col("split") == "train").count()
     params = [
         ("runtime_mean", st["MeanImputerModel"].fitted_value()),
         ("votes_min", st["MinImputerModel"].fitted_value()),

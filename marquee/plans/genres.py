@@ -12,7 +12,8 @@ from marquee.functions.text import fold
 from marquee.operators.keyed import latest_per_key, left_join_on_keys
 from marquee.operators.lines import distinct_lines, split_of
 from marquee.operators.stages import GenreTagger, MultiHotEncoder, TagIndicators
-from marquee.sources.tables import read_table
+from marquee.session import scratch_path
+from marquee.sources.tables import read_table, stored_by_split
 
 LINE_ID = ["tconst", "source_file", "_c0"]
 
@@ -104,30 +105,33 @@ def genre_by_title_year(lines: DataFrame, wiki: DataFrame) -> DataFrame:
     )
 
 
-def _lines(spark, data_dir):
-    return distinct_lines(read_table(spark, data_dir, "movies"))
+MATCHED = ["tconst", "primaryTitle", "startYear", "endYear"]
+
+
+def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return distinct_lines(read_table(spark, data_dir, "movies"), *columns)
 
 
 def attach_genre(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each title line with its genre from the title-deduplicated lookup.
 
-    With ``out_dir`` the joined lines are written as one table partitioned by split.
+    The joined lines, with all their columns, are written as one new table partitioned
+    by split, in the work folder unless ``out_dir`` is given.
     """
     joined = genre_by_title(_lines(spark, data_dir), read_table(spark, data_dir, "wiki_films"))
-    if out_dir:
-        joined.withColumn("split", split_of()).write.mode("overwrite").partitionBy("split").parquet(out_dir)
-    return joined.select(*LINE_ID, "title", "year", "genre")
+    stored = stored_by_split(joined.withColumn("split", split_of()), out_dir or scratch_path(spark, "genre-lines"))
+    return stored.select(*LINE_ID, "title", "year", "genre")
 
 
 def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title line with its genre from the lookup deduplicated on title and year."""
-    joined = genre_by_title_year(_lines(spark, data_dir), read_table(spark, data_dir, "wiki_films"))
+    joined = genre_by_title_year(_lines(spark, data_dir, *MATCHED), read_table(spark, data_dir, "wiki_films"))
     return joined.select(*LINE_ID, "title", "year", "genre")
 
 
 def lookup_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: lines, lines matched by each lookup variant, lines without a year."""
-    lines = _lines(spark, data_dir)
+    lines = _lines(spark, data_dir, *MATCHED)
     wiki = read_table(spark, data_dir, "wiki_films")
     by_title = genre_by_title(lines, wiki).select("source_file", "_c0", "year", F.col("genre").alias("g1"))
     by_year = genre_by_title_year(lines, wiki).select("source_file", "_c0", F.col("genre").alias("g2"))
@@ -142,7 +146,7 @@ def lookup_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct title lines with split, year, genre and genre tags."""
-    joined = genre_by_title(_lines(spark, data_dir), read_table(spark, data_dir, "wiki_films"))
+    joined = genre_by_title(_lines(spark, data_dir, *MATCHED), read_table(spark, data_dir, "wiki_films"))
     return GenreTagger(inputCol="genre", outputCol="tags").transform(joined.withColumn("split", split_of()))
 
 

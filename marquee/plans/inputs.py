@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from marquee.functions.numbers import number_from_money
 from marquee.plans.features import TAG_COLUMNS, YEAR_COLUMNS, prepared
 from marquee.plans.services import consolidate_generations, metadata_records
-from marquee.sources.tables import read_table
+from marquee.session import scratch_path
+from marquee.sources.tables import read_table, stored_by_split
 
 MODEL_INPUT_COLUMNS = (
     ["tconst", "source_file", "_c0", "split", "label", "runtime", "votes"] + YEAR_COLUMNS + TAG_COLUMNS + ["plot", "awards", "boxoffice"]
@@ -27,8 +28,5 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_input_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The model-input table of every split; with ``out_dir``, written partitioned by split."""
-    out = model_inputs(spark, data_dir)
-    if out_dir:
-        out.write.mode("overwrite").partitionBy("split").parquet(out_dir)
-    return out
+    """The model-input table of every split, written partitioned by split to ``out_dir`` or the work folder."""
+    return stored_by_split(model_inputs(spark, data_dir), out_dir or scratch_path(spark, "model-inputs"))

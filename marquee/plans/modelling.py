@@ -57,21 +57,21 @@ def title_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled titles: tconst, plot (NULL when none), label as boolean and as 0/1 double ``y``."""
-    labels = labelled_titles(distinct_lines(read_table(spark, data_dir, "movies")))
+    labels = labelled_titles(read_table(spark, data_dir, "movies"))
     docs = labels.join(title_texts(spark, data_dir), "tconst", "left")
     return docs.select("tconst", "plot", "label", F.col("label").cast("double").alias("y"))
 
 
 def scoring_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (tconst, split) of validation and test lines with the title's plot."""
-    lines = distinct_lines(read_table(spark, data_dir, "movies")).withColumn("split", split_of())
+    lines = read_table(spark, data_dir, "movies").withColumn("split", split_of())
     pairs = lines.where(F.col("split") != "train").select("tconst", "split").distinct()
     return pairs.join(title_texts(spark, data_dir), "tconst", "left")
 
 
 def holdout_assignment(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
     """tconst, part: the first floor(fraction n) labelled titles of the seeded shuffle train."""
-    labels = labelled_titles(distinct_lines(read_table(spark, data_dir, "movies"))).select("tconst")
+    labels = labelled_titles(read_table(spark, data_dir, "movies")).select("tconst")
     return holdout_parts(seeded_order(labels, "tconst", SHUFFLE_SEED), fraction).select("tconst", "part")
 
 
@@ -106,7 +106,7 @@ def text_classifier(spark: SparkSession, data_dir: str, model_dir: str | None =
     train = docs.join(parts.where(F.col("part") == "train"), "tconst", "left_semi")
     hold = docs.join(parts.where(F.col("part") == "holdout"), "tconst", "left_semi")
     model = fit_text_model(train)
-    model.write().overwrite().save(model_dir or scratch_path(spark, "text-model"))
+    model.write().save(model_dir or scratch_path(spark, "text-model"))
     return score(model, hold, "score").select("tconst", "label", "score")
 
 
@@ -131,7 +131,7 @@ def replica_scores(spark: SparkSession, data_dir: str, replicas: int = 4, fracti
 def model_replicas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Four text models differing only by their seeded subsample; each one's scores kept as a keyed table."""
     out = out_dir or scratch_path(spark, "replica-scores")
-    replica_scores(spark, data_dir).write.mode("overwrite").partitionBy("replica").parquet(out)
+    replica_scores(spark, data_dir).write.partitionBy("replica").parquet(out)
     return spark.read.parquet(out).select(F.col("replica").cast("int").alias("replica"), "tconst", "split", "score")
 
 
@@ -170,9 +170,9 @@ def text_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     keyed = score(final, scoring_docs(spark, data_dir), "score").select("tconst", "split", "score")
     # Written once: the score files and the returned table share one scoring pass.
     table = scratch_path(spark, "text-scores")
-    keyed.write.mode("overwrite").parquet(table)
+    keyed.write.parquet(table)
     scores = spark.read.parquet(table)
-    lines = distinct_lines(read_table(spark, data_dir, "movies")).withColumn("split", split_of()).where(F.col("split") != "train")
+    lines = distinct_lines(read_table(spark, data_dir, "movies"), "tconst").withColumn("split", split_of()).where(F.col("split") != "train")
     per_line = lines.select("tconst", "split", "source_file", "_c0").join(scores, ["tconst", "split"])
     write_score_files(per_line, out_dir or scratch_path(spark, "text-score-files"), "split", ["source_file", "_c0"], "score")
     return scores
@@ -239,7 +239,7 @@ def holdout_refit(spark: SparkSession, data_dir: str, model_dir: str | None = No
     acc = metrics.accuracy(scored, "label", "pred").first()
     n_train = train.count()
     refit = fit_tree(lines)
-    refit.write().overwrite().save(model_dir or scratch_path(spark, "tree-model"))
+    refit.write().save(model_dir or scratch_path(spark, "tree-model"))
     n_all = lines.count()
     lines.unpersist()
     rows = [("holdout", n_train, acc["n"], acc["accuracy"]), ("refit", n_all, 0, None)]
@@ -290,13 +290,13 @@ def model_roundtrip(spark: SparkSession, data_dir: str, model_dir: str | None =
     lines = feature_lines(spark, data_dir)
     model = fit_tree(labelled_lines(lines), features=PREPARED_FEATURES)
     path = model_dir or scratch_path(spark, "roundtrip-model")
-    model.write().overwrite().save(f"{path}/model")
+    model.write().save(f"{path}/model")
     targets = lines.where(F.col("split") != "train").select(*LINE_ID, *PREPARED_FEATURES)
-    targets.write.mode("overwrite").parquet(f"{path}/targets")
+    targets.write.parquet(f"{path}/targets")
     saved_p = score(model, spark.read.parquet(f"{path}/targets"), "p_saved").select(*LINE_ID, "p_saved")
     other = spark.newSession()
     loaded = PipelineModel.load(f"{path}/model")
     later = other.read.parquet(f"{path}/targets")
     loaded_p = score(loaded, with_model_features(later, loaded), "p_loaded").select(*LINE_ID, "p_loaded")
-    loaded_p.write.mode("overwrite").parquet(f"{path}/loaded_scores")
+    loaded_p.write.parquet(f"{path}/loaded_scores")
     return saved_p.join(spark.read.parquet(f"{path}/loaded_scores"), LINE_ID)

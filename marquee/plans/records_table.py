@@ -31,7 +31,7 @@ def merge_batches(spark: SparkSession, batches: list[DataFrame], table: str) ->
     for i, batch in enumerate(batches, start=1):
         merged = merge_newer(current, batch_updates(batch), ["tconst"], ["fetched_at", "body"])
         path = f"{table}/version={i}"
-        merged.write.mode("overwrite").parquet(path)
+        merged.write.parquet(path)
         current = spark.read.parquet(path)
     return current
 

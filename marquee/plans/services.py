@@ -17,7 +17,8 @@ from marquee.functions.records import RECORD_COLUMNS, body_keys, has_all_fields,
 from marquee.functions.text import flatten_newlines as flatten_text
 from marquee.operators.keyed import latest_per_key
 from marquee.operators.lines import distinct_lines, split_of
-from marquee.sources.tables import read_table
+from marquee.session import scratch_path
+from marquee.sources.tables import read_table, stored_by_split
 
 
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +56,12 @@ def metadata_records(titles: DataFrame, record_responses: DataFrame, all_or_noth
 def fetch_metadata_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every title with the metadata service's twelve fields, all present or all NULL.
 
-    With ``out_dir``, the title lines enriched with the fields are written,
-    partitioned by split.
+    The title lines enriched with the fields are written as a new table partitioned
+    by split, in the work folder unless ``out_dir`` is given.
     """
     records = metadata_records(_titles(spark, data_dir), read_table(spark, data_dir, "record_responses"))
-    if out_dir:
-        lines = distinct_lines(read_table(spark, data_dir, "movies")).withColumn("split", split_of())
-        lines.join(records, "tconst", "left").write.mode("overwrite").partitionBy("split").parquet(out_dir)
+    lines = distinct_lines(read_table(spark, data_dir, "movies")).withColumn("split", split_of())
+    stored_by_split(lines.join(records, "tconst", "left"), out_dir or scratch_path(spark, "record-lines"))
     return records
 
 
@@ -78,7 +78,7 @@ def win_flag(text) -> F.Column:
 
 def keyword_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title's awards text from the metadata service and its win flag."""
-    records = fetch_metadata_records(spark, data_dir)
+    records = metadata_records(_titles(spark, data_dir), read_table(spark, data_dir, "record_responses"))
     return records.select("tconst", F.col("awards").alias("awards_text"), win_flag("awards").alias("flag"))
 
 
@@ -106,13 +106,12 @@ def consolidate_generations(titles: DataFrame, generations: DataFrame) -> DataFr
 def generate_plots_awards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every title's kept generated plot and awards flag, from the text-service answer log.
 
-    With ``out_dir``, the title lines enriched with plot and awards are written,
-    partitioned by split.
+    The title lines enriched with plot and awards are written as a new table partitioned
+    by split, in the work folder unless ``out_dir`` is given.
     """
     out = consolidate_generations(_titles(spark, data_dir), read_table(spark, data_dir, "generations"))
-    if out_dir:
-        lines = distinct_lines(read_table(spark, data_dir, "movies")).withColumn("split", split_of())
-        lines.join(out, "tconst", "left").write.mode("overwrite").partitionBy("split").parquet(out_dir)
+    lines = distinct_lines(read_table(spark, data_dir, "movies")).withColumn("split", split_of())
+    stored_by_split(lines.join(out, "tconst", "left"), out_dir or scratch_path(spark, "generated-text-lines"))
     return out
 
 
@@ -179,8 +178,7 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     ``fetch_metadata_records`` keeps it.  Run before modelling, it shows how
     much of each split would go to the models without enrichment.
     """
-    lines = distinct_lines(read_table(spark, data_dir, "movies"))
-    pairs = lines.select("tconst", split_of().alias("split")).distinct()
+    pairs = read_table(spark, data_dir, "movies").select("tconst", split_of().alias("split")).distinct()
     answered = read_table(spark, data_dir, "generations").where(F.col("response").isNotNull())
     texts = answered.groupBy("tconst").agg(
         F.max((F.col("kind") == "plot").cast("int")).alias("has_plot"),

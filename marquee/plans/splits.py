@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators.lines import distinct_lines, labelled_titles
+from marquee.operators.lines import labelled_titles
 from marquee.operators.splits import hash_parts, holdout_parts, seeded_order
 from marquee.sources.tables import read_table
 
@@ -15,7 +15,7 @@ TEST_FRACTION = 0.33
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_titles(distinct_lines(read_table(spark, data_dir, "movies")))
+    return labelled_titles(read_table(spark, data_dir, "movies"))
 
 
 def seeded_shuffle(spark: SparkSession, data_dir: str, seed: int = SHUFFLE_SEED) -> DataFrame:

@@ -40,7 +40,7 @@ from marquee.plans.modelling import (
     title_texts,
 )
 from marquee.plans.services import metadata_records
-from marquee.session import scratch_path
+from marquee.session import path_exists, scratch_path
 from marquee.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,7 @@ def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     The submission files and the returned table then share one computation of
     the scores, and the lineage behind them is cut.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -156,7 +156,7 @@ def blend_lines(replicas: DataFrame, tree_scores: DataFrame) -> DataFrame:
 
 def _tree_line_scores(spark: SparkSession, lines: DataFrame, model_path: str) -> DataFrame:
     """Fit the tree model on all labelled lines, save it, and score validation and test lines with the reloaded copy."""
-    fit_tree(labelled_lines(lines)).write().overwrite().save(model_path)
+    fit_tree(labelled_lines(lines)).write().save(model_path)
     model = PipelineModel.load(model_path)
     targets = with_model_features(lines.where(F.col("split") != "train"), model)
     return score(model, targets, "q").select(*LINE_ID, "split", "q")
@@ -165,7 +165,7 @@ def _tree_line_scores(spark: SparkSession, lines: DataFrame, model_path: str) ->
 def blended_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Four text-model replicas and one tree model blended with weights 0.125 and 0.5, half-to-even rounding."""
     out = out_dir or scratch_path(spark, "blended")
-    replica_scores(spark, data_dir).write.mode("overwrite").partitionBy("replica").parquet(f"{out}/replica_scores")
+    replica_scores(spark, data_dir).write.partitionBy("replica").parquet(f"{out}/replica_scores")
     replicas = spark.read.parquet(f"{out}/replica_scores")
     tree = _tree_line_scores(spark, feature_lines(spark, data_dir), f"{out}/tree_model")
     blended = _materialise(spark, blend_lines(replicas, tree), f"{out}/blend")
@@ -222,6 +222,8 @@ def end_to_end_submission(spark: SparkSession, data_dir: str, out_dir: str | Non
     tree = _stage(spark, f"{out}/tree_scores", lambda: _tree_line_scores(spark, features, f"{out}/tree_model"))
     blended = _stage(spark, f"{out}/blend", lambda: blend_lines(replicas, tree))
     flags = blended.withColumn("prediction_flag", (F.col("prediction") == "True").cast("int"))
-    write_submission_files(flags, f"{out}/submission", "split", ["source_file", "_c0"], "prediction_flag")
-    write_score_files(blended, f"{out}/scores", "split", ["source_file", "_c0"], "blend")
+    if not path_exists(spark, f"{out}/submission/_SUCCESS"):
+        write_submission_files(flags, f"{out}/submission", "split", ["source_file", "_c0"], "prediction_flag")
+    if not path_exists(spark, f"{out}/scores/_SUCCESS"):
+        write_score_files(blended, f"{out}/scores", "split", ["source_file", "_c0"], "blend")
     return blended.select(*LINE_ID, "blend", "prediction")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import word_tokens
-from marquee.operators.lines import distinct_lines, labelled_titles, train_lines
+from marquee.operators.lines import labelled_titles, train_lines
 from marquee.operators.tokens import encode, fit_vocabulary
 from marquee.plans.services import consolidate_generations
 from marquee.sources.tables import read_table
@@ -29,6 +29,6 @@ def token_encode(spark: SparkSession, data_dir: str, width: int = 128) -> DataFr
 
 def text_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled titles with their plot (NULL kept) and integer label."""
-    labels = labelled_titles(distinct_lines(read_table(spark, data_dir, "movies")))
+    labels = labelled_titles(read_table(spark, data_dir, "movies"))
     plots = title_plots(spark, data_dir).select("tconst", "plot")
     return labels.join(plots, "tconst", "left").select("tconst", "plot", F.col("label").cast("int").alias("label"))

@@ -45,7 +45,7 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a header CSV folder with no index column."""
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 

@@ -89,6 +89,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored_by_split(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as a new table at ``path``, partitioned by its ``split``, and read back from there."""
+    df.write.partitionBy("split").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 class Tables:
     """Lazy access to the input tables of one data folder: ``Tables(spark, d).movies``."""
 

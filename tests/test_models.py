@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators.lines import distinct_lines
 from marquee.plans import modelling, submissions
 
 
@@ -164,3 +165,12 @@ def test_score_calibration_laws(spark, sf):
     assert all(0 <= r["positive_rate"] <= 1 and (r["bin"] - 1) / 10 <= r["mean_probability"] <= r["bin"] / 10 for r in rows)
     hold_lines = modelling.gbt_classifier(spark, sf).count()
     assert sum(r["n"] for r in rows if r["model"] == "boosted_trees") == hold_lines
+
+
+def test_holdout_refit_uses_every_labelled_line(spark, sf, tmp_path):
+    stages = {r["stage"]: r for r in modelling.holdout_refit(spark, sf, str(tmp_path / "refit")).collect()}
+    lines = distinct_lines(spark.read.parquet(f"{sf}/movies.parquet")).where("source_file like 'train-%' and label is not null")
+    n, positive = lines.count(), lines.where("label").count()
+    assert stages["refit"]["n_train"] == n == stages["holdout"]["n_train"] + stages["holdout"]["n_eval"]
+    assert stages["holdout"]["accuracy"] > max(positive, n - positive) / n
+    assert (tmp_path / "refit" / "stages").is_dir()
