@@ -156,7 +156,8 @@ def blend_lines(replicas: DataFrame, tree_scores: DataFrame) -> DataFrame:
 
 def _tree_line_scores(spark: SparkSession, lines: DataFrame, model_path: str) -> DataFrame:
     """Fit the tree model on all labelled lines, save it, and score validation and test lines with the reloaded copy."""
-    fit_tree(labelled_lines(lines)).write().save(model_path)
+    # A run stopped after saving the model fits it again, so the unfinished stage's model is replaced.
+    fit_tree(labelled_lines(lines)).write().overwrite().save(model_path)
     model = PipelineModel.load(model_path)
     targets = with_model_features(lines.where(F.col("split") != "train"), model)
     return score(model, targets, "q").select(*LINE_ID, "split", "q")
