@@ -75,3 +75,14 @@ def test_similar_vectors_against_all_pairs(spark):
     found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got}
     assert all(found[i] == (0, i) for i in (900, 901, 902, 903))
     assert [found[i] for i in range(len(rows))] == [(int(n) - 1, int(c)) for n, c in zip(linked.sum(axis=1), label)]
+
+
+def test_dense_groups_of_similar_vectors_are_joined(spark):
+    rng = np.random.default_rng(4)
+    one, other = np.eye(16)[0], 0.92 * np.eye(16)[0] + np.sqrt(1 - 0.92**2) * np.eye(16)[1]
+    third = np.eye(16)[5]
+    equal = [one] * 40 + [other] * 40
+    close = [third + 1e-4 * rng.normal(size=16) for _ in range(40)] + [0.92 * third + np.sqrt(1 - 0.92**2) * np.eye(16)[9] + 1e-4 * rng.normal(size=16) for _ in range(40)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(equal + close)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in link_vectors(table).collect()}
+    assert got == {i: (79, 0 if i < 80 else 80) for i in range(160)}
