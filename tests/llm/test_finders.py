@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from marquee.llm.licenses import scan_licences
+from marquee.llm.licenses import TEXTS, scan_licences
 from marquee.llm.page_text import extract_text
 from marquee.llm.secrets import KINDS, redacted, scan_secrets
 from marquee.llm.similar_vectors import link_vectors
@@ -45,6 +45,21 @@ def test_licences_are_found_and_inherited(spark):
     assert {r["file_id"]: (r["license"], r["inherited_from"]) for r in got} == want
 
 
+def test_whole_licence_texts_and_headers_are_recognised(spark):
+    full = {path.name.removesuffix(".txt"): path.read_text() for path in TEXTS.glob("*.txt")}
+    # Invented holders.
+    files = [(f"{name}/LICENSE", "Copyright (c) 2020, Ann Example.\nAll rights reserved.\n\n" + text, name) for name, text in full.items()]
+    files += [(f"{name}/src/code.py", "code", name) for name in full]
+    files += [
+        ("head/a.c", "/*\n * Copyright 2021 Ann Example\n *\n" + "".join(f" * {line}\n" for line in full["BSD-3-Clause"].split("\n")) + " */\n\nint main;", "BSD-3-Clause"),
+        ("head/b.py", "# GNU GENERAL PUBLIC LICENSE\n# Version 2, June 1991\nimport os", "GPL-2.0"), ("head/c.py", "# GNU GENERAL PUBLIC LICENSE\n# Version 3, 29 June 2007\nimport os", "GPL-3.0"),
+        ("head/d.py", "# All rights reserved.\nimport os", "Proprietary"), ("head/e.py", "import os", None),
+    ]
+    table = spark.createDataFrame([(i, *f[:2]) for i, f in enumerate(files)], "file_id long, path string, text string")
+    got = {r["file_id"]: r["license"] for r in scan_licences(table).collect()}
+    assert {files[i][0]: name for i, name in got.items()} == {path: name for path, _, name in files}
+
+
 def test_page_texts(spark):
     frame = "<html><body><div>Site name</div><div>All our pages</div>{}<div>Contact us</div></body></html>"
     pages = [
