@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from corpus_pipeline import one_of_each_group
 from marquee.llm.components import connected_components
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.shingles import shingle_sets
@@ -59,6 +60,12 @@ def test_repeated_rows_and_missing_ids(spark):
     assert sorted(((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in got)) == [(0, 0, True), (0, 1, False), (1, 1, True), (1, 1, True), (2, 2, True)]
 
 
+def test_documents_with_missing_or_reused_ids_stay(spark):
+    rows = [(None, "a b c d e f"), (None, "p q r s t u"), (3, "k l m n o p"), (3, "v w x y z a"), (2, "v w x y z a"), (None, "k l m n o p")]
+    got = one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([rows[0], rows[1], rows[2], rows[4]], key=str)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
