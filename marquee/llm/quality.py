@@ -5,6 +5,7 @@ vector of four ratios.  Two plain rules reject very short and very repetitive te
 are judged by their distance from the bulk of their language and source: centre and scatter come from
 the minimum covariance determinant, the three quarters of the texts that lie
 closest together, so that junk, however much of it there is up to a quarter, does not shift them.
+Few texts say little about their scatter, so it is drawn towards that of the language, the less the more texts there are.
 All steps are DataFrame expressions and aggregates.
 """
 
@@ -21,7 +22,8 @@ from marquee.llm.words import SPACE, WORD
 CORE = 0.75
 STEPS = 4
 STARTS = 3
-OWN_CELL = 200
+# The scatter within the language's sources counts as much as this many texts of a source's own.
+PRIOR = 50
 LEAST_P = 1e-5
 SHORT = 150
 # How far apart texts may be at least in each ratio, where the bulk of them is equal.
@@ -93,7 +95,7 @@ def moments(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def robust_scatter(rows: DataFrame) -> DataFrame:
-    """Per cell, centre and scatter of the core of its rows (cell, n_words and the ratios).
+    """Per cell, number and sums (see ``moments``) of the core of its rows (cell, n_words and the ratios).
 
     From several random halves of a cell, the core is refined: the rows nearest to the
     present centre, by the present scatter, give the next ones.  The start that ends with the smallest
@@ -108,17 +110,28 @@ def robust_scatter(rows: DataFrame) -> DataFrame:
         near = starts.join(fitted, ["cell", "start"]).withColumn("d", squared_distance()).select("cell", "start", "d", *RATIOS)
         edge = written(near.groupBy("cell", "start").agg(F.percentile_approx("d", CORE, 1000).alias("edge")), "edges")
         fitted = with_scatter(moments(near.join(edge, ["cell", "start"]).where("d <= edge"), ["cell", "start"]))
-    columns = [*[f"m{i}" for i in range(4)], *[f"l{i}{j}" for i in range(4) for j in range(i + 1)]]
+    columns = ["n", *[f"s{i}" for i in range(4)], *[f"s{i}{j}" for i in range(4) for j in range(i + 1)]]
     return fitted.groupBy("cell").agg(F.min(F.struct("det", "start", *columns)).alias("best")).select("cell", *[F.col("best")[c].alias(c) for c in columns])
 
 
+def drawn_to_language(cores: DataFrame, languages: DataFrame) -> DataFrame:
+    """The sums of ``cores`` with each cell's own centre, and its scatter mixed with that within all cells of its language (cell, language)."""
+    pairs = [(i, j) for i in range(4) for j in range(i + 1)]
+    centred = {f"c{i}{j}": F.col(f"s{i}{j}") - F.col(f"s{i}") * F.col(f"s{j}") / F.col("n") for i, j in pairs}
+    cores = written(cores.join(languages, "cell").withColumns(centred), "cores")
+    within = cores.groupBy("language").agg(F.greatest(F.sum(F.col("n") - 1), F.lit(1)).alias("free"), *[F.sum(c).alias(f"w{c[1:]}") for c in centred])
+    mixed = lambda i, j: (F.col(f"c{i}{j}") + PRIOR * F.col(f"w{i}{j}") / F.col("free")) / (F.col("n") + PRIOR)
+    sums = {f"s{i}{j}": F.col("n") * mixed(i, j) + F.col(f"s{i}") * F.col(f"s{j}") / F.col("n") for i, j in pairs}
+    return cores.join(within, "language").withColumns(sums).select("cell", "n", *[f"s{i}" for i in range(4)], *sums)
+
+
 def judge_quality(documents: DataFrame, keep: list[str], least_p: float = LEAST_P) -> DataFrame:
     """Per row of ``documents``, a struct ``row`` of the ``keep`` columns, its counts, base_failed, p_value and kept.
 
     A text fails the base rules with under 50 words, or with over half of its words in repeated
     three-word windows; so null, empty and blank texts fail.  The others are kept unless so
-    distant a text has a chance of less than ``least_p``.  Sources with few texts in a language are
-    judged together; a null language or source is one like any other.
+    distant a text has a chance of less than ``least_p``.  Each source is judged on its own
+    in each language, however few texts it has there; a null language or source is one like any other.
     """
     rows = written(counted(documents, keep), "text-counts")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -126,12 +139,11 @@ def judge_quality(documents: DataFrame, keep: list[str], least_p: float = LEAST_
     words = F.col("n_words").cast("double")
     ratios = {"length": F.log(F.col("word_chars") / words), "symbols": F.col("n_symbols") / words, "repeats": F.col("n_repeat_words") / words, "marks": F.col("n_marks") / F.col("word_chars")}
     good = rows.where(~failed)
-    sizes = good.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("texts"))
-    own = F.struct("lang", F.when(F.col("texts") >= OWN_CELL, F.struct("source")).alias("own"))
-    cells = written(sizes.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.xxhash64(F.to_json(own)).alias("cell")), "cells")
-    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    good = good.join(cells, same).drop("_lang", "_source").withColumns(ratios)
-    bulk = robust_scatter(good.select("cell", "n_words", *RATIOS))
+    key = lambda *columns: F.xxhash64(F.to_json(F.struct(*columns)))
+    good = good.withColumns({"cell": key("lang", "source"), "language": key("lang")}).withColumns(ratios)
+    cores = robust_scatter(good.select("cell", "n_words", *RATIOS))
+    bulk = with_scatter(drawn_to_language(cores, good.select("cell", "language").distinct()))
+    bulk = bulk.select("cell", *[f"m{i}" for i in range(4)], *[f"l{i}{j}" for i in range(4) for j in range(i + 1)])
     d = squared_distance()
     judged = good.join(written(bulk, "bulk"), "cell").withColumn("d", d)
     # The chi-squared tail with four degrees of freedom.

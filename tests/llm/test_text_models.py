@@ -79,3 +79,13 @@ def test_quality_counts_and_outliers(spark):
     assert all(got[i]["kept"] for i in range(300) if not got[i]["base_failed"])
     assert not any(got[i]["kept"] for i in range(300, len(rows)))
     assert judge_quality(table.limit(0), ["doc_id"]).count() == 0
+
+
+def test_a_small_source_is_judged_by_its_own_texts(spark):
+    rng = random.Random(6)
+    marked = lambda share: " ".join(w + "%" * (rng.random() < share) for w in text(rng, "xa", rng.randrange(100, 300)).split())
+    rows = [(marked(0), f"prose {i % 5}", True) for i in range(600)] + [(marked(0.8), "marked", True) for _ in range(150)]
+    rows += [(marked(0.8), f"prose {i % 5}", False) for i in range(10)]
+    table = spark.createDataFrame([(i, t, "xa", s) for i, (t, s, _) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    got = {r["row"]["doc_id"]: r["kept"] for r in judge_quality(table, ["doc_id"]).collect()}
+    assert got == {i: kept for i, (_, _, kept) in enumerate(rows)}
