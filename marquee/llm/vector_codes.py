@@ -60,7 +60,7 @@ class Tree:
                 own = self.order[first:last]
                 longest = np.ptp(rows[own], axis=0).argmax()
                 self.order[first:last] = own[np.argpartition(rows[own, longest], middle - first)]
-        self.rows = rows[self.order]
+        self.given, self.rows = rows, rows[self.order]
         starts = [cuts(len(rows), level)[:-1] for level in range(self.depth + 1)]
         self.low = [np.minimum.reduceat(self.rows, s) for s in starts]
         self.high = [np.maximum.reduceat(self.rows, s) for s in starts]
@@ -110,15 +110,16 @@ def assign(parts: Tree, entries: Tree) -> Iterator[tuple[int, np.ndarray, np.nda
         if depth < entries.depth:
             against, node = halved(against, node)
             depth += 1
+    leaf_of = np.empty(len(entries.order), dtype=np.int64)
+    leaf_of[entries.order] = np.repeat(np.arange(1 << depth), np.diff(first))
+    left = np.zeros((1 << level, 1 << depth), dtype=bool)
+    left[node, against] = True
     bounds = cuts(len(parts.order), level)
-    order = np.argsort(node, kind="stable")
-    leaves, starts = np.unique(node[order], return_index=True)
-    for leaf, own in zip(leaves, np.split(against[order], starts[1:])):
-        places = np.concatenate([np.arange(first[e], first[e + 1]) for e in own])
-        places = places[np.argsort(entries.order[places])]
-        rows = np.arange(bounds[leaf], bounds[leaf + 1])
-        nearest = squared_distances(parts.rows[rows], entries.rows[places]).argmin(axis=1)
-        yield -1, rows, entries.order[places[nearest]]
+    for leaf in np.unique(node):
+        numbers = np.flatnonzero(left[leaf][leaf_of])
+        rows = slice(bounds[leaf], bounds[leaf + 1])
+        nearest = squared_distances(parts.rows[rows], entries.given[numbers]).argmin(axis=1)
+        yield -1, np.arange(rows.start, rows.stop), numbers[nearest]
 
 
 def parts_of(batch: pa.RecordBatch, books: np.ndarray) -> np.ndarray:
