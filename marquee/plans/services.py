@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from marquee.functions.records import RECORD_COLUMNS, body_keys, has_all_fields, is_good_body, parse_body, record_columns
 from marquee.functions.text import flatten_newlines as flatten_text
 from marquee.operators.keyed import latest_per_key
-from marquee.operators.lines import distinct_lines, split_of
-from marquee.session import scratch_path
-from marquee.sources.tables import read_table, stored_by_split
+from marquee.operators.lines import split_of
+from marquee.sources.tables import read_table
 
 
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,23 +52,6 @@ def metadata_records(titles: DataFrame, record_responses: DataFrame, all_or_noth
     return joined.select("tconst", *record_columns(parse_body("body"), keep))
 
 
-def fetch_metadata_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every title with the metadata service's twelve fields, all present or all NULL.
-
-    The title lines enriched with the fields are written as a new table partitioned
-    by split, in the work folder unless ``out_dir`` is given.
-    """
-    records = metadata_records(_titles(spark, data_dir), read_table(spark, data_dir, "record_responses"))
-    lines = distinct_lines(read_table(spark, data_dir, "movies")).withColumn("split", split_of())
-    stored_by_split(lines.join(records, "tconst", "left"), out_dir or scratch_path(spark, "record-lines"))
-    return records
-
-
-def enrich_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every title with the twelve fields of its chosen response, each missing field NULL on its own."""
-    return metadata_records(_titles(spark, data_dir), read_table(spark, data_dir, "record_responses"), all_or_nothing=False)
-
-
 def win_flag(text) -> F.Column:
     """1 when the text contains 'win' or 'won' (case-sensitive), else 0; NULL gives 0."""
     t = F.col(text) if isinstance(text, str) else text
@@ -103,18 +85,6 @@ def consolidate_generations(titles: DataFrame, generations: DataFrame) -> DataFr
     )
 
 
-def generate_plots_awards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every title's kept generated plot and awards flag, from the text-service answer log.
-
-    The title lines enriched with plot and awards are written as a new table partitioned
-    by split, in the work folder unless ``out_dir`` is given.
-    """
-    out = consolidate_generations(_titles(spark, data_dir), read_table(spark, data_dir, "generations"))
-    lines = distinct_lines(read_table(spark, data_dir, "movies")).withColumn("split", split_of())
-    stored_by_split(lines.join(out, "tconst", "left"), out_dir or scratch_path(spark, "generated-text-lines"))
-    return out
-
-
 def filter_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles without any stored plot, with the number of distinct plot calls made for them."""
     plots = read_table(spark, data_dir, "generations").where(F.col("kind") == "plot").distinct()
@@ -155,10 +125,7 @@ def service_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 __all__ = [
     "RECORD_COLUMNS",
     "flatten_struct",
-    "fetch_metadata_records",
-    "enrich_record",
     "keyword_flag",
-    "generate_plots_awards",
     "filter_null_rows",
     "flatten_newlines",
     "service_error_report",
@@ -174,8 +141,7 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     A title counts in every split it has a line in.  'plot' and 'awards' count a
     title when the text service gave any answer of that kind, whatever the
     failed tries and re-run chunks around it; 'record' counts it when the
-    metadata service's chosen response is a complete good record, as
-    ``fetch_metadata_records`` keeps it.  Run before modelling, it shows how
+    metadata service's chosen response is a complete good record.  Run before modelling, it shows how
     much of each split would go to the models without enrichment.
     """
     pairs = read_table(spark, data_dir, "movies").select("tconst", split_of().alias("split")).distinct()
