@@ -6,12 +6,14 @@ columns of ``documents``; the last returns the packed pieces.  ``run`` applies t
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import language_id, mixing, near_duplicates, packing, secrets
 from marquee.llm.encoder import read_vocabulary
-from marquee.llm.tables import table, written
+from marquee.llm.tables import settled, table, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,10 +29,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     Every row counts as a document of its own, also if its id is null or used for another text too.
     """
     keyed = written(docs.withColumn("_key", F.monotonically_increasing_id()), "keyed-documents")
-    groups = near_duplicates.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key"))
-    kept = groups.join(keyed.select("_key", "doc_id"), "_key").groupBy("component_id").agg(first.alias("first")).select("first._key")
-    return keyed.join(kept, "_key", "left_semi").select(docs.columns)
+
+    def first_of_groups() -> DataFrame:
+        groups = near_duplicates.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id")
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key"))
+        return groups.join(keyed.select("_key", "doc_id"), "_key").groupBy("component_id").agg(first.alias("first")).select("first._key")
+
+    return keyed.join(settled(first_of_groups, "first-of-groups"), "_key", "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,12 +46,18 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents the mix takes, repeated as often as it takes them, dealt to output shards and shuffled there."""
-    mix = mixing.mix_sources(docs, docs.columns)
-    copies = mix.select("row", F.posexplode("shards").alias("copy", "shard"))
-    order = F.xxhash64("shard", "copy", "row.doc_id")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return copies.repartition(n, "shard", F.pmod(order, F.lit(64))).sortWithinPartitions("shard", order).select("row.*")
+    """The documents the mix takes, repeated as often as it takes them, dealt to output shards and shuffled there.
+
+    The mix is planned without the texts, which join the plan at its end.
+    """
+    keyed = written(docs.withColumn("_key", F.monotonically_increasing_id()), "keyed-documents")
+    plan = settled(lambda: mixing.mix_sources(keyed, ["_key"]).where(F.size("shards") > 0).select("row._key", "shards"), "mix-of-documents")
+    copies = keyed.join(plan, "_key").select(*docs.columns, F.posexplode("shards").alias("_copy", "_shard"))
+    order = F.xxhash64("_shard", "_copy", "doc_id")
+    # Four parts of a shard for each partition it may fill keep the partitions even.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 4 * math.ceil(partitions / mixing.SHARDS)
+    return copies.repartition(partitions, "_shard", F.pmod(order, F.lit(parts))).sortWithinPartitions("_shard", order).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from marquee.llm.tables import table, written
 from marquee.llm.words import word_count
 
 BLOCKS = 4096
+SHARDS = 16
 
 
 def source_targets(sizes: DataFrame, most: int = 3) -> DataFrame:
@@ -81,7 +82,7 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     return parts.select("q.source_no", "shard", F.col("q.quota").alias("n_blocks"))
 
 
-def mix_sources(documents: DataFrame, keep: list[str], most: int = 3, shards: int = 16, seed: int = 17) -> DataFrame:
+def mix_sources(documents: DataFrame, keep: list[str], most: int = 3, shards: int = SHARDS, seed: int = 17) -> DataFrame:
     """One row per row of ``documents``: a struct ``row`` of the ``keep`` columns, and its part in the mix.
 
     Columns: size (words), source_size, target (words of its source), taken (words

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.session import scratch_path
+from marquee.session import hadoop_path, scratch_path
+
+# Folders that ``written`` made inside the innermost running ``settled``.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+def _note(path: str) -> None:
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,5 +29,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     executor is lost, and never repeat the work that made them.
     """
     path = scratch_path(df.sparkSession, name)
+    _note(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def settled(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """The table that ``make`` returns, written; the tables written on the way to it are deleted."""
+    passing: list[str] = []
+    token = _passing.set(passing)
+    try:
+        result = make()
+        spark = result.sparkSession
+        path = scratch_path(spark, name)
+        result.write.parquet(path)
+    finally:
+        _passing.reset(token)
+    for old in passing:
+        folder, files = hadoop_path(spark, old)
+        files.delete(folder, True)
+    _note(path)
+    return spark.read.schema(result.schema).parquet(path)
