@@ -37,7 +37,11 @@ FEATURE_COLUMNS = ["tconst", "source_file", "_c0", "split", "year", "runtime", "
 
 def raw_numeric_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Distinct lines with split, lenient runtime, truncated votes and the further ``columns``."""
-    lines = distinct_lines(read_table(spark, data_dir, "movies"), "tconst", "runtimeMinutes", "numVotes", *columns)
+    return with_raw_numbers(distinct_lines(read_table(spark, data_dir, "movies"), "tconst", "runtimeMinutes", "numVotes", *columns))
+
+
+def with_raw_numbers(lines: DataFrame) -> DataFrame:
+    """``lines`` with their split, lenient runtime and truncated votes."""
     return lines.withColumns(
         {"split": split_of(), "runtime_raw": lenient_int("runtimeMinutes"), "votes_raw": truncate_int("numVotes")}
     )

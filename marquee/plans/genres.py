@@ -89,7 +89,11 @@ def genre_by_title(lines: DataFrame, wiki: DataFrame) -> DataFrame:
 
     The genre counts only when the kept lookup row's year equals the line's year.
     """
-    lookup = title_lookup(wiki).select("title_key", "release_year", F.col("genre").alias("genre"))
+    return genre_from_lookup(lines, title_lookup(wiki))
+
+
+def genre_from_lookup(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The same with a ``title_lookup`` that is already made."""
     keyed = _keyed_lines(lines)
     return left_join_on_keys(
         keyed, lookup, [F.col("title"), F.col("year").cast("bigint")], ["title_key", "release_year"]
