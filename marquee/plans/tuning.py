@@ -69,7 +69,7 @@ def losses_by_round(model: PipelineModel, lines: DataFrame, part: str) -> DataFr
     for i, tree in enumerate(boosted.trees):
         scored = tree.setFeaturesCol("_features").setPredictionCol(f"_tree{i}").transform(scored)
     weighted = F.array(*[F.col(f"_tree{i}") * w for i, w in enumerate(boosted.treeWeights)])
-    running = F.aggregate(weighted, F.array().cast("array<double>"), lambda sums, x: F.array_append(sums, F.coalesce(F.element_at(sums, -1), F.lit(0.0)) + x))
+    running = F.aggregate(weighted, F.array().cast("array<double>"), lambda sums, x: F.array_append(sums, F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0.0)) + x))
     rounds = scored.select(part, "label", F.posexplode(running).alias("round", "margin"))
     p = 1 / (1 + F.exp(-2 * F.col("margin")))
     of_label = F.when(F.col("label"), p).otherwise(1 - p)
@@ -111,17 +111,18 @@ def grouped_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(lines.select(*LINE_ID, "label", "y", "part", *[c for group in FEATURE_GROUPS.values() for c in group]), "grouped-features")
 
 
-def feature_group_ablation(spark: SparkSession, data_dir: str, rounds: int = TUNING_ROUNDS) -> DataFrame:
+def feature_group_ablation(spark: SparkSession, data_dir: str, rounds: int = TUNING_ROUNDS, depth: int = min(DEPTHS)) -> DataFrame:
     """Holdout accuracy of the tree model with all features, and without each group of them in turn.
 
-    ``gain`` is what a group adds: the accuracy with it minus the accuracy without it.
+    ``gain`` is what a group adds: the accuracy with it minus the accuracy without it.  The trees are shallow, so that
+    a group of weak features is not learned by heart.
     """
     lines = grouped_features(spark, data_dir)
     train, hold = lines.where("part = 'train'"), lines.where("part = 'holdout'")
     n_eval, found = hold.count(), {}
     for removed in ("none", *FEATURE_GROUPS):
         features = [c for name, group in FEATURE_GROUPS.items() if name != removed for c in group]
-        found[removed] = len(features), accuracy_of(fit_tree(train, features, rounds=rounds), hold)
+        found[removed] = len(features), accuracy_of(fit_tree(train, features, rounds=rounds, depth=depth), hold)
     every = found["none"][1]
     rows = [(removed, n, n_eval, accuracy, None if accuracy is None else every - accuracy) for removed, (n, accuracy) in found.items()]
     return spark.createDataFrame(rows, "removed string, features int, n_eval long, accuracy double, gain double")

@@ -38,7 +38,7 @@ def test_last_round_is_the_whole_model(spark, sf):
 
 
 def test_feature_groups(spark, sf):
-    rows = {r["removed"]: r for r in feature_group_ablation(spark, sf, rounds=3).collect()}
+    rows = {r["removed"]: r for r in feature_group_ablation(spark, sf).collect()}
     assert {k: r["features"] for k, r in rows.items()} == {"none": 26, "year": 15, "genre": 19, "runtime": 25, "votes": 25, "awards": 25, "text": 25, "credits": 22}
     assert rows["none"]["gain"] == 0 and len({r["n_eval"] for r in rows.values()}) == 1
     assert all(math.isclose(r["gain"], rows["none"]["accuracy"] - r["accuracy"]) for r in rows.values())
