@@ -14,25 +14,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Latin letters that do not decompose into a base letter plus marks, and their spellings.
+# Small Latin letters that stand for several, or that do not decompose, and their spellings.
 FOLD_EXPANSIONS = [
-    ("ß", "ss"), ("ẞ", "SS"),
-    ("œ", "oe"), ("Œ", "OE"),
-    ("æ", "ae"), ("Æ", "AE"), ("ǽ", "ae"), ("Ǽ", "AE"), ("ǣ", "ae"), ("Ǣ", "AE"),
-    ("þ", "th"), ("Þ", "TH"),
+    ("ß", "ss"), ("œ", "oe"), ("æ", "ae"), ("ǽ", "ae"), ("ǣ", "ae"), ("þ", "th"),
+    ("ǆ", "dz"), ("ǳ", "dz"), ("ĳ", "ij"), ("ǉ", "lj"), ("ǌ", "nj"), ("ŉ", "n"),
 ]
-FOLD_SINGLE = [("ð", "d"), ("Ð", "D"), ("ı", "i"), ("ĸ", "k"), ("ŋ", "n"), ("Ŋ", "N"), ("ſ", "s")]
+FOLD_SINGLE = [("ð", "d"), ("ı", "i"), ("ĸ", "k"), ("ŋ", "n"), ("ſ", "s"), ("ẛ", "s"), ("ẜ", "s"), ("ẝ", "s")]
 # A letter's Unicode name tells its base letter where it has a stroke, hook or tail instead of an accent.
-_NAMED = re.compile(r"LATIN (CAPITAL|SMALL) LETTER ([A-Z])(?: WITH .*)?")
+_NAMED = re.compile(r"LATIN SMALL LETTER ([A-Z])(?: WITH .*)?")
 _MARKS = r"(?<=\p{IsLatin})[\u0300-\u036F]+"
 
-# Latin-1 Supplement, Latin Extended-A/B and Latin Extended Additional.
-_LATIN_RANGES = [(0x00C0, 0x0250), (0x1E00, 0x1F00)]
+# From Latin-1 Supplement to IPA Extensions, and Latin Extended Additional, -C and -D.
+_LATIN_RANGES = [(0x00C0, 0x02B0), (0x1E00, 0x1F00), (0x2C60, 0x2C80), (0xA720, 0xA800)]
 
 
 @lru_cache(maxsize=1)
 def fold_table() -> tuple[str, str]:
-    """Source and target strings for ``translate``: each accented Latin letter to its base letter.
+    """Source and target strings for ``translate``: each accented small Latin letter to its base letter.
 
     Generated from the letters' Unicode names, such as "small letter o with stroke".
     """
@@ -42,7 +40,7 @@ def fold_table() -> tuple[str, str]:
             named = _NAMED.fullmatch(unicodedata.name(chr(cp), ""))
             if named:
                 src.append(chr(cp))
-                dst.append(named[2] if named[1] == "CAPITAL" else named[2].lower())
+                dst.append(named[1].lower())
     for ch, base in FOLD_SINGLE:
         src.append(ch)
         dst.append(base)
@@ -52,13 +50,13 @@ def fold_table() -> tuple[str, str]:
 def fold(c: Column | str) -> Column:
     """Accent-free, lower-case text for join keys; other characters stay, NULL stays NULL.
 
-    Folding runs before lower-casing so upper-case accented letters fold too.
+    Each letter is lower-cased by itself first, so a text and its capitals have one key.
     """
-    out = F.regexp_replace(_col(c), _MARKS, "")
+    out = F.regexp_replace(lower_each(c), _MARKS, "")
     for ch, repl in FOLD_EXPANSIONS:
         out = F.replace(out, F.lit(ch), F.lit(repl))
     src, dst = fold_table()
-    return F.lower(F.translate(out, src, dst))
+    return F.translate(out, src, dst)
 
 
 # The fixed character replacements applied to lower-cased titles.

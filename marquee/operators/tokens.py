@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.frequent import join_per_key
 from marquee.operators.keyed import dense_index
 
 PAD, START, END, UNKNOWN = 0, 1, 2, 3
@@ -33,16 +34,17 @@ def token_ids(exploded: DataFrame, vocabulary: DataFrame, head_tokens: int = HEA
     all token rows, so a plain shuffle join on the token would send each of
     them to a single task.  Ids rank words by frequency, so the frequent words
     are exactly the lowest ids.  That head, bounded in rows and token length,
-    is joined by broadcast; only the remaining rare words shuffle, and no word
-    of the tail is more frequent than any word of the head.
+    is joined by broadcast; only the remaining words shuffle.  Those can be frequent too, if they are
+    long or were never seen when the vocabulary was fitted, so they are joined by frequency.
     """
     in_head = (F.col("id") < F.lit(FIRST_WORD_ID + head_tokens)) & (F.length("token") <= F.lit(HEAD_TOKEN_CHARS))
     head = vocabulary.where(in_head).select("token", F.col("id").alias("_head_id"))
     tail = vocabulary.where(~in_head).select("token", "id")
     probed = exploded.join(F.broadcast(head), "token", "left")
     found = probed.where(F.col("_head_id").isNotNull()).withColumnRenamed("_head_id", "id")
-    rest = probed.where(F.col("_head_id").isNull()).drop("_head_id").join(tail, "token", "left")
-    rest = rest.withColumn("id", F.coalesce("id", F.lit(UNKNOWN)))
+    rest = probed.where(F.col("_head_id").isNull()).drop("_head_id")
+    known = rest.select("token").distinct().join(tail, "token", "left").withColumn("id", F.coalesce("id", F.lit(UNKNOWN)))
+    rest = join_per_key(rest, known, "token")
     return found.unionByName(rest)
 
 

@@ -29,7 +29,7 @@ from marquee.operators.splits import hash_folds, hash_parts, hash_subsample, hol
 from marquee.plans.features import TAG_COLUMNS, YEAR_COLUMNS, prepared
 from marquee.plans.services import consolidate_generations
 from marquee.session import scratch_path
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, stored
 
 log = logging.getLogger(__name__)
 
@@ -117,13 +117,13 @@ def text_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("tconst", "split", "score", (F.col("score") > 0.5).cast("int").alias("prediction"))
 
 
-def replica_scores(spark: SparkSession, data_dir: str, replicas: int = 4, fraction: float = REPLICA_FRACTION) -> DataFrame:
-    """(replica, tconst, split, score): replica r fitted on the labelled titles of its seeded subsample."""
-    docs = labelled_docs(spark, data_dir)
-    targets = scoring_docs(spark, data_dir).persist()
+def replica_scores(spark: SparkSession, data_dir: str, replicas: int = 4, fraction: float = REPLICA_FRACTION, max_tokens: int = TEXT_WINDOW) -> DataFrame:
+    """(replica, tconst, split, score): replica r fitted on the labelled titles of its seeded subsample, on the first ``max_tokens`` words."""
+    docs = stored(labelled_docs(spark, data_dir), "labelled-plots")
+    targets = stored(scoring_docs(spark, data_dir), "plots-to-score")
     parts = []
     for r in range(1, replicas + 1):
-        model = fit_text_model(hash_subsample(docs, "tconst", r, fraction))
+        model = fit_text_model(hash_subsample(docs, "tconst", r, fraction), max_tokens)
         parts.append(score(model, targets, "score").select(F.lit(r).alias("replica"), "tconst", "split", "score"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -135,12 +135,12 @@ def model_replicas(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.parquet(out).select(F.col("replica").cast("int").alias("replica"), "tconst", "split", "score")
 
 
-def out_of_fold_scores(docs: DataFrame, folds: int = OOF_FOLDS, seed: int = OOF_SEED) -> DataFrame:
+def out_of_fold_scores(docs: DataFrame, folds: int = OOF_FOLDS, seed: int = OOF_SEED, max_tokens: int = TEXT_WINDOW) -> DataFrame:
     """(tconst, fold, oof_score): each fold scored by a text model fitted on the other folds."""
-    with_fold = hash_folds(docs, "tconst", seed, folds).persist()
+    with_fold = stored(hash_folds(docs, "tconst", seed, folds), "folds-of-plots")
     parts = []
     for f in range(1, folds + 1):
-        model = fit_text_model(with_fold.where(F.col("fold") != f))
+        model = fit_text_model(with_fold.where(F.col("fold") != f), max_tokens)
         held = with_fold.where(F.col("fold") == f)
         parts.append(score(model, held, "oof_score").select("tconst", "fold", "oof_score"))
     return reduce(DataFrame.unionByName, parts)

@@ -25,7 +25,7 @@ def seeded_shuffle(spark: SparkSession, data_dir: str, seed: int = SHUFFLE_SEED)
 
 def holdout_split(spark: SparkSession, data_dir: str, seed: int = SHUFFLE_SEED, fraction: float = HOLDOUT_FRACTION) -> DataFrame:
     """The first floor(0.8 n) titles of the seeded permutation train; the rest are held out."""
-    ordered = seeded_order(_labelled(spark, data_dir).select("tconst"), "tconst", seed).persist()
+    ordered = seeded_order(_labelled(spark, data_dir).select("tconst"), "tconst", seed)
     return holdout_parts(ordered, fraction).select("tconst", "part")
 
 

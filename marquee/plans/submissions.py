@@ -81,7 +81,7 @@ def _write_submission(lines: DataFrame, out_dir: str | None, spark: SparkSession
 
 def baseline_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lines with the baseline's numeric features, NULLs filled with constants."""
-    lines = distinct_lines(read_table(spark, data_dir, "movies")).withColumn("split", split_of())
+    lines = distinct_lines(read_table(spark, data_dir, "movies"), "tconst", "startYear", "endYear", "runtimeMinutes", "numVotes", "label").withColumn("split", split_of())
     titles = lines.select("tconst").distinct()
     box = metadata_records(titles, read_table(spark, data_dir, "record_responses")).select(
         "tconst", number_from_money("boxoffice").alias("boxoffice")
@@ -117,8 +117,8 @@ def stacked_submission(spark: SparkSession, data_dir: str, out_dir: str | None =
     model_fit, feats = prepared(spark, data_dir)
     lines = feature_lines(spark, data_dir, feats)
     docs = labelled_docs(spark, data_dir)
-    oof = out_of_fold_scores(docs).select("tconst", F.col("oof_score").alias("text_score"))
-    full_text = fit_text_model(docs)
+    oof = out_of_fold_scores(docs, max_tokens=SCORED_TOKENS).select("tconst", F.col("oof_score").alias("text_score"))
+    full_text = fit_text_model(docs, SCORED_TOKENS)
     others = score(full_text, scoring_docs(spark, data_dir), "text_score").select("tconst", "split", "text_score")
 
     labelled = labelled_lines(lines).join(oof, "tconst", "left")
@@ -166,7 +166,7 @@ def _tree_line_scores(spark: SparkSession, lines: DataFrame, model_path: str) ->
 def blended_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Four text-model replicas and one tree model blended with weights 0.125 and 0.5, half-to-even rounding."""
     out = out_dir or scratch_path(spark, "blended")
-    replica_scores(spark, data_dir).write.partitionBy("replica").parquet(f"{out}/replica_scores")
+    replica_scores(spark, data_dir, max_tokens=SCORED_TOKENS).write.partitionBy("replica").parquet(f"{out}/replica_scores")
     replicas = spark.read.parquet(f"{out}/replica_scores")
     tree = _tree_line_scores(spark, feature_lines(spark, data_dir), f"{out}/tree_model")
     blended = _materialise(spark, blend_lines(replicas, tree), f"{out}/blend")
@@ -209,13 +209,13 @@ def end_to_end_submission(spark: SparkSession, data_dir: str, out_dir: str | Non
     features = _stage(spark, f"{out}/features", build_features)
 
     def build_replicas():
-        lines = distinct_lines(read_table(spark, data_dir, "movies")).withColumn("split", split_of())
+        lines = distinct_lines(read_table(spark, data_dir, "movies"), "tconst", "label").withColumn("split", split_of())
         labels = labelled_titles(lines)
         docs = labels.join(enrichment, "tconst", "left").select("tconst", "plot", F.col("label").cast("double").alias("y"))
         targets = lines.where(F.col("split") != "train").select("tconst", "split").distinct().join(enrichment, "tconst", "left")
         parts = []
         for r in range(1, 5):
-            model = fit_text_model(hash_subsample(docs, "tconst", r, 0.8))
+            model = fit_text_model(hash_subsample(docs, "tconst", r, 0.8), SCORED_TOKENS)
             parts.append(score(model, targets, "score").select(F.lit(r).alias("replica"), "tconst", "split", "score"))
         return reduce(DataFrame.unionByName, parts)
 

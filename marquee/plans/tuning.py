@@ -16,7 +16,7 @@ from marquee.plans.credit_features import FOLD_SEED, FOLDS, credit_features
 from marquee.plans.features import TAG_COLUMNS, YEAR_COLUMNS
 from marquee.plans.modelling import LINE_ID, TREE_FEATURES, feature_lines, fit_text_model, fit_tree, holdout_assignment, labelled_docs, labelled_lines, out_of_fold_scores
 from marquee.session import scratch_path
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, stored
 
 DEPTHS, LEARNING_RATES = (3, 5), (0.1, 0.3)
 TUNING_FOLDS = 3
@@ -28,13 +28,6 @@ FEATURE_GROUPS = {
 SMALLEST = 1e-15
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the work folder, for the many fits that read it."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def accuracy_of(model: PipelineModel, lines: DataFrame) -> float:
     scored = score(model, lines).select("label", (F.col("probability") > 0.5).alias("prediction"))
     return metrics.accuracy(scored, "label", "prediction").first()["accuracy"]
@@ -47,7 +40,7 @@ def tune_tree_model(spark: SparkSession, data_dir: str, model_dir: str | None =
     labelled lines and saved, with its feature names, in the work folder unless ``model_dir`` is given.
     """
     lines = labelled_lines(feature_lines(spark, data_dir)).select(*LINE_ID, "label", "y", *TREE_FEATURES)
-    lines = _stored(hash_folds(lines, "tconst", TUNING_FOLDS, TUNING_FOLDS), "tuning-lines")
+    lines = stored(hash_folds(lines, "tconst", TUNING_FOLDS, TUNING_FOLDS), "tuning-lines")
     found = []
     for depth, rate in product(DEPTHS, LEARNING_RATES):
         models = {f: fit_tree(lines.where(F.col("fold") != f), rounds=rounds, depth=depth, learning_rate=rate) for f in range(1, TUNING_FOLDS + 1)}
@@ -80,7 +73,7 @@ def losses_by_round(model: PipelineModel, lines: DataFrame, part: str) -> DataFr
 def boosting_round_loss(spark: SparkSession, data_dir: str, rounds: int = 30, depth: int = 5, learning_rate: float = 0.1) -> DataFrame:
     """Loss on the training and the held-out lines, and accuracy on the latter, after each boosting round of the tree model."""
     lines = labelled_lines(feature_lines(spark, data_dir)).join(holdout_assignment(spark, data_dir), "tconst").select(*LINE_ID, "label", "y", "part", *TREE_FEATURES)
-    lines = _stored(lines, "round-lines")
+    lines = stored(lines, "round-lines")
     model = fit_tree(lines.where("part = 'train'"), rounds=rounds, depth=depth, learning_rate=learning_rate)
     losses = losses_by_round(model, lines, "part")
     of_part = lambda part, column: F.max(F.when(F.col("part") == part, F.col(column)))
@@ -96,9 +89,9 @@ def grouped_features(spark: SparkSession, data_dir: str) -> DataFrame:
     The text score and the credit features of a title in the train part come from the other folds of that part, those of a held-out title
     from the whole train part.  A share without titles behind it is the overall share of positive titles in the train part.
     """
-    parts = _stored(holdout_assignment(spark, data_dir), "holdout-parts")
+    parts = stored(holdout_assignment(spark, data_dir), "holdout-parts")
     train = parts.where("part = 'train'").select("tconst")
-    docs = _stored(labelled_docs(spark, data_dir), "labelled-plots")
+    docs = stored(labelled_docs(spark, data_dir), "labelled-plots")
     learned = docs.join(train, "tconst", "left_semi")
     held = score(fit_text_model(learned), docs.join(train, "tconst", "left_anti"), "text_score").select("tconst", "text_score")
     texts = out_of_fold_scores(learned).select("tconst", F.col("oof_score").alias("text_score")).unionByName(held)
@@ -108,7 +101,7 @@ def grouped_features(spark: SparkSession, data_dir: str) -> DataFrame:
     usual = learned.agg(F.avg("y")).first()[0] or 0.0
     credits = credits.fillna(usual, ["writer_rate", "director_rate"])
     lines = labelled_lines(feature_lines(spark, data_dir)).join(parts, "tconst").join(texts, "tconst").join(credits, "tconst")
-    return _stored(lines.select(*LINE_ID, "label", "y", "part", *[c for group in FEATURE_GROUPS.values() for c in group]), "grouped-features")
+    return stored(lines.select(*LINE_ID, "label", "y", "part", *[c for group in FEATURE_GROUPS.values() for c in group]), "grouped-features")
 
 
 def feature_group_ablation(spark: SparkSession, data_dir: str, rounds: int = TUNING_ROUNDS, depth: int = min(DEPTHS)) -> DataFrame:

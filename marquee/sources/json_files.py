@@ -26,12 +26,8 @@ def read_whole_json(spark: SparkSession, path: str, columns: list[str], orient:
     rec = rec.select("_file", F.col("pos").cast("bigint").alias("pos"), *[F.col("r")[c].alias(c) for c in columns])
 
     cols = raw.where(~is_records).select("_file", by_column.alias("m"))
-    first = columns[0]
-    keys = F.map_keys(F.col("m")[first])
-    for c in columns[1:]:
-        keys = F.array_union(keys, F.map_keys(F.col("m")[c]))
-    exploded = cols.select("_file", "m", F.explode(keys).alias("k"))
-    col = exploded.select(
-        "_file", F.col("k").cast("bigint").alias("pos"), *[F.col("m")[c][F.col("k")].alias(c) for c in columns]
-    )
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col("m")[c].alias("cells")) for c in columns])).alias("c")
+    cells = cols.select("_file", cells).select("_file", "c.column", F.explode("c.cells").alias("pos", "value"))
+    found = [F.max(F.when(F.col("column") == c, F.col("value"))).alias(c) for c in columns]
+    col = cells.groupBy("_file", F.col("pos").cast("bigint").alias("pos")).agg(*found)
     return rec.unionByName(col).drop("_file")

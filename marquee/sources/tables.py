@@ -18,6 +18,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from marquee.session import scratch_path
+
 MOVIES = StructType(
     [
         StructField("tconst", StringType()),
@@ -89,6 +91,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new table in the work folder, for steps that read it again and again."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored_by_split(df: DataFrame, path: str) -> DataFrame:
     """``df`` written as a new table at ``path``, partitioned by its ``split``, and read back from there."""
     df.write.partitionBy("split").parquet(path)

@@ -129,3 +129,9 @@ def test_scale_settings_partitions_follow_input_size():
     assert int(mid["spark.sql.shuffle.partitions"]) == -(-10 * 10**12 // (256 << 20))
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert large["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
+
+
+def test_letters_that_stand_for_two_and_capitals_fold(spark):
+    pairs = [("Ǆ ǅ ǆ", "dz dz dz"), ("Ĳssel", "ijssel"), ("ŉ", "n"), ("ΟΔΟΣ", "οδοσ"), ("οδοσ", "οδοσ"), ("İẛ", "is"), ("Ɓ Ⱥ Ɗ", "b a d"), ("ẞæŒ", "ssaeoe")]
+    got = spark.createDataFrame([(a,) for a, _ in pairs], "x string").select("x", fold("x").alias("f"), fold(fold("x")).alias("again")).collect()
+    assert {r["x"]: r["f"] for r in got} == dict(pairs) and all(r["f"] == r["again"] for r in got)
