@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 
 SHINGLE = 5
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 _rng = np.random.default_rng(20240229)
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _BYTE = _rng.integers(1, 2**64, 256, dtype=np.uint64)
@@ -55,7 +55,7 @@ def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(texts: Sequence[str | None]) -> Iterator[slice]:
-    """Slices of about a million characters, so that work space does not grow with the batch."""
+    """Slices of about 260,000 characters, so that work space does not grow with the batch."""
     first, size = 0, 0
     for i, t in enumerate(texts):
         size += len(t or "")
