@@ -1,21 +1,24 @@
 """Prepare a training corpus: from raw documents to packed token sequences.
 
 Each stage takes (spark, docs, data folder) and returns what the next one works on, with the
-columns of ``documents``; the last returns the packed pieces.  ``run`` applies them in order.
+columns of ``documents``; the last returns the packed pieces.  ``run`` applies them in order.  A stage's result is to be
+written before the next one starts, which deletes the working tables behind it.
 """
 
 from __future__ import annotations
 
 import math
+from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import language_id, mixing, near_duplicates, packing, secrets
 from marquee.llm.encoder import read_vocabulary
-from marquee.llm.tables import settled, table, written
+from marquee.llm.tables import settled, stage, table, written
 
 
+@stage
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in one of the learned languages, now their ``lang``; texts the identifier rejects go."""
     model = language_id.fit(docs.where("doc_id is not null"))
@@ -23,6 +26,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return found.where("_found.accepted").withColumn("lang", F.col("_found.lang_pred")).select(docs.columns)
 
 
+@stage
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id.
 
@@ -38,6 +42,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return keyed.join(settled(first_of_groups, "first-of-groups"), "_key", "left_semi").select(docs.columns)
 
 
+@stage
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with every secret in their texts masked and n_chars counted anew."""
     found = secrets.scan_secrets(docs, docs.columns)
@@ -45,6 +50,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return clean.withColumn("text", F.col("_clean")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+@stage
 def weighted_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents the mix takes, repeated as often as it takes them, dealt to output shards and shuffled there.
 
@@ -60,6 +66,7 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return copies.repartition(partitions, "_shard", F.pmod(order, F.lit(parts))).sortWithinPartitions("_shard", order).select(docs.columns)
 
 
+@stage
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token pieces of all documents with their place in sequences of 1024 tokens."""
     return packing.pack_documents(docs, read_vocabulary())
@@ -75,7 +82,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed pieces of all documents in ``data_dir``."""
+    # Stages note their working tables in the context; in one of its own, a run never deletes those of another.
+    return copy_context().run(_in_order, spark, data_dir)
+
+
+def _in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = written(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    for name, step in STAGES[:-1]:
+        docs = written(step(spark, docs, data_dir), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, data_dir)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.session import hadoop_path, scratch_path
 
-# Folders that ``written`` made inside the innermost running ``settled``.
+# Folders that ``written`` made inside the innermost running ``settled`` or stage, and those that the last stage left.
 _passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+_left: ContextVar[tuple[str, ...]] = ContextVar("left", default=())
 
 
 def _note(path: str) -> None:
@@ -18,6 +20,12 @@ def _note(path: str) -> None:
         passing.append(path)
 
 
+def _delete(spark: SparkSession, made: list[str]) -> None:
+    for path in made:
+        folder, files = hadoop_path(spark, path)
+        files.delete(folder, True)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -45,8 +53,28 @@ def settled(make: Callable[[], DataFrame], name: str) -> DataFrame:
         result.write.parquet(path)
     finally:
         _passing.reset(token)
-    for old in passing:
-        folder, files = hadoop_path(spark, old)
-        files.delete(folder, True)
+    _delete(spark, passing)
     _note(path)
     return spark.read.schema(result.schema).parquet(path)
+
+
+def stage(step: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """A step of a row of stages, each working on the written result of the one before.
+
+    When it starts, the working tables of the stage before are deleted, except those that its documents are still read from.
+    """
+
+    @wraps(step)
+    def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        name = lambda path: path.rsplit("/", 1)[-1]
+        read = {part for file in docs.inputFiles() for part in file.split("/")} if _left.get() else set()
+        kept = [path for path in _left.get() if name(path) in read]
+        _delete(spark, [path for path in _left.get() if name(path) not in read])
+        token = _passing.set(kept)
+        try:
+            return step(spark, docs, data_dir)
+        finally:
+            _left.set(tuple(kept))
+            _passing.reset(token)
+
+    return run

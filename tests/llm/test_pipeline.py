@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from marquee.llm.mixing import mix_sources
-from marquee.llm.tables import settled, written
+from marquee.llm.tables import settled, stage, written
 from marquee.session import work_dir
 from tests.conftest import data_dir
 
@@ -32,6 +32,17 @@ def test_tables_on_the_way_are_deleted(spark):
     assert len(left) == 1 and left.pop().startswith("result")
 
 
+def test_stages_delete_what_the_one_before_left(spark):
+    before = folders(spark)
+    step = stage(lambda spark, docs, data_dir: written(docs, "step").where("id > 0"))
+    first = step(spark, spark.range(4), "")
+    second = step(spark, first, "")
+    assert second.count() == 3 and len(folders(spark) - before) == 2, "what is still read stays"
+    result = written(second, "result")
+    assert step(spark, result, "").count() == 3
+    assert sorted(f.split("-")[0] for f in folders(spark) - before) == ["result", "step"]
+
+
 def test_mix_repeats_documents_as_planned(spark):
     rows = [(i % 90, "w " * (i % 9), "en", "abc"[min(i % 10, 2)], 1) for i in range(200)] + [(None, "a b", "en", None, 3), (7, None, None, "a", None)]
     docs = spark.createDataFrame(rows, DOCUMENTS)
