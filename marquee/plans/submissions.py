@@ -28,6 +28,7 @@ from marquee.plans.features import YEAR_COLUMNS, prepared
 from marquee.plans.files import submission_value, write_score_files, write_submission_files
 from marquee.plans.modelling import (
     LINE_ID,
+    SCORED_TOKENS,
     TREE_FEATURES,
     feature_lines,
     fit_text_model,
