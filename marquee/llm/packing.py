@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.encoder import encoder, read_vocabulary
+from marquee.llm.encoder import read_vocabulary, token_ids
 from marquee.llm.tables import table, written
 
 CAPACITY = 1024
@@ -87,11 +87,10 @@ def cut(ids: np.ndarray, capacity: int) -> list[tuple[int, np.ndarray]]:
 
 
 def encode_pieces(batches: Iterator[pd.DataFrame], vocabulary: bytes, capacity: int, with_ids: bool) -> Iterator[pd.DataFrame]:
-    encode = encoder(vocabulary).encode_to_numpy
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            ids = np.append(encode(text or ""), END).astype("<u4")
+            ids = np.append(token_ids(text or "", vocabulary), END).astype("<u4")
             for i, (start, part) in enumerate(cut(ids, capacity)):
                 rows.append((doc_id, i, start, len(part), zlib.crc32(part.tobytes())) + ((part.astype(np.int32),) if with_ids else ()))
         out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + with_ids])

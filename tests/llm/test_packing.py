@@ -19,7 +19,6 @@ def test_pieces_restore_the_documents(spark):
     table = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     got = pack_documents(table, read_vocabulary(), capacity=256, with_ids=True).toPandas()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    plain.encode_special_tokens = True
     for i, text in enumerate(texts):
         parts = got[got["doc_id"] == i].sort_values("piece")
         ids = np.concatenate(parts["ids"].tolist())
