@@ -44,7 +44,8 @@ def token_ids(exploded: DataFrame, vocabulary: DataFrame, head_tokens: int = HEA
     found = probed.where(F.col("_head_id").isNotNull()).withColumnRenamed("_head_id", "id")
     rest = probed.where(F.col("_head_id").isNull()).drop("_head_id")
     known = rest.select("token").distinct().join(tail, "token", "left").withColumn("id", F.coalesce("id", F.lit(UNKNOWN)))
-    rest = join_per_key(rest, known, "token")
+    missing = rest.where("token is null").withColumn("id", F.lit(UNKNOWN))
+    rest = join_per_key(rest.where("token is not null"), known, "token").unionByName(missing)
     return found.unionByName(rest)
 
 
