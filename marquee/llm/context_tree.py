@@ -4,13 +4,19 @@ Each byte is eight binary decisions.  For a decision, every context (the last 0
 bytes) that was seen in training has counts of zeros and ones, and the
 Krichevsky-Trofimov estimate from them.  Whether to trust a context's own estimate or
 those of the longer contexts is weighted by how well either would have coded the training text.
+
+Contexts that end in the same ``SHARED`` bytes are a family.  A family's part of the tree can be
+built and read without any other; only the few shortest contexts above are common to all.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 DEPTH = 4
+SHARED = 2
 SLOTS = 21
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -42,97 +48,106 @@ def grams(data: np.ndarray) -> np.ndarray:
     return out
 
 
-class ContextTree:
-    """A model from ``counts``: for each depth the numbers of context and byte, sorted, and how often each was seen."""
-
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
-        self.nodes: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        below: tuple[np.ndarray, np.ndarray] | None = None
-        for depth in reversed(range(len(counts))):
-            keys, n = counts[depth]
-            node, ones, total = self._decisions(keys, n)
-            zeros = total - ones
-            own = log_gamma(ones + 0.5) + log_gamma(zeros + 0.5) - log_gamma(total + 1.0) - np.log(np.pi)
-            if below is None:
-                weighted, stop = own, np.ones(len(node))
-            else:
-                longer, has = np.zeros(len(node)), np.zeros(len(node), dtype=bool)
-                # A node's longer contexts differ from it in their first byte only.
-                parent = below[0] & np.uint64((1 << 8 * (depth + 1)) - 1)
-                at = np.minimum(np.searchsorted(node, parent), max(0, len(node) - 1))
-                found = node[at] == parent if len(node) else np.zeros(0, dtype=bool)
-                np.add.at(longer, at[found], below[1][found])
-                has[at[found]] = True
-                both = np.logaddexp(own, longer) - np.log(2)
-                weighted = np.where(has, both, own)
-                stop = np.where(has, np.exp(own - np.log(2) - both), 1.0)
-            below = (node, weighted)
-            self.nodes.insert(0, (node, stop.astype(np.float32), ((ones + 0.5) / (total + 1.0)).astype(np.float32)))
-        self.known = counts[-1][0]
-        self.cost = self._path(self.known).astype(np.float32)
+class Level(NamedTuple):
+    """The decisions taken after contexts of one length, sorted by ``node``: the context, then the byte's leading bits after a marking one."""
+
+    node: np.ndarray
+    ones: np.ndarray
+    total: np.ndarray
+    weighted: np.ndarray
+    stop: np.ndarray
+
+
+def weigh(node: np.ndarray, ones: np.ndarray, total: np.ndarray, longer: np.ndarray | None) -> Level:
+    """A level from its counts and the summed weighted log probabilities of the ``longer`` contexts, if there are any."""
+    zeros = total - ones
+    own = log_gamma(ones + 0.5) + log_gamma(zeros + 0.5) - log_gamma(total + 1.0) - np.log(np.pi)
+    if longer is None:
+        return Level(node, ones, total, own, np.ones(len(node)))
+    both = np.logaddexp(own, longer) - np.log(2)
+    return Level(node, ones, total, both, np.exp(own - np.log(2) - both))
+
+
+def longest(keys: np.ndarray, n: np.ndarray) -> Level:
+    """The level of the longest contexts, from sorted numbers of context and byte and how often each was seen."""
+    context, byte = keys & ~np.uint64(255), keys & np.uint64(255)
+    nodes, ones, totals = [], [], []
+    for bits in range(8):
+        node = context | (np.uint64(1 << bits) | (byte >> np.uint64(8 - bits)))
+        first = np.flatnonzero(np.concatenate((node[:1] == node[:1], node[1:] != node[:-1])))
+        bit = (byte >> np.uint64(7 - bits)) & np.uint64(1)
+        nodes.append(node[first])
+        ones.append(np.add.reduceat(n * bit, first) if len(first) else np.zeros(0))
+        totals.append(np.add.reduceat(n, first) if len(first) else np.zeros(0))
+    node = np.concatenate(nodes)
+    order = np.argsort(node)
+    return weigh(node[order], np.concatenate(ones)[order].astype(float), np.concatenate(totals)[order].astype(float), None)
+
+
+def shorter(level: Level, depth: int) -> Level:
+    """The level of contexts of ``depth`` bytes, from that of contexts one byte longer."""
+    node, at = np.unique(level.node & np.uint64((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+    add = lambda values: np.bincount(at, values, len(node))
+    return weigh(node, add(level.ones), add(level.total), add(level.weighted))
+
+
+def levels(level: Level, depth: int, until: int) -> list[Level]:
+    """``level``, of contexts of ``depth`` bytes, and all shorter ones down to ``until`` bytes; the shortest first."""
+    out = [level]
+    while depth > until:
+        depth -= 1
+        out.insert(0, shorter(out[0], depth))
+    return out
+
+
+def costs(tree: list[Level], keys: np.ndarray) -> np.ndarray:
+    """log10 probability of each byte after its context, decision by decision; ``tree`` has a level for every length."""
+    out = np.zeros(len(keys))
+    byte = keys & np.uint64(255)
+    for bits in range(8):
+        bit = (byte >> np.uint64(7 - bits)) & np.uint64(1)
+        one, trust = np.zeros(len(keys)), np.ones(len(keys))
+        last = np.full(len(keys), 0.5)
+        for depth, level in enumerate(tree):
+            if not len(level.node):
+                continue
+            context = keys & np.uint64((1 << 8 * (depth + 1)) - 1) & ~np.uint64(255)
+            want = context | (np.uint64(1 << bits) | (byte >> np.uint64(8 - bits)))
+            at = np.minimum(np.searchsorted(level.node, want), len(level.node) - 1)
+            seen = level.node[at] == want
+            p = (level.ones[at] + 0.5) / (level.total[at] + 1.0)
+            # Where a context was not seen, the next shorter one has the last word.
+            last = np.where(seen, p, last)
+            one += np.where(seen, trust * level.stop[at] * p, 0)
+            trust = np.where(seen, trust * (1 - level.stop[at]), trust)
+        one += trust * last
+        out += np.log10(np.clip(np.where(bit == 1, one, 1 - one), 1e-12, 1))
+    return out
+
+
+class Prices:
+    """The costs of many bytes in context, by sorted ``keys``, laid out for looking up whole texts."""
+
+    def __init__(self, keys: np.ndarray, cost: np.ndarray):
+        self.keys, self.cost = keys, cost
         self.slots = np.full(1 << SLOTS, np.iinfo(np.uint64).max, dtype=np.uint64)
-        self.slot_cost = np.zeros(1 << SLOTS, dtype=np.float32)
-        order = np.argsort(counts[-1][1], kind="stable")  # the most frequent is written last and stays
-        slot = self._slot(self.known[order])
-        self.slots[slot] = self.known[order]
-        self.slot_cost[slot] = np.where(self.slots[slot] == self.known[order], self.cost[order], self.slot_cost[slot])
+        self.slot_cost = np.zeros(1 << SLOTS)
+        slot, first = np.unique(self._slot(keys), return_index=True)
+        self.slots[slot], self.slot_cost[slot] = keys[first], cost[first]
 
     @staticmethod
     def _slot(keys: np.ndarray) -> np.ndarray:
         return (keys * _SPREAD) >> np.uint64(64 - SLOTS)
 
-    @staticmethod
-    def _decisions(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Nodes (context and leading bits of the byte, after a marking one), with ones and all decisions taken there."""
-        context, byte = keys & ~np.uint64(255), keys & np.uint64(255)
-        nodes, ones, totals = [], [], []
-        for level in range(8):
-            node = context | (np.uint64(1 << level) | (byte >> np.uint64(8 - level)))
-            first = np.flatnonzero(np.concatenate((node[:1] == node[:1], node[1:] != node[:-1])))
-            bit = (byte >> np.uint64(7 - level)) & np.uint64(1)
-            nodes.append(node[first])
-            ones.append(np.add.reduceat(n * bit, first) if len(first) else np.zeros(0))
-            totals.append(np.add.reduceat(n, first) if len(first) else np.zeros(0))
-        node = np.concatenate(nodes)
-        order = np.argsort(node)
-        return node[order], np.concatenate(ones)[order].astype(float), np.concatenate(totals)[order].astype(float)
-
-    def _path(self, keys: np.ndarray) -> np.ndarray:
-        """log10 probability of each byte after its context, decision by decision."""
-        out = np.zeros(len(keys))
-        byte = keys & np.uint64(255)
-        for level in range(8):
-            bit = (byte >> np.uint64(7 - level)) & np.uint64(1)
-            one, trust = np.zeros(len(keys)), np.ones(len(keys))
-            last = np.full(len(keys), 0.5)
-            for depth, (node, stop, p) in enumerate(self.nodes):
-                context = keys & np.uint64((1 << 8 * (depth + 1)) - 1) & ~np.uint64(255)
-                want = context | (np.uint64(1 << level) | (byte >> np.uint64(8 - level)))
-                if not len(node):
-                    continue
-                at = np.minimum(np.searchsorted(node, want), len(node) - 1)
-                seen = node[at] == want
-                # Where a context was not seen, the next shorter one has the last word.
-                last = np.where(seen, p[at], last)
-                one += np.where(seen, trust * stop[at] * p[at], 0)
-                trust = np.where(seen, trust * (1 - stop[at]), trust)
-            one += trust * last
-            out += np.log10(np.clip(np.where(bit == 1, one, 1 - one), 1e-12, 1))
-        return out
-
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        """log10 probability of each text and its end."""
-        data, begin, end = text_bytes(texts)
-        keys = grams(data)
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of each of ``keys``, 0 where it is not known, and the places of those."""
         slot = self._slot(keys)
-        cost = self.slot_cost[slot].astype(np.float64)
-        missed = np.flatnonzero(self.slots[slot] != keys)
-        new, where = np.unique(keys[missed], return_inverse=True)
-        at = np.minimum(np.searchsorted(self.known, new), max(0, len(self.known) - 1))
-        known = self.known[at] == new if len(self.known) else np.zeros(len(new), dtype=bool)
-        price = np.zeros(len(new))
-        price[known] = self.cost[at[known]]
-        price[~known] = self._path(new[~known])
-        cost[missed] = price[where]
-        sums = np.concatenate(([0.0], np.cumsum(cost)))
-        return sums[end - DEPTH] - sums[begin - DEPTH]
+        hit = self.slots[slot] == keys
+        cost = np.where(hit, self.slot_cost[slot], 0.0)
+        missed = np.flatnonzero(~hit)
+        if not len(self.keys):
+            return cost, missed
+        at = np.minimum(np.searchsorted(self.keys, keys[missed]), len(self.keys) - 1)
+        known = self.keys[at] == keys[missed]
+        cost[missed[known]] = self.cost[at[known]]
+        return cost, missed[~known]

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from marquee.llm.context_tree import DEPTH, ContextTree, grams, text_bytes
+from marquee.llm.context_tree import DEPTH, costs, grams, levels, longest, text_bytes
 from marquee.llm.language_id import fit, predict
 from marquee.llm.quality import judge_quality
 from marquee.llm.scoring import score_texts
@@ -33,15 +33,62 @@ def test_held_out_languages_are_told_apart(spark):
 
 
 def test_byte_probabilities_add_up_to_one():
-    data, begin, end = text_bytes(["abracadabra", "abc", "", "bad\x00"])
-    keys = grams(data)
-    counts = [np.unique(keys & np.uint64((1 << 8 * (d + 1)) - 1), return_counts=True) for d in range(DEPTH + 1)]
-    tree = ContextTree(counts)
+    keys = grams(text_bytes(["abracadabra", "abc", "", "bad\x00"])[0])
+    tree = levels(longest(*np.unique(keys, return_counts=True)), DEPTH, 0)
     for context in (b"abra", b"zzzz", b"\0\0\0\0"):
         every = (np.uint64(int.from_bytes(context, "big")) << np.uint64(8)) | np.arange(256, dtype=np.uint64)
-        assert math.isclose((10 ** tree._path(every)).sum(), 1, rel_tol=1e-4)
-    one, two, none = tree.score(["abra", "qqqq", None])
-    assert two < one < 0 and none < 0
+        assert math.isclose((10 ** costs(tree, every)).sum(), 1, rel_tol=1e-4)
+
+
+def plain_tree_scores(texts, learned):
+    """Scores of ``texts`` by a context tree of dictionaries, built decision by decision."""
+    coded = lambda t: bytes(DEPTH) + "".join(c.lower() if c.isascii() else c for c in t or "").encode() + b"\0"
+    steps = lambda data: [(data[i - DEPTH : i], f"{data[i]:08b}", k) for i in range(DEPTH, len(data)) for k in range(8)]
+    seen, longer = {}, {}
+    for t in learned:
+        for context, bits, k in steps(coded(t)):
+            for d in range(DEPTH + 1):
+                node = (context[DEPTH - d :], bits[:k])
+                seen.setdefault(node, [0, 0])[int(bits[k])] += 1
+                if d < DEPTH:
+                    longer.setdefault(node, set()).add((context[DEPTH - d - 1 :], bits[:k]))
+    own = lambda n: math.lgamma(n[0] + 0.5) + math.lgamma(n[1] + 0.5) - math.lgamma(sum(n) + 1) - math.log(math.pi)
+    weighted, stop = {}, {}
+    for node in sorted(seen, key=lambda x: -len(x[0])):
+        alone = own(seen[node])
+        if node not in longer:
+            weighted[node], stop[node] = alone, 1
+            continue
+        rest = sum(weighted[x] for x in longer[node])
+        weighted[node] = np.logaddexp(alone, rest) - math.log(2)
+        stop[node] = math.exp(alone - math.log(2) - weighted[node])
+    out = []
+    for t in texts:
+        score = 0
+        for context, bits, k in steps(coded(t)):
+            p, trust, last = 0, 1, 0.5
+            for d in range(DEPTH + 1):
+                node = (context[DEPTH - d :], bits[:k])
+                if node in seen:
+                    last = (seen[node][int(bits[k])] + 0.5) / (sum(seen[node]) + 1)
+                    p += trust * stop[node] * last
+                    trust *= 1 - stop[node]
+            score += math.log10(p + trust * last)
+        out.append(score)
+    return out
+
+
+def test_scores_are_those_of_a_plain_context_tree(spark):
+    rng = random.Random(8)
+    rows = [(i, text(rng, lang, rng.randrange(1, 60)), "clash") for i in range(60) for lang in [sorted(SYLLABLES)[i % 3]]]
+    rows += [(60, None, ""), (61, "", ""), (62, "ZZ unseen \U0001f600", ""), (63, "one word", ""), (63, "one word", "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, score string")
+    want = plain_tree_scores([r[1] for r in rows], [r[1] for r in rows if r[0] % 5 != 2])
+    for frequent in (0, 40, 1 << 18):
+        got = score_texts(table, F.col("doc_id") % 5 != 2, ["doc_id"], frequent).collect()
+        assert len(got) == len(rows)
+        found = {r["row"]["doc_id"]: r["score"] for r in got}
+        assert all(math.isclose(found[r[0]], w, rel_tol=1e-6) for r, w in zip(rows, want))
 
 
 def test_base_scores_are_those_of_plain_counts(spark):
