@@ -1,12 +1,13 @@
 """Secrets, licences, page texts and similar vectors; all credentials and pages here are made up for the tests."""
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from marquee.llm.licenses import TEXTS, scan_licences
-from marquee.llm.page_text import extract_text
+from marquee.llm.page_text import extract_text, parse
 from marquee.llm.secrets import KINDS, redacted, scan_secrets
 from marquee.llm.similar_vectors import link_vectors
 
@@ -72,6 +73,36 @@ def test_page_texts(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
 
 
+def test_main_slot_of_pages(spark):
+    story = "<div>Site name</div><div>All our pages</div><div><p>A long story number {0} is told here.</div><article><a href='/{0}'>Teaser {0}</a></article>"
+    pages = [(i, f"http://blog/{i}", story.format(i), f"A long story number {i} is told here.") for i in range(5)]
+    pages += [(10 + i, "http://copies/1", "<div>One page</div><p>stored three times", "One page\n\nstored three times") for i in range(3)]
+    odd = [
+        ("<article><p class='ad'>Buy<p>Story one<p>Story two</article>", "Story one\n\nStory two"),
+        ("<article><ul><li class=share>Share<li>One<ul><li class=ad>Buy</ul><li>Two</ul>end</article>", "One\n\nTwo\n\nend"),
+        ("<article><div class=ad><p>Buy</div>Text <span class=ad>buy <b>now</b></span>goes <b>on</b></article>", "Text goes on"),
+        ("<article><b><p>bold</b> text<p title=it's>next</p></div></article>", "bold text\n\nnext"),
+        ("<article><table><tr><td class=ad>Buy<td>Cell<tr><td>Next</table></article>", "Cell\n\nNext"),
+        ("<article>1 < 2 and <i>so</i> on <b", "1 < 2 and so on"), ("<aside>only a note</aside>", ""), (" \n ", ""),
+    ]
+    pages += [(20 + i, f"http://odd{i}", html, text) for i, (html, text) in enumerate(odd)]
+    pages += [(40, "http://long", "<article>" + "<p>word</p>" * 50_000, "\n\n".join(["word"] * 50_000))]
+    table = spark.createDataFrame([(*p[:3], "clash") for p in pages], "page_id long, url string, html string, text string")
+    got = {r["page_id"]: r["text"] for r in extract_text(table).collect()}
+    assert got == {p[0]: p[3] for p in pages}
+    assert extract_text(table.limit(0)).count() == 0
+
+
+def test_time_for_broken_markup_grows_with_its_length():
+    def seconds(html):
+        start = time.process_time()
+        parse(html)
+        return time.process_time() - start
+
+    for piece in ("<a ", "<!a ", '<a b="', "<div>", "<li><div>", "</p>", "<title>", "<p><b>"):
+        assert seconds(piece * 200_000) < 50 * seconds(piece * 20_000) + 0.5
+
+
 def test_similar_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(3)
     rows = [rng.normal(size=16) for _ in range(150)]
