@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.tables import written
 
+UNKNOWN = "unknown"
 LEAST_COSINE = 0.5
 PASSAGE = r"(?i)\b(licen[sc]e|licen[sc]ed|spdx|copyright|copying|all rights reserved|public domain)\b"
 LICENCE_FILE = r"(?i)^(un)?(licen[sc]e|copying|copyright)([-_.].*)?$"
@@ -104,6 +105,10 @@ def templates() -> list[tuple[str, set[str]]]:
     return [*full.items(), *variants, *[(name, words(text)) for name, text in HEADERS + NOTICES if name != "Proprietary"]]
 
 
+def in_licence_file(path: Column) -> Column:
+    return F.regexp_extract(path, r"([^/]*)$", 1).rlike(LICENCE_FILE)
+
+
 def block(path: Column, text: Column) -> Column:
     """What may hold a whole licence or header: the comment a text begins with, or else all of it; null if it speaks of no grant."""
     start = F.regexp_replace(text, r"^\s+", "")
@@ -114,7 +119,7 @@ def block(path: Column, text: Column) -> Column:
         .when(start.rlike("^(#|//|--|;|%)"), until(r"\n(?!\s*(#|//|--|;|%))"))
         .otherwise(text)
     )
-    whole = F.when(F.coalesce(F.regexp_extract(path, r"([^/]*)$", 1).rlike(LICENCE_FILE), F.lit(False)), text).otherwise(header)
+    whole = F.when(F.coalesce(in_licence_file(path), F.lit(False)), text).otherwise(header)
     return F.when(whole.rlike(GRANT), F.regexp_replace(whole, HOLDER, ""))
 
 
@@ -149,11 +154,12 @@ def licence_of_texts(files: DataFrame) -> DataFrame:
     """``files`` (file_id, path, text) with own_license and score.
 
     The template most like the whole block decides, or else the notice most like one of the text's passages.  That all rights are
-    reserved counts only where no licence is named.
+    reserved counts only where no licence is named.  A licence file that is like no template has an unknown licence.
     """
     spark = files.sparkSession
-    marked = files.select("file_id", "path", passages(F.col("text")).alias("passages"), block(F.col("path"), F.col("text")).alias("_block"))
-    marked = written(marked.select("file_id", "path", "passages", F.md5("_block").alias("block"), F.when(F.col("_block").isNotNull(), terms(F.col("_block"))).alias("terms")), "licence-passages")
+    told = F.coalesce(in_licence_file(F.col("path")) & F.col("text").rlike(r"\S"), F.lit(False)).alias("told")
+    marked = files.select("file_id", "path", told, passages(F.col("text")).alias("passages"), block(F.col("path"), F.col("text")).alias("_block"))
+    marked = written(marked.select("file_id", "path", "told", "passages", F.md5("_block").alias("block"), F.when(F.col("_block").isNotNull(), terms(F.col("_block"))).alias("terms")), "licence-passages")
     # Only the notices' own words need a corpus weight, a few dozen; any other word weighs as much as one never seen.
     notices = spark.createDataFrame([(i, *n) for i, n in enumerate(NOTICES)], "no int, license string, notice string").select("no", "license", terms(F.col("notice")).alias("terms"))
     known = notices.select(F.explode("terms").alias("term")).distinct()
@@ -175,17 +181,19 @@ def licence_of_texts(files: DataFrame) -> DataFrame:
     named = lambda score, licence: (score >= LEAST_COSINE) & (licence != "Proprietary")
     alike = lambda p, n: F.struct(named(_cosine(p, n), n["license"]).alias("named"), _cosine(p, n).alias("score"), n["license"].alias("license"))
     likeness = F.flatten(F.transform(weighed, lambda p: F.transform("notices", lambda n: alike(p, n))))
-    found = found.select("file_id", "path", "block", F.array_max(likeness).alias("best"))
+    found = found.select("file_id", "path", "told", "block", F.array_max(likeness).alias("best"))
     sure = F.col("best.score") >= LEAST_COSINE
-    found = found.select("file_id", "path", "block", F.when(sure, F.col("best.license")).alias("own_license"), F.when(sure, F.col("best.score")).alias("score"))
-    none = marked.where(F.size("passages") == 0).select("file_id", "path", "block", F.lit(None).cast("string").alias("own_license"), F.lit(None).cast("double").alias("score"))
+    found = found.select("file_id", "path", "told", "block", F.when(sure, F.col("best.license")).alias("own_license"), F.when(sure, F.col("best.score")).alias("score"))
+    none = marked.where(F.size("passages") == 0).select("file_id", "path", "told", "block", F.lit(None).cast("string").alias("own_license"), F.lit(None).cast("double").alias("score"))
     lines = found.unionByName(none)
 
     blocks = marked.where("block is not null").groupBy("block").agg(F.first("terms").alias("terms"))
     whole = written(licence_of_blocks(blocks), "licence-blocks").select("block", F.col("license").alias("_license"), F.col("score").alias("_score"))
     decided = lines.where("block is not null").join(whole, "block", "left")
-    decided = decided.select("file_id", "path", F.coalesce("_license", "own_license").alias("own_license"), F.coalesce("_score", "score").alias("score"))
-    return decided.unionByName(lines.where("block is null").drop("block"))
+    decided = decided.select("file_id", "path", "told", F.coalesce("_license", "own_license").alias("own_license"), F.coalesce("_score", "score").alias("score"))
+    decided = decided.unionByName(lines.where("block is null").drop("block"))
+    own = F.coalesce("own_license", F.when(F.col("told"), F.lit(UNKNOWN)))
+    return decided.select("file_id", "path", own.alias("own_license"), "score")
 
 
 def scan_licences(files: DataFrame) -> DataFrame:
@@ -193,12 +201,12 @@ def scan_licences(files: DataFrame) -> DataFrame:
 
     inherited_from names the directory whose licence file decides, and is null for a file's own notice.  A
     file without either, or with a null path and no notice, has a null license.  Of several licence files in a directory the surest counts.
+    A licence file with text that is like no known licence has the license ``unknown``, and so do the files that it is nearest to.  Repeated rows stay.
     """
     own = written(licence_of_texts(files), "own-licences")
     directory = F.regexp_replace(F.regexp_replace("path", r"^/+", ""), r"/*[^/]*$", "")
     own = own.withColumn("directory", directory)
-    is_licence = F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENCE_FILE)
-    licensed = own.where(is_licence & F.col("own_license").isNotNull())
+    licensed = own.where(in_licence_file(F.col("path")) & F.col("own_license").isNotNull())
     licensed = licensed.groupBy(F.col("directory").alias("above")).agg(F.max(F.struct("score", "own_license")).alias("best"))
     # The directories above each distinct directory, itself included, joined with those that have a licence.
     steps = F.split("directory", "/+")
