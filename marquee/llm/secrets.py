@@ -2,10 +2,10 @@
 
 Plain patterns find what is written as a secret: an assignment to a telling name, a
 cloud access key, a long hexadecimal number.  Everything else is found by how it looks:
-a random string is one that passes tests of randomness for the encoding it is written in
-(its characters are used evenly, neighbours do not depend on each other) and mixes
-capitals, small letters and digits far more often than written language or names do.  The last test gives the
-p-value; how small it must be follows from all candidates of the corpus together, so
+a random string passes tests of randomness for the encoding it is written in (its
+characters are used evenly, neighbours do not depend on each other), and is unlike written
+language: letters follow each other that rarely do so in the words of the corpus, or capitals, small letters and digits
+mix far more often.  The chance of either in written language gives the p-value; how small it must be follows from all candidates of the corpus together, so
 that the share of false findings stays below a chosen rate.  Longer strings weigh more.
 """
 
@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.shingles import chunks
 from marquee.llm.tables import table, written
 
 KINDS = ("assign", "access", "hex", "random")
@@ -32,10 +33,18 @@ TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 ENCODINGS = {
     "hex": "0123456789abcdef",
     "HEX": "0123456789ABCDEF",
+    "small letters": "abcdefghijklmnopqrstuvwxyz",
+    "capitals": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base36 small": "0123456789abcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=",
 }
+SIGNS = ENCODINGS["base64"][:62]
+_SIGN = np.full(256, len(SIGNS), dtype=np.int64)
+_SIGN[np.frombuffer(SIGNS.encode(), dtype=np.uint8)] = np.arange(len(SIGNS))
+LEAST_LENGTH = 20
+# The share of letters in written language that follow no habit, as in names and abbreviations.
+FREE = 0.1
 NATURAL_CHANGES = 0.06
 FALSE_RATE = 1e-3
 LEAST_P = 1e-3
@@ -55,14 +64,55 @@ def normal_p(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
-def evidence(token: str) -> float:
+def count_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often each letter or digit follows another in words too short to be tested themselves."""
+    size = len(SIGNS)
+    for batch in batches:
+        texts, counts = batch["text"].tolist(), np.zeros(size * size, dtype=np.int64)
+        for part in chunks(texts):
+            sign = _SIGN[np.frombuffer("\n".join(t or "" for t in texts[part]).encode("utf-8", "surrogatepass") + b"\n", dtype=np.uint8)]
+            ends = np.flatnonzero(sign == size)
+            length = np.diff(ends, prepend=-1)
+            short = np.repeat(length <= LEAST_LENGTH, length)
+            both = (sign[:-1] < size) & (sign[1:] < size) & short[:-1]
+            counts += np.bincount(sign[:-1][both] * size + sign[1:][both], minlength=size * size)
+        pair = np.flatnonzero(counts)
+        yield pd.DataFrame({"pair": pair, "n": counts[pair]})
+
+
+def habits(documents: DataFrame) -> np.ndarray:
+    """For each letter or digit, the shares of those that follow it in the corpus; rows of NaN for those never followed."""
+    rows = documents.select("text").mapInPandas(count_neighbours, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
+    counts = np.zeros(len(SIGNS) ** 2)
+    counts[[r["pair"] for r in rows]] = [r["n"] for r in rows]
+    counts = counts.reshape(len(SIGNS), -1)
+    total = counts.sum(axis=1, keepdims=True)
+    return np.where(total > 0, counts / np.maximum(total, 1), np.nan)
+
+
+def neighbour_p(token: str, alphabet: str, follows: np.ndarray) -> float:
+    """A bound on the chance that written language looks so much more like a random string than like itself.
+
+    It is the likelihood of the string's neighbours in written language over that in a random string; in written
+    language, that ratio is below p with a chance of at most p.
+    """
+    sign = _SIGN[np.frombuffer(token.encode(), dtype=np.uint8)]
+    both = (sign[:-1] < len(SIGNS)) & (sign[1:] < len(SIGNS))
+    even = 1 / sum(c.isalnum() for c in alphabet)
+    share = follows[sign[:-1][both], sign[1:][both]]
+    ratio = np.where(np.isnan(share), 1.0, (1 - FREE) * share / even + FREE)
+    return float(min(1.0, max(1e-300, math.exp(max(-690.0, min(0.0, np.log(ratio).sum()))))))
+
+
+def evidence(token: str, follows: np.ndarray) -> float:
     """How strongly a string looks random: minus the logarithm of its weighted p-value, or 0 if it fails a test."""
     kinds = [c.isdigit() + 2 * c.isupper() for c in token if c.isalnum()]
     changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
     n = len(token)
-    if changes < 3:
-        return 0.0
     alphabet = next(a for a in ENCODINGS.values() if set(token) <= set(a))
+    p = min(1.0, 2 * min(change_p(max(0, len(kinds) - 1), changes), neighbour_p(token, alphabet, follows)))
+    if p == 1:
+        return 0.0
     code = np.array([alphabet.index(c) for c in token], dtype=float)
     # Even use of the alphabet, as the chi-squared statistic's distance from its mean.
     expected = n / len(alphabet)
@@ -78,7 +128,7 @@ def evidence(token: str) -> float:
     serial = math.sqrt(n) * (centred[1:] * centred[:-1]).sum() / max(1e-9, (centred**2).sum())
     if min(normal_p(even), normal_p(runs), normal_p(serial)) < LEAST_P:
         return 0.0
-    return max(0.0, -math.log10(change_p(len(kinds) - 1, changes)) + math.log10(min(n, 64) / 32))
+    return max(0.0, -math.log10(p) + math.log10(min(n, 64) / 32))
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -92,7 +142,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def look(text: Column) -> Column:
+def look(text: Column, follows: np.ndarray) -> Column:
     """A struct of the plain findings (base) and of all tested strings with their evidence."""
 
     @F.pandas_udf("base array<struct<start: int, kind: int, end: int>>, tested array<struct<start: int, end: int, evidence: double>>")
@@ -101,7 +151,7 @@ def look(text: Column) -> Column:
             base, tested = [], []
             for text in texts:
                 base.append([{"start": s, "kind": k, "end": e} for s, k, e in base_spans(text or "")])
-                tested.append([{"start": m.start(), "end": m.end(), "evidence": evidence(m[0])} for m in TOKEN.finditer(text or "")])
+                tested.append([{"start": m.start(), "end": m.end(), "evidence": evidence(m[0], follows)} for m in TOKEN.finditer(text or "")])
             yield pd.DataFrame({"base": base, "tested": tested})
 
     return looked(text)
@@ -133,9 +183,10 @@ def scan_secrets(documents: DataFrame, keep: list[str], rate: float = FALSE_RATE
 
     ``base`` holds what the plain patterns find, ``spans`` also the random strings: structs of start,
     kind (a place in ``KINDS``) and end, in characters, the end exclusive.  A random string that
-    touches a plain finding is not reported again.  A null or empty text holds none.
+    touches a plain finding is not reported again.  A null or empty text holds none.  Repeated rows get equal
+    findings, and each counts for what is usual in the corpus.
     """
-    looked = written(documents.select(F.struct(*keep).alias("row"), look(F.col("text")).alias("found")), "secrets")
+    looked = written(documents.select(F.struct(*keep).alias("row"), look(F.col("text"), habits(documents)).alias("found")), "secrets")
     least = least_evidence(looked.select(F.explode("found.tested").alias("t")).select("t.evidence"), rate)
     free = lambda t: ~F.exists("found.base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
     chosen = F.filter("found.tested", lambda t: (t["evidence"] >= F.lit(least)) & free(t))

@@ -35,6 +35,23 @@ def test_secrets_are_found_and_masked(spark):
     assert scan_secrets(table.limit(0), ["doc_id"]).count() == 0
 
 
+def test_random_keys_in_one_case_are_told_from_words(spark):
+    rng = random.Random(3)
+    small, capitals = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    words = "the of and station river mountain letters written reading another garden winter summer people because thought country question".split()
+    prose = [" ".join(rng.choice(words) for _ in range(200)) for _ in range(100)]
+    prose += [" ".join(rng.choice(words) for _ in range(200)).upper() for _ in range(20)]
+    # Invented keys.
+    keys = ["".join(rng.choice(letters) for _ in range(40)) for letters in (small, capitals) for _ in range(30)]
+    long_words = ["".join(rng.choice(words) for _ in range(6)) for _ in range(60)] + ["-".join(words), "_".join(words[:6]), "/".join(words), "".join(map(str.title, words[:6])), "z" * 50, "=" * 30]
+    texts = prose + [f"see {k} here" for k in keys] + [f"see {w} here" for w in long_words] + ["x" * 1_000_000]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["row"]["doc_id"] for r in scan_secrets(table, ["doc_id"]).where(F.size("spans") > 0).collect()}
+    first = len(prose)
+    assert len(found & set(range(first, first + len(keys)))) >= 0.95 * len(keys)
+    assert not found - set(range(first, first + len(keys)))
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [
         (1, "a/LICENSE", "Some words.\nReleased under the MIT License."), (2, "a/b/c/x.py", "code"), (3, "a/b/COPYING.txt", "Licensed under the Apache License, Version 2.0."),
@@ -46,6 +63,17 @@ def test_licences_are_found_and_inherited(spark):
     assert {r["file_id"]: (r["license"], r["inherited_from"]) for r in got} == want
 
 
+def test_an_unknown_licence_file_ends_inheritance(spark):
+    files = [
+        (1, "LICENSE", "Released under the MIT License.", "x"), (2, "vendor/LICENSE", "You may look at this code, but never run or copy it.", "x"), (3, "vendor/a.py", "code", "x"),
+        (4, "vendor/deep/b.py", None, "x"), (5, "other/LICENSE", " ", "x"), (6, "other/c.py", "", "x"), (7, "vendor/own.py", "# Released under the MIT License.", "x"), (8, "long.py", "word " * 200_000, "x"),
+    ]
+    table = spark.createDataFrame(files, "file_id long, path string, text string, license string")
+    got = {r["file_id"]: (r["license"], r["inherited_from"]) for r in scan_licences(table).collect()}
+    assert got == {1: ("MIT", None), 2: ("unknown", None), 3: ("unknown", "vendor"), 4: ("unknown", "vendor"), 5: ("MIT", ""), 6: ("MIT", ""), 7: ("MIT", None), 8: ("MIT", "")}
+    assert scan_licences(table.limit(0)).count() == 0
+
+
 def test_whole_licence_texts_and_headers_are_recognised(spark):
     full = {path.name.removesuffix(".txt"): path.read_text() for path in TEXTS.glob("*.txt")}
     # Invented holders.
