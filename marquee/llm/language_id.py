@@ -4,8 +4,9 @@ Every run of three or four bytes of letters has an embedding; a text is the aver
 runs' embeddings, and a linear softmax on that average gives the language.  Embeddings and
 weights are trained together by stochastic gradient descent on a bounded, hash-chosen sample
 of labelled texts, equally many of each language.  A temperature fitted on texts held back from
-training makes the scores usable as probabilities, and a threshold taken from the same texts
-tells which predictions to reject.  Everything after the average is linear, so prediction
+training makes the scores usable as probabilities.  A prediction is rejected if its score is one that texts
+in a language never learned would get, which is measured by leaving out known languages in turn; the
+threshold is where the fewest errors of both kinds are to be expected.  Everything after the average is linear, so prediction
 needs only one small table of the languages' weights for each run.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,10 @@ SAMPLE = 4000
 BUCKETS = 1 << 15
 DIM = 16
 EPOCHS = 5
+# Languages are left out in so many groups.
+GROUPS = 5
+# The share of texts taken to be in an unknown language when errors are weighed.
+STRANGE = 0.01
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 _FOLD = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], dtype=np.uint32)
@@ -67,10 +73,42 @@ def average(text: str) -> np.ndarray:
     return np.bincount(found, minlength=BUCKETS).astype(np.float32) / max(1, len(found))
 
 
+class Example(NamedTuple):
+    """The shares of a text's runs by bucket, its language's number, and whether it is a whole text and held back from training."""
+
+    bucket: np.ndarray
+    share: np.ndarray
+    language: int
+    whole: bool
+    held: bool
+
+
+def descend(examples: list[Example], languages: int, rng: np.random.Generator) -> np.ndarray:
+    """Train embeddings and softmax by stochastic gradient descent; the pull of each bucket towards each language."""
+    embedding = rng.normal(0, 0.1, (BUCKETS, DIM)).astype(np.float32)
+    out = np.zeros((DIM, languages), dtype=np.float32)
+    for epoch in range(EPOCHS):
+        rate = 2.0 * (1 - epoch / EPOCHS)
+        for i in rng.permutation(len(examples)):
+            bucket, share, target, *_ = examples[i]
+            hidden = share @ embedding[bucket]
+            error = softmax(hidden @ out)
+            error[target] -= 1
+            back = out @ error
+            out -= rate * np.outer(hidden, error)
+            embedding[bucket] -= (rate * 10) * np.outer(share, back)
+    return embedding @ out
+
+
+def pulls(weights: np.ndarray, examples: list[Example]) -> np.ndarray:
+    return np.stack([e.share @ weights[e.bucket] for e in examples])
+
+
 def train(texts: list[str], languages: list[str], seed: int = 11) -> LanguageModel:
     """Fit a model; every fifth text is held back for the temperature and the threshold.
 
     Each text counts twice, whole and as a random short passage, so that short texts are known too.
+    With fewer than three languages none can be left out, and the threshold follows from known texts alone.
     """
     rng, names = np.random.default_rng(seed), sorted(set(languages))
     if not names:
@@ -83,28 +121,28 @@ def train(texts: list[str], languages: list[str], seed: int = 11) -> LanguageMod
         for part in (found, short):
             if len(part):
                 bucket, count = np.unique(part, return_counts=True)
-                examples.append((bucket, (count / len(part)).astype(np.float32), names.index(language), len(examples) % 10 < 2))
-    embedding = rng.normal(0, 0.1, (BUCKETS, DIM)).astype(np.float32)
-    out = np.zeros((DIM, len(names)), dtype=np.float32)
-    learned = [e for e in examples if not e[3]] or examples
-    for epoch in range(EPOCHS):
-        rate = 2.0 * (1 - epoch / EPOCHS)
-        for i in rng.permutation(len(learned)):
-            bucket, weight, target, _ = learned[i]
-            hidden = weight @ embedding[bucket]
-            error = softmax(hidden @ out)
-            error[target] -= 1
-            back = out @ error
-            out -= rate * np.outer(hidden, error)
-            embedding[bucket] -= (rate * 10) * np.outer(weight, back)
-    weights = embedding @ out
-    held = [e for e in examples if e[3]] or examples
-    logits = np.stack([weight @ weights[bucket] for bucket, weight, *_ in held])
-    target = np.array([e[2] for e in held])
+                examples.append(Example(bucket, (count / len(part)).astype(np.float32), names.index(language), part is found, len(examples) % 10 < 2))
+    learned = [e for e in examples if not e.held] or examples
+    held = [e for e in examples if e.held] or examples
+    weights = descend(learned, len(names), rng)
+    logits, target = pulls(weights, held), np.array([e.language for e in held])
     loss = {t: -np.log(softmax(logits * t)[np.arange(len(held)), target] + 1e-12).mean() for t in 2.0 ** np.arange(-3, 4, 0.5)}
     scale = min(loss, key=loss.get)
-    right = softmax(logits * scale)[np.arange(len(held)), target]
-    return LanguageModel(names, weights * np.float32(scale), float(min(0.5, np.quantile(right, 0.001))))
+    unknown = []
+    for group in range(GROUPS if len(names) > 2 else 0):
+        left_out = lambda e: e.language % GROUPS == group
+        strangers, others = [e for e in held if e.whole and left_out(e)], [i for i in range(len(names)) if i % GROUPS != group]
+        rest = [e for e in learned if not left_out(e)]
+        if strangers and rest:
+            unknown.append(softmax(pulls(descend(rest, len(names), rng)[:, others], strangers) * scale).max(axis=1))
+    # All texts count as known ones, so that a few bad labels or texts among them do not move the threshold.
+    known = np.sort(softmax(pulls(weights, [e for e in examples if e.whole] or examples) * scale).max(axis=1))
+    threshold = float(np.quantile(known, STRANGE / 4))
+    if unknown:
+        strange = np.sort(np.concatenate(unknown))
+        lost, accepted = np.arange(len(known)) / len(known), 1 - np.searchsorted(strange, known) / len(strange)
+        threshold = float(known[np.argmin((1 - STRANGE) * lost + STRANGE * accepted)])
+    return LanguageModel(names, weights * np.float32(scale), threshold)
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
@@ -140,6 +178,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language; a third of the documents is never learned from.
 
     A null or letterless text is ``und`` with score 0.  Rows with a null doc_id are predicted and count as not held out, but not learned from.
+    Repeated rows each get the same prediction.
     """
     documents = table(spark, data_dir, "documents")
     held_out = F.coalesce(remainder("doc_id", 3) == 1, F.lit(False))

@@ -32,6 +32,20 @@ def test_held_out_languages_are_told_apart(spark):
     assert {r[0] for r in table.limit(3).select(predict(nothing, F.col("text"))["lang_pred"]).collect()} == {"und"}
 
 
+def test_unknown_languages_and_gibberish_are_rejected(spark):
+    rng = random.Random(4)
+    more = SYLLABLES | {"xd": ["wyz", "szc", "prz", "nie", "ow"], "xe": ["aa", "kki", "yy", "lla", "nen"]}
+    words = lambda lang, n: " ".join("".join(rng.choice(more[lang]) for _ in range(rng.randrange(1, 4))) for _ in range(n))
+    rows = [(i, words(lang, rng.choice([10, 40, 200])), lang, "clash") for i in range(1600) for lang in [sorted(more)[i % 4]]]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, accepted string")
+    model = fit(table.where("doc_id < 1000"))
+    # Made-up letter salad and texts in a language that was never learned.
+    strange = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz    ") for _ in range(400)) for _ in range(100)] + [words("xe", 80) for _ in range(100)]
+    accepted = lambda df: np.mean([r[0] for r in df.select(predict(model, F.col("text"))["accepted"]).collect()])
+    assert accepted(table.where("doc_id >= 1000")) >= 0.99
+    assert accepted(spark.createDataFrame([(t,) for t in strange], "text string")) <= 0.05
+
+
 def test_byte_probabilities_add_up_to_one():
     keys = grams(text_bytes(["abracadabra", "abc", "", "bad\x00"])[0])
     tree = levels(longest(*np.unique(keys, return_counts=True)), DEPTH, 0)
