@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from marquee.llm.licenses import TEXTS, scan_licences
-from marquee.llm.page_text import extract_text, parse
+from marquee.llm.page_text import extract_text, parse, parsed
 from marquee.llm.secrets import KINDS, redacted, scan_secrets
 from marquee.llm.similar_vectors import link_vectors
 
@@ -121,6 +121,14 @@ def test_main_slot_of_pages(spark):
     assert extract_text(table.limit(0)).count() == 0
 
 
+def test_only_pages_in_doubt_keep_text_outside_of_articles(spark):
+    pages = spark.createDataFrame([("<div>note</div><article><p>A long story</p></article>",), ("<div>A long story</div><article><p>note</p></article>",)], "html string")
+    clear, doubt = (r["p"] for r in pages.select(parsed(F.col("html")).alias("p")).collect())
+    assert clear["inside"] == ["A long story"] and clear["outside"] == []
+    assert doubt["inside"] == ["note"] and [b["text"] for b in doubt["outside"]] == ["A long story"]
+    assert len(clear["seen"]) == len(doubt["seen"]) == 8
+
+
 def test_time_for_broken_markup_grows_with_its_length():
     def seconds(html):
         start = time.process_time()
