@@ -110,15 +110,6 @@ def family_pipeline(family: str, features: list[str], label_col: str = "label",
     return Pipeline(stages=[assembler, clf])
 
 
-def fit_persisted(pipeline: Pipeline, df: DataFrame) -> PipelineModel:
-    """Fit with the training table persisted for the iterations, then release it."""
-    cached = df.persist()
-    try:
-        return pipeline.fit(cached)
-    finally:
-        cached.unpersist()
-
-
 def fit_text_persisted(pipeline: Pipeline, docs: DataFrame) -> PipelineModel:
     """Fit a text pipeline with its tokenised, hashed training set persisted once.
 

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import logging
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,6 @@ from marquee.operators.lines import distinct_lines, labelled_titles, split_of
 from marquee.operators.models import (
     TEXT_WINDOW,
     family_pipeline,
-    fit_persisted,
     fit_text_persisted,
     score,
     text_pipeline,
@@ -187,11 +188,24 @@ def fit_tree(lines: DataFrame, features=TREE_FEATURES, kind: str = "gbt", rounds
     Split points and bootstraps are drawn partition by partition, so rows are first dealt by title into a
     number of partitions that follows from their count, and sorted there.
     """
-    pipe = tree_pipeline(features, label_col="y", kind=kind, rounds=rounds, depth=depth, learning_rate=learning_rate, seed=seed)
+    return fit_trees(lines, [dict(kind=kind, rounds=rounds, depth=depth, learning_rate=learning_rate, seed=seed)], features)[0]
+
+
+def fit_trees(lines: DataFrame, settings: list[dict], features=TREE_FEATURES) -> list[PipelineModel]:
+    """One tree model for each of ``settings``, all fitted at the same time on the same rows, which are dealt out once.
+
+    A fit is a long row of short jobs, which leave cores idle when they run one after another.
+    """
     rows = lines.select(*LINE_ID, "y", *features).persist()
-    model = fit_persisted(pipe, in_fixed_order(rows))
+    dealt = in_fixed_order(rows).persist()
+    dealt.count()
     rows.unpersist()
-    return model
+    fit = inheritable_thread_target(lines.sparkSession)(lambda params: tree_pipeline(features, label_col="y", **params).fit(dealt))
+    try:
+        with ThreadPool(len(settings)) as pool:
+            return pool.map(fit, settings)
+    finally:
+        dealt.unpersist()
 
 
 def in_fixed_order(lines: DataFrame) -> DataFrame:

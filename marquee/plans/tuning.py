@@ -14,7 +14,7 @@ from marquee.operators.models import score
 from marquee.operators.splits import hash_folds
 from marquee.plans.credit_features import FOLD_SEED, FOLDS, credit_features
 from marquee.plans.features import TAG_COLUMNS, YEAR_COLUMNS
-from marquee.plans.modelling import LINE_ID, TREE_FEATURES, feature_lines, fit_text_model, fit_tree, holdout_assignment, labelled_docs, labelled_lines, out_of_fold_scores
+from marquee.plans.modelling import LINE_ID, TREE_FEATURES, feature_lines, fit_text_model, fit_tree, fit_trees, holdout_assignment, labelled_docs, labelled_lines, out_of_fold_scores
 from marquee.session import scratch_path
 from marquee.sources.tables import read_table, stored
 
@@ -41,11 +41,11 @@ def tune_tree_model(spark: SparkSession, data_dir: str, model_dir: str | None =
     """
     lines = labelled_lines(feature_lines(spark, data_dir)).select(*LINE_ID, "label", "y", *TREE_FEATURES)
     lines = stored(hash_folds(lines, "tconst", TUNING_FOLDS, TUNING_FOLDS), "tuning-lines")
-    found = []
-    for depth, rate in product(DEPTHS, LEARNING_RATES):
-        models = {f: fit_tree(lines.where(F.col("fold") != f), rounds=rounds, depth=depth, learning_rate=rate) for f in range(1, TUNING_FOLDS + 1)}
-        of_folds = [accuracy_of(model, lines.where(F.col("fold") == f)) for f, model in models.items()]
-        found.append((depth, rate, sum(of_folds) / len(of_folds), max(of_folds) - min(of_folds)))
+    combinations, accuracies = list(product(DEPTHS, LEARNING_RATES)), []
+    for f in range(1, TUNING_FOLDS + 1):
+        models = fit_trees(lines.where(F.col("fold") != f), [dict(rounds=rounds, depth=depth, learning_rate=rate) for depth, rate in combinations])
+        accuracies.append([accuracy_of(model, lines.where(F.col("fold") == f)) for model in models])
+    found = [(depth, rate, sum(of_folds) / len(of_folds), max(of_folds) - min(of_folds)) for (depth, rate), of_folds in zip(combinations, zip(*accuracies))]
     depth, rate, *_ = best = min(found, key=lambda r: (-r[2], r[0], r[1]))
     fit_tree(lines, rounds=rounds, depth=depth, learning_rate=rate).write().save(model_dir or scratch_path(spark, "tuned-trees"))
     return spark.createDataFrame([(*r, r is best) for r in found], "depth int, learning_rate double, accuracy double, spread double, chosen boolean")

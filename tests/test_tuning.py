@@ -5,7 +5,7 @@ import math
 from pyspark.ml import PipelineModel
 
 from marquee.operators.models import feature_names
-from marquee.plans.modelling import TREE_FEATURES, gbt_classifier
+from marquee.plans.modelling import LINE_ID, TREE_FEATURES, fit_tree, fit_trees, gbt_classifier
 from marquee.plans.tuning import boosting_round_loss, feature_group_ablation, tune_tree_model
 from marquee.sources.tables import read_table
 
@@ -26,6 +26,16 @@ def test_one_combination_is_chosen_and_saved(spark, sf, tmp_path):
     assert feature_names(saved) == TREE_FEATURES and saved.stages[-1].getMaxDepth() == chosen["depth"]
 
 
+def test_models_fitted_together_are_those_fitted_alone(spark):
+    features = ["votes", "runtime"]
+    rows = [(f"tt{i}", "train-1.csv", i, float(i % 7 > 2), i % 7, i % 5) for i in range(300)]
+    lines = spark.createDataFrame(rows, "tconst string, source_file string, _c0 int, y double, votes int, runtime int").select(*LINE_ID, "y", *features)
+    settings = [dict(rounds=2, depth=2), dict(rounds=3, depth=1)]
+    alone = [fit_tree(lines, features, **s).stages[-1].toDebugString for s in settings]
+    strip = lambda text: text.split("\n", 1)[1]
+    assert [strip(m.stages[-1].toDebugString) for m in fit_trees(lines, settings, features)] == [strip(t) for t in alone]
+
+
 def test_last_round_is_the_whole_model(spark, sf):
     rows = sorted(boosting_round_loss(spark, sf, rounds=6).collect(), key=lambda r: r["round"])
     assert [r["round"] for r in rows] == [1, 2, 3, 4, 5, 6]
