@@ -16,12 +16,13 @@ compared, in blocks of bounded size.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from math import comb
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ ROWS, BANDS = 5, 32
 SIGNATURE, WIDE = 256, 1024
 BATCH = 64
 BLOCK = 1024
+SLICE = 512
 
 
 @lru_cache(maxsize=8)
@@ -69,6 +71,17 @@ def _matrix(signatures: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(signatures), dtype=np.uint8).reshape(len(signatures), -1)
 
 
+def sliced(step: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``step``, given ``SLICE`` rows at a time, so that few texts at once are held as Python strings."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(at, SLICE).to_pandas() for batch in batches for at in range(0, batch.num_rows, SLICE))
+        for found in step(parts):
+            yield pa.RecordBatch.from_pandas(found, preserve_index=False)
+
+    return run
+
+
 def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), signature(s, SIGNATURE)) for s in shingle_sets(batch["text"].tolist())]
@@ -120,7 +133,7 @@ def compare_blocks(group: pd.DataFrame, percent: int, miss: float) -> pd.DataFra
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     with_a = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_b.select("a", "b", "text_a", "text_b").mapInPandas(partial(confirm, percent=percent), "a long, b long")
+    return with_b.select("a", "b", "text_a", "text_b").mapInArrow(sliced(partial(confirm, percent=percent)), "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, percent: int = PERCENT, miss: float = MISS) -> DataFrame:
@@ -131,7 +144,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, miss: float =
     links, and kept marks the document that has it.  A text without words, or a null one, is linked with
     nothing.  Rows sharing a doc_id count as one document.  A null doc_id takes part in exact copies only.
     """
-    sketches = written(documents.select("doc_id", "text").mapInPandas(sketch, "doc_id long, n_shingles long, digest binary, signature binary"), "sketches")
+    sketches = written(documents.select("doc_id", "text").mapInArrow(sliced(sketch), "doc_id long, n_shingles long, digest binary, signature binary"), "sketches")
     # Equal sets are one node of the graph, named by their smallest doc_id.
     sets = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"))
     sets = written(sets, "shingle-sets")
@@ -158,7 +171,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, miss: float =
     labelled = shared.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c != d").select("bucket")
     apart = written(labelled.join(mixed, "bucket"), "bands-apart")
-    wide = texts.join(apart.select("node", "component").distinct(), "node").mapInPandas(widen, "node long, component long, signature binary")
+    wide = texts.join(apart.select("node", "component").distinct(), "node").mapInArrow(sliced(widen), "node long, component long, signature binary")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     paired = apart.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     paired = paired.select("node", "band", "bucket", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))

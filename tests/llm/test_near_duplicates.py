@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from corpus_pipeline import one_of_each_group
 from marquee.llm.components import connected_components
-from marquee.llm.near_duplicates import near_duplicates
+from marquee.llm.near_duplicates import SLICE, near_duplicates, sliced
 from marquee.llm.shingles import shingle_sets
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "su", "ta") for b in ("r", "s", "n", "lek", "vo", "du", "pi", "x")]
@@ -81,3 +82,16 @@ def test_shingles_do_not_depend_on_the_batch():
     together = list(shingle_sets(texts))
     assert all((next(shingle_sets([t])) == s).all() for t, s in zip(texts, together))
     assert len(np.intersect1d(together[0], together[3])) == 2
+
+
+def test_texts_of_a_large_batch_are_held_slice_by_slice():
+    sizes = []
+
+    def step(parts):
+        for part in parts:
+            sizes.append(len(part))
+            yield part[["a"]]
+
+    batch = pa.RecordBatch.from_pydict({"a": list(range(3 * SLICE + 1)), "text": ["word"] * (3 * SLICE + 1)})
+    out = [a for part in sliced(step)(iter([batch])) for a in part.column("a").to_pylist()]
+    assert out == list(range(3 * SLICE + 1)) and max(sizes) == SLICE
