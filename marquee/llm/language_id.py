@@ -13,15 +13,14 @@ needs only one small table of the languages' weights for each run.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.slices import for_each_text
 from marquee.llm.tables import table
 
 SAMPLE = 4000
@@ -160,13 +159,11 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
 def predict(model: LanguageModel, text: Column) -> Column:
     """A struct of lang_pred, score and accepted for each text."""
 
-    @F.pandas_udf("lang_pred string, score double, accepted boolean")
-    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            out = pd.DataFrame([model.score(t) for t in texts], columns=["lang_pred", "score"])
-            yield out.assign(accepted=(out["lang_pred"] != UNKNOWN) & (out["score"] >= model.threshold))
+    def identify(text: str | None) -> dict:
+        language, score = model.score(text)
+        return {"lang_pred": language, "score": score, "accepted": language != UNKNOWN and score >= model.threshold}
 
-    return identify(text)
+    return for_each_text(identify, "lang_pred string, score double, accepted boolean")(text)
 
 
 def remainder(doc_id: str, of: int) -> Column:

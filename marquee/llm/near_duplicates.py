@@ -16,18 +16,18 @@ compared, in blocks of bounded size.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache, partial
 from math import comb
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
 from marquee.llm.shingles import shingle_sets, signature, similar
+from marquee.llm.slices import sliced
 from marquee.llm.tables import table, written
 
 PERCENT = 75
@@ -36,7 +36,6 @@ ROWS, BANDS = 5, 32
 SIGNATURE, WIDE = 256, 1024
 BATCH = 64
 BLOCK = 1024
-SLICE = 512
 
 
 @lru_cache(maxsize=8)
@@ -71,17 +70,6 @@ def _matrix(signatures: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(signatures), dtype=np.uint8).reshape(len(signatures), -1)
 
 
-def sliced(step: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``step``, given ``SLICE`` rows at a time, so that few texts at once are held as Python strings."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.slice(at, SLICE).to_pandas() for batch in batches for at in range(0, batch.num_rows, SLICE))
-        for found in step(parts):
-            yield pa.RecordBatch.from_pandas(found, preserve_index=False)
-
-    return run
-
-
 def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), signature(s, SIGNATURE)) for s in shingle_sets(batch["text"].tolist())]

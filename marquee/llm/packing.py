@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.encoder import read_vocabulary, token_ids
+from marquee.llm.slices import sliced
 from marquee.llm.tables import table, written
 
 CAPACITY = 1024
@@ -94,7 +95,7 @@ def encode_pieces(batches: Iterator[pd.DataFrame], vocabulary: bytes, capacity:
             for i, (start, part) in enumerate(cut(ids, capacity)):
                 rows.append((doc_id, i, start, len(part), zlib.crc32(part.tobytes())) + ((part.astype(np.int32),) if with_ids else ()))
         out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + with_ids])
-        yield out.astype({"doc_id": "Int64"})
+        yield out.astype({"doc_id": "Int64", "piece": "int32"})
 
 
 def find_places(batches: Iterator[pd.DataFrame], places: np.ndarray) -> Iterator[pd.DataFrame]:
@@ -119,7 +120,7 @@ def pack_documents(documents: DataFrame, vocabulary: bytes, capacity: int = CAPA
     """
     schema = PIECE + (", ids array<int>" if with_ids else "")
     encode = partial(encode_pieces, vocabulary=vocabulary, capacity=capacity, with_ids=with_ids)
-    pieces = written(documents.select("doc_id", "text").mapInPandas(encode, schema), "pieces")
+    pieces = written(documents.select("doc_id", "text").mapInArrow(sliced(encode), schema), "pieces")
 
     # Rank among equal lengths in two steps, so that no task holds all pieces of a common length.
     keyed = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_BUCKETS)))

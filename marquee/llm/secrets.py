@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.shingles import chunks
+from marquee.llm.slices import for_each_text, sliced
 from marquee.llm.tables import table, written
 
 KINDS = ("assign", "access", "hex", "random")
@@ -67,8 +68,9 @@ def normal_p(z: float) -> float:
 def count_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How often each letter or digit follows another in words too short to be tested themselves."""
     size = len(SIGNS)
+    counts = np.zeros(size * size, dtype=np.int64)
     for batch in batches:
-        texts, counts = batch["text"].tolist(), np.zeros(size * size, dtype=np.int64)
+        texts = batch["text"].tolist()
         for part in chunks(texts):
             sign = _SIGN[np.frombuffer("\n".join(t or "" for t in texts[part]).encode("utf-8", "surrogatepass") + b"\n", dtype=np.uint8)]
             ends = np.flatnonzero(sign == size)
@@ -76,13 +78,13 @@ def count_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             short = np.repeat(length <= LEAST_LENGTH, length)
             both = (sign[:-1] < size) & (sign[1:] < size) & short[:-1]
             counts += np.bincount(sign[:-1][both] * size + sign[1:][both], minlength=size * size)
-        pair = np.flatnonzero(counts)
-        yield pd.DataFrame({"pair": pair, "n": counts[pair]})
+    pair = np.flatnonzero(counts)
+    yield pd.DataFrame({"pair": pair, "n": counts[pair]})
 
 
 def habits(documents: DataFrame) -> np.ndarray:
     """For each letter or digit, the shares of those that follow it in the corpus; rows of NaN for those never followed."""
-    rows = documents.select("text").mapInPandas(count_neighbours, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
+    rows = documents.select("text").mapInArrow(sliced(count_neighbours), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(len(SIGNS) ** 2)
     counts[[r["pair"] for r in rows]] = [r["n"] for r in rows]
     counts = counts.reshape(len(SIGNS), -1)
@@ -145,16 +147,12 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 def look(text: Column, follows: np.ndarray) -> Column:
     """A struct of the plain findings (base) and of all tested strings with their evidence."""
 
-    @F.pandas_udf("base array<struct<start: int, kind: int, end: int>>, tested array<struct<start: int, end: int, evidence: double>>")
-    def looked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            base, tested = [], []
-            for text in texts:
-                base.append([{"start": s, "kind": k, "end": e} for s, k, e in base_spans(text or "")])
-                tested.append([{"start": m.start(), "end": m.end(), "evidence": evidence(m[0], follows)} for m in TOKEN.finditer(text or "")])
-            yield pd.DataFrame({"base": base, "tested": tested})
+    def looked(text: str | None) -> dict:
+        base = [{"start": s, "kind": k, "end": e} for s, k, e in base_spans(text or "")]
+        tested = [{"start": m.start(), "end": m.end(), "evidence": evidence(m[0], follows)} for m in TOKEN.finditer(text or "")]
+        return {"base": base, "tested": tested}
 
-    return looked(text)
+    return for_each_text(looked, "base array<struct<start: int, kind: int, end: int>>, tested array<struct<start: int, end: int, evidence: double>>")(text)
 
 
 def least_evidence(tested: DataFrame, rate: float = FALSE_RATE) -> float:
@@ -201,7 +199,10 @@ def redacted(text: Column, spans: Column) -> Column:
     def mask(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
         return pd.Series([masked(*row) for row in zip(texts, starts, ends)], dtype=object)
 
-    return mask(text, F.transform(spans, lambda s: s["start"]), F.transform(spans, lambda s: s["end"]))
+    # Most texts hold no secret and stay out of Python.
+    found = F.size(spans) > 0
+    changed = mask(F.when(found, text), F.transform(spans, lambda s: s["start"]), F.transform(spans, lambda s: s["end"]))
+    return F.when(found, changed).otherwise(text)
 
 
 def masked(text: str | None, starts: list[int], ends: list[int]) -> str | None:

@@ -7,8 +7,9 @@ import pyarrow as pa
 
 from corpus_pipeline import one_of_each_group
 from marquee.llm.components import connected_components
-from marquee.llm.near_duplicates import SLICE, near_duplicates, sliced
+from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.shingles import shingle_sets
+from marquee.llm.slices import SLICE, for_each_text, sliced
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "su", "ta") for b in ("r", "s", "n", "lek", "vo", "du", "pi", "x")]
 
@@ -95,3 +96,10 @@ def test_texts_of_a_large_batch_are_held_slice_by_slice():
     batch = pa.RecordBatch.from_pydict({"a": list(range(3 * SLICE + 1)), "text": ["word"] * (3 * SLICE + 1)})
     out = [a for part in sliced(step)(iter([batch])) for a in part.column("a").to_pylist()]
     assert out == list(range(3 * SLICE + 1)) and max(sizes) == SLICE
+
+
+def test_texts_are_looked_at_a_few_at_a_time(spark):
+    look = for_each_text(lambda text: {"n": len(text or "")}, "n long")
+    parts = [part.to_pylist() for part in look.func(iter([pa.array(["ab", None] * SLICE), pa.array(["c"])]))]
+    assert [len(part) for part in parts] == [SLICE, SLICE, 1]
+    assert [row["n"] for part in parts for row in part] == [2, 0] * SLICE + [1]
