@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import language_id, mixing, near_duplicates, packing, secrets
 from marquee.llm.encoder import read_vocabulary
-from marquee.llm.tables import settled, stage, table, written
+from marquee.llm.tables import rows_with_keys, settled, stage, table, written
 
 
 @stage
@@ -39,7 +39,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
         first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key"))
         return groups.join(keyed.select("_key", "doc_id"), "_key").groupBy("component_id").agg(first.alias("first")).select("first._key")
 
-    return keyed.join(settled(first_of_groups, "first-of-groups"), "_key", "left_semi").select(docs.columns)
+    return rows_with_keys(keyed, settled(first_of_groups, "first-of-groups"), "_key").select(docs.columns)
 
 
 @stage
@@ -54,11 +54,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def weighted_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents the mix takes, repeated as often as it takes them, dealt to output shards and shuffled there.
 
-    The mix is planned without the texts, which join the plan at its end.
+    The plan of the mix comes to the texts, which move only once, to their shards.
     """
-    keyed = written(docs.withColumn("_key", F.monotonically_increasing_id()), "keyed-documents")
-    plan = settled(lambda: mixing.mix_sources(keyed, ["_key"]).where(F.size("shards") > 0).select("row._key", "shards"), "mix-of-documents")
-    copies = keyed.join(plan, "_key").select(*docs.columns, F.posexplode("shards").alias("_copy", "_shard"))
+    mix = mixing.mix_sources(docs, docs.columns)
+    copies = mix.select("row.*", F.posexplode("shards").alias("_copy", "_shard"))
     order = F.xxhash64("_shard", "_copy", "doc_id")
     # Four parts of a shard for each partition it may fill keep the partitions even.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

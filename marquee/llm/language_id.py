@@ -163,7 +163,8 @@ def predict(model: LanguageModel, text: Column) -> Column:
         language, score = model.score(text)
         return {"lang_pred": language, "score": score, "accepted": language != UNKNOWN and score >= model.threshold}
 
-    return for_each_text(identify, "lang_pred string, score double, accepted boolean")(text)
+    # Spark repeats a deterministic function for a filter on its result.
+    return for_each_text(identify, "lang_pred string, score double, accepted boolean").asNondeterministic()(text)
 
 
 def remainder(doc_id: str, of: int) -> Column:

@@ -20,6 +20,8 @@ from marquee.llm.words import word_count
 
 BLOCKS = 4096
 SHARDS = 16
+# A plan of so many blocks at most, those of 64 sources, is broadcast; a larger one is joined as Spark sees fit.
+BROADCAST_BLOCKS = 64 * BLOCKS
 
 
 def source_targets(sizes: DataFrame, most: int = 3) -> DataFrame:
@@ -94,7 +96,8 @@ def mix_sources(documents: DataFrame, keep: list[str], most: int = 3, shards: in
     """
     key = F.xxhash64(F.lit(seed), F.col("doc_id"))
     rows = documents.select(F.struct(*keep).alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
-    rows = written(rows.withColumn("block", F.pmod(key, F.lit(BLOCKS)).cast("int")), "mix-rows")
+    rows = rows.withColumn("block", F.pmod(key, F.lit(BLOCKS)).cast("int")).withColumn("at", F.monotonically_increasing_id())
+    rows = written(rows, "mix-rows")
 
     blocks = written(rows.groupBy("source", "block").agg(F.sum("size").alias("words")), "mix-blocks")
     sources = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")), most)
@@ -120,14 +123,18 @@ def mix_sources(documents: DataFrame, keep: list[str], most: int = 3, shards: in
         F.col("source").alias("_source"), F.col("block").alias("_block"), "source_size", "target", "passes", "words", "extra",
         F.coalesce(F.col("placed.shard"), F.array().cast("array<int>")).alias("_shards"),
     )
-    rows = rows.join(written(plan, "mix-plan"), F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
+    plan = written(plan, "mix-plan")
+    # The plan comes to the rows, which may hold long texts.
+    plan = F.broadcast(plan) if plan.count() <= BROADCAST_BLOCKS else plan
+    rows = rows.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
 
     # Only in the one block per source where the target ends does it matter which documents come first.
     ends = (F.col("extra") > 0) & (F.col("extra") < F.col("words"))
     in_block = Window.partitionBy("_source", "_block").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     part = F.least("size", F.greatest(F.lit(0), F.col("extra") - F.coalesce(F.sum("size").over(in_block), F.lit(0))))
     whole = F.when(F.col("extra") > 0, F.col("size")).otherwise(0)
-    rows = rows.where(ends).withColumn("more", part).unionByName(rows.where(~ends).withColumn("more", whole))
+    parts = rows.where(ends).select("at", part.alias("more"))
+    rows = rows.where(ends).join(parts, "at").unionByName(rows.where(~ends).withColumn("more", whole))
     n_copies = F.when(F.col("size") > 0, F.col("passes") + (F.col("more") > 0).cast("int")).otherwise(0)
     return rows.select(
         "row", "size", "source_size", "target",

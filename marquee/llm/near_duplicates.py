@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from marquee.llm.components import connected_components
 from marquee.llm.shingles import shingle_sets, signature, similar
 from marquee.llm.slices import sliced
-from marquee.llm.tables import table, written
+from marquee.llm.tables import rows_with_keys, table, written
 
 PERCENT = 75
 MISS = 1e-4
@@ -149,9 +149,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, miss: float =
     stars = shared.join(centres, "bucket").select("a", F.col("node").alias("b")).where("a != b").distinct()
     signed = stars.join(nodes.select(F.col("node").alias("a"), F.col("signature").alias("s")), "a").join(nodes.select(F.col("node").alias("b"), F.col("signature").alias("t")), "b")
     stars = signed.select("a", "b", "s", "t").mapInPandas(partial(prune, percent=percent, miss=miss), "a long, b long")
-    own = F.col("node") == F.col("doc_id")
-    texts = documents.select("doc_id", "text").join(central.select("node"), own).select("node", "text")
-    texts = written(texts, "candidate-texts")
+    texts = written(rows_with_keys(documents.select(F.col("doc_id").alias("node"), "text"), central.select("node"), "node"), "candidate-texts")
     links = written(_confirmed(stars, texts, percent), "star-links")
     component = connected_components(links)
 

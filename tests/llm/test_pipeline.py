@@ -1,13 +1,16 @@
 """The stages of corpus preparation, one by one and in a row."""
 
 import os
+import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from marquee.llm import tables
 from marquee.llm.mixing import mix_sources
-from marquee.llm.tables import settled, stage, written
+from marquee.llm.tables import rows_with_keys, settled, stage, written
 from marquee.session import work_dir
 from tests.conftest import data_dir
 
@@ -43,6 +46,40 @@ def test_stages_delete_what_the_one_before_left(spark):
     assert sorted(f.split("-")[0] for f in folders(spark) - before) == ["result", "step"]
 
 
+@pytest.mark.parametrize("bitmaps", [0, tables.BITMAPS])
+def test_rows_with_keys(spark, monkeypatch, bitmaps):
+    monkeypatch.setattr(tables, "BITMAPS", bitmaps)
+    ids = [None, 0, 7, 8, -1, -32768, -32769, 32767, 32768, 2**63 - 1, -(2**63), *range(100, 160), 7, 100]
+    keys = [None, 0, 8, 8, -32768, 32768, -(2**63), *range(100, 160, 3), 5]
+    rows = spark.createDataFrame([(f"text {i}", i) for i in ids], "text string, id long")
+    got = rows_with_keys(rows, spark.createDataFrame([(k,) for k in keys], "id long"), "id")
+    assert got.columns == rows.columns
+    assert Counter(map(tuple, got.collect())) == Counter((f"text {i}", i) for i in ids if i is not None and i in keys)
+
+
+def shuffled_joins(df):
+    """The first key of each join that shuffles both of its sides."""
+    return set(re.findall(r"SortMergeJoin \[(\w+)#", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_texts_are_not_shuffled_to_keys_or_plans(spark):
+    docs = spark.createDataFrame([(i, f"a b c d e {i % 20}", "en", "ab"[i % 2], 11) for i in range(60)], DOCUMENTS)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # no table counts as small
+    try:
+        assert shuffled_joins(corpus_pipeline.one_of_each_group(spark, docs, "")) == set()
+        # Of each source, only the block in which its target ends is joined row by row.
+        assert shuffled_joins(corpus_pipeline.weighted_mix(spark, docs, "")) == {"at"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_languages_are_told_once_for_each_text(spark):
+    docs = spark.createDataFrame([(i, ["one two three", "uno dos tres"][i % 2], ["en", "es"][i % 2], "a", 13) for i in range(20)], DOCUMENTS)
+    known = corpus_pipeline.known_language(spark, docs, "")
+    assert known._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_mix_repeats_documents_as_planned(spark):
     rows = [(i % 90, "w " * (i % 9), "en", "abc"[min(i % 10, 2)], 1) for i in range(200)] + [(None, "a b", "en", None, 3), (7, None, None, "a", None)]
     docs = spark.createDataFrame(rows, DOCUMENTS)
